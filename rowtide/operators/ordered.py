@@ -81,3 +81,96 @@ def _plain(value):
     if isinstance(value, np.generic):
         return value.item()
     return value
+
+
+def _carry_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                out: str, kind: str, num_chunks: int | None,
+                carry: Sequence[str] = ()) -> DataFrame:
+    """Shared body of ``with_previous`` and ``with_max_before``."""
+    from pyspark.sql import types as T
+
+    keys, order = list(keys), list(order)
+    cols = keys + order + ([value] if value not in keys + order else [])
+    cols += [c for c in carry if c not in cols]
+    chunks = sorted_chunks(df.select(*cols).dropDuplicates(keys + order), keys + order, num_chunks)
+    vtype = chunks.schema[value].dataType
+    summary_schema = T.StructType([
+        T.StructField("chunk", T.IntegerType()), T.StructField("first_key", T.StringType()),
+        T.StructField("last_key", T.StringType()), T.StructField("single", T.BooleanType()),
+        T.StructField("carry", vtype)])
+
+    def combine(values: pd.Series):
+        valid = values.dropna()
+        if kind == "prev":
+            return None if len(values) == 0 else _plain(values.iat[-1])
+        return None if len(valid) == 0 else _plain(valid.max())
+
+    def summarise(batches):
+        frame = whole_chunk(batches)
+        if frame is None:
+            return
+        starts = np.flatnonzero(run_starts(frame, keys))
+        last = frame.iloc[starts[-1]:]
+        yield pd.DataFrame([{
+            "chunk": int(frame[CHUNK_COL].iat[0]), "first_key": key_text(frame, keys, 0),
+            "last_key": key_text(frame, keys, len(frame) - 1), "single": len(starts) == 1,
+            "carry": combine(last[value])}])
+
+    summaries = sorted((r.asDict() for r in chunks.mapInPandas(summarise, summary_schema).collect()),
+                       key=lambda r: r["chunk"])
+    entries: dict[int, object] = {}
+    carry_key, carry = None, None
+    for s in summaries:
+        continues = carry_key is not None and carry_key == s["first_key"]
+        if continues and carry is not None:
+            entries[s["chunk"]] = carry
+        if s["single"] and continues and kind == "max":
+            vals = [v for v in (carry, s["carry"]) if v is not None]
+            carry = max(vals) if vals else None
+        else:
+            carry = s["carry"]
+        carry_key = s["last_key"]
+
+    out_schema = T.StructType([f for f in chunks.schema.fields if f.name != CHUNK_COL]
+                              + [T.StructField(out, vtype)])
+
+    def apply(batches):
+        frame = whole_chunk(batches)
+        if frame is None:
+            return
+        chunk_id = int(frame[CHUNK_COL].iat[0])
+        new = run_starts(frame, keys)
+        vals = [_plain(x) for x in frame[value].tolist()]
+        incoming = entries.get(chunk_id)
+        prev: list = [None] * len(vals)
+        running = incoming
+        for i, x in enumerate(vals):
+            if new[i]:
+                running = incoming if i == 0 else None
+            prev[i] = running
+            if kind == "prev":
+                running = x
+            elif x is not None:
+                running = x if running is None else max(running, x)
+        res = frame.drop(columns=[CHUNK_COL])
+        res[out] = pd.Series(prev, dtype=object)
+        yield res
+
+    return chunks.mapInPandas(apply, out_schema)
+
+
+def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                  out: str = "prev", num_chunks: int | None = None,
+                  carry: Sequence[str] = ()) -> DataFrame:
+    """Add the previous row's ``value`` within each key, in ``order`` (like ``lag``).
+
+    Rows equal in ``keys`` and ``order`` count once; ``carry`` columns ride along.
+    Unlike a window partitioned by the key, a hot key is spread over many chunks.
+    """
+    return _carry_scan(df, keys, order, value, out, "prev", num_chunks, carry)
+
+
+def with_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                    out: str = "max_before", num_chunks: int | None = None) -> DataFrame:
+    """Add the largest non-null ``value`` of earlier rows of the same key."""
+    return _carry_scan(df, keys, order, value, out, "max", num_chunks)

@@ -209,8 +209,10 @@ def user_change_bursts(change_records: DataFrame, radius: int = DEFAULT_RADIUS_M
     from rowtide.operators.bursts import burst_starts
 
     s = suppressed(change_records, radius).where(F.col("event_ms").isNotNull())
-    starts = burst_starts(s.select("name", "event_ms", *POSITION), ["name"], "event_ms", POSITION,
-                          radius)
+    narrow = decode_records(change_records, keep=list(POSITION), distinct=False).where(
+        F.col("event_ms").isNotNull())
+    starts = burst_starts(narrow.select("name", "event_ms", *POSITION), ["name"], "event_ms",
+                          POSITION, radius).select(*POSITION, "start_ms")
     tagged = s.join(starts, POSITION)
     return (tagged.groupBy("name", "start_ms")
             .agg(F.max("event_ms").alias("end_ms"), F.count(F.lit(1)).alias("records"),
@@ -232,3 +234,86 @@ def dedup_route_rows(rows: DataFrame, key: str, time: str, tiebreak: Sequence[st
     """Kept rows of a flat change table, each with its output partition by initial."""
     kept = dedup_rows(rows, key, time, tiebreak, radius)
     return kept.select(*rows.columns, route_by_initial(F.col(key)).alias("out_partition"))
+
+
+def arrival_order_decisions(records: DataFrame, radius: int = DEFAULT_RADIUS_MS,
+                            arrival: Sequence[str] = ("timestamp", "topic", "partition", "offset"),
+                            ) -> DataFrame:
+    """Keep or drop for timed records replayed in arrival order.
+
+    A record is dropped when any earlier-arrived kept record of its name lies
+    within the radius, before or after it in event time; nothing expires.  The
+    decision needs every earlier anchor of the name, so rows are grouped by
+    name (hash-partitioned) and streamed through in arrival order.  Kept
+    anchors of a name are more than a radius apart, so a dictionary of
+    radius-wide time buckets holds at most one anchor per bucket and each test
+    looks at three buckets.
+    """
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    from rowtide.session import ship_package
+
+    ship_package(records.sparkSession)
+    arrival = list(arrival)
+    timed = (records.where(F.col("event_ms").isNotNull())
+             .select("name", "event_ms", *arrival).dropDuplicates(["topic", "partition", "offset"]))
+    ordered = timed.repartition("name").sortWithinPartitions("name", *arrival)
+    schema = T.StructType([timed.schema["topic"], timed.schema["partition"],
+                           timed.schema["offset"], T.StructField("kept", T.BooleanType())])
+
+    def decide(batches):
+        current, buckets = None, {}
+        for pdf in batches:
+            names = pdf["name"].tolist()
+            times = pdf["event_ms"].to_numpy(dtype=np.int64).tolist()
+            kept = np.zeros(len(names), dtype=bool)
+            for i, (name, t) in enumerate(zip(names, times)):
+                if name != current:
+                    current, buckets = name, {}
+                b = t // radius
+                near = any(abs(t - a) <= radius for a in
+                           (buckets.get(b - 1), buckets.get(b), buckets.get(b + 1)) if a is not None)
+                if not near:
+                    kept[i] = True
+                    buckets[b] = t
+            yield pd.DataFrame({"topic": pdf["topic"], "partition": pdf["partition"],
+                                "offset": pdf["offset"], "kept": kept})
+
+    return ordered.mapInPandas(decide, schema)
+
+
+def dedup_arrival_order(change_records: DataFrame, radius: int = DEFAULT_RADIUS_MS) -> DataFrame:
+    """Kept records when the out-of-order log is replayed in arrival order."""
+    records = decode_records(change_records)
+    decisions = arrival_order_decisions(records, radius)
+    return with_decisions(records, decisions).where("kept").select(*KEPT_COLUMNS)
+
+
+def resume_from_group_offsets(change_records: DataFrame, group_offsets: DataFrame,
+                              anchors_table: DataFrame, group_id: str,
+                              radius: int = DEFAULT_RADIUS_MS) -> DataFrame:
+    """Suppress and route the records after a group's committed positions, starting
+    from the saved anchors."""
+    from rowtide.sources.topics import from_group_positions
+
+    pending = from_group_positions(change_records, group_offsets, group_id)
+    kept = suppressed(pending, radius, saved_anchors=saved_anchor_rows(anchors_table)).where("kept")
+    return kept.select(*POSITION, "name", route_by_initial(F.col("name")).alias("out_partition"))
+
+
+def run_resume_from_group_offsets(change_records: DataFrame, group_offsets_path: str,
+                                  anchors_table: DataFrame, group_id: str, out: str,
+                                  radius: int = DEFAULT_RADIUS_MS) -> DataFrame:
+    """Write the routed output, then commit the next positions (never before)."""
+    from rowtide.sources.topics import from_group_positions, next_group_positions
+
+    spark = change_records.sparkSession
+    offsets = spark.read.parquet(group_offsets_path)
+    pending = from_group_positions(change_records, offsets, group_id)
+    result = resume_from_group_offsets(change_records, offsets, anchors_table, group_id, radius)
+    result.write.mode("overwrite").parquet(out)
+    commits = next_group_positions(pending, group_id)
+    commits.write.mode("append").parquet(group_offsets_path)
+    return spark.read.parquet(out)
