@@ -304,3 +304,55 @@ def deletes_never_captured(spark, folder):
 
 def user_scd2_history(spark, folder):
     return H.user_scd2_history(read_table(spark, folder, "user_versions"))
+
+
+# ----- streams -----
+
+def _stream(spark, folder, name, **kwargs):
+    from rowtide.session import scratch_folder
+    from rowtide.streaming.dedup_stream import read_stream_output, start_suppression_stream
+
+    out, ckpt = scratch_folder(spark, f"{name}-out"), scratch_folder(spark, f"{name}-ckpt")
+    q = start_suppression_stream(spark, folder, out, ckpt, file_glob="change_records.parquet",
+                                 **kwargs)
+    q.awaitTermination()
+    return read_stream_output(spark, out)
+
+
+def dedup_stream(spark, folder):
+    return _stream(spark, folder, "dedup-stream").select(
+        "topic", "partition", "offset", "name", "event_ms", "value")
+
+
+def dedup_stream_late_drop(spark, folder):
+    return _stream(spark, folder, "dedup-stream-drop", late="drop").select(
+        "topic", "partition", "offset", "name", "event_ms", "value")
+
+
+def dedup_route_stream(spark, folder):
+    return _stream(spark, folder, "dedup-route", route=True).select(
+        "topic", "partition", "offset", "key", "value", "out_topic", "out_partition")
+
+
+def topic_read_envelope(spark, folder):
+    from rowtide.session import scratch_folder
+    from rowtide.streaming.topic_copy import read_copied, start_topic_copy
+
+    out, ckpt = scratch_folder(spark, "topic-copy-out"), scratch_folder(spark, "topic-copy-ckpt")
+    start_topic_copy(spark, folder, out, ckpt, file_glob="change_records.parquet") \
+        .awaitTermination()
+    return read_copied(spark, out)
+
+
+def topic_sink_partitioned(spark, folder):
+    from rowtide.session import scratch_folder
+
+    return TP.topic_sink_partitioned(_changes(spark, folder), scratch_folder(spark, "topic-sink"))
+
+
+def avro_roundtrip(spark, folder):
+    from rowtide.session import scratch_folder
+    from rowtide.sources.avro import roundtrip
+
+    return roundtrip(V.json_decode_records(_changes(spark, folder)),
+                     scratch_folder(spark, "avro"))
