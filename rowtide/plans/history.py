@@ -36,11 +36,14 @@ def _with_next_commit(versions: DataFrame, rank: F.Column, out: str = "next_c_us
     v = (versions.withColumn("c_us", _micros(F.col("committed_at")))
          .withColumn("m_us", _micros(F.col("MODIFIED")))
          .withColumn("_r", rank.cast("int")))
+    # Distinct versions that tie on every ordering column are told apart by a
+    # hash of the whole row, so none of them is merged into another.
     rev = (v.withColumn("_nc", -F.col("c_us")).withColumn("_nr", -F.col("_r"))
-           .withColumn("_nm", -F.coalesce(F.col("m_us"), F.lit(_FAR_PAST))))
+           .withColumn("_nm", -F.coalesce(F.col("m_us"), F.lit(_FAR_PAST)))
+           .withColumn("_h", F.xxhash64(*versions.columns)))
     carry = [c for c in v.columns if c not in ("ID", "c_us")]
-    nxt = with_previous(rev, ["ID"], ["_nc", "_nr", "_nm"], "c_us", out=out, carry=carry)
-    return nxt.drop("_nc", "_nr", "_nm")
+    nxt = with_previous(rev, ["ID"], ["_nc", "_nr", "_nm", "_h"], "c_us", out=out, carry=carry)
+    return nxt.drop("_nc", "_nr", "_nm", "_h")
 
 
 def version_visibility(user_versions: DataFrame, start: datetime = POLL_START,
@@ -157,3 +160,16 @@ def merge_scd2(history: DataFrame | None, log_batch: DataFrame) -> DataFrame:
                                 .dropDuplicates(["ID", "committed_at", "MODIFIED", "USERNAME"]))
     untouched = history.join(touched, "ID", "left_anti")
     return untouched.unionByName(rebuilt)
+
+
+# Reference SQL (DuckDB dialect): validity intervals from the commit log.
+USER_SCD2_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT * FROM user_versions),
+o AS (SELECT *, lead(committed_at) OVER (
+        PARTITION BY ID ORDER BY committed_at,
+        CASE op WHEN 'I' THEN 0 WHEN 'U' THEN 1 ELSE 2 END, MODIFIED NULLS FIRST) AS nxt
+      FROM v)
+SELECT ID, USERNAME, MODIFIED, committed_at AS valid_from, nxt AS valid_to,
+       nxt IS NULL AS is_current
+FROM o WHERE op IN ('I', 'U')
+"""

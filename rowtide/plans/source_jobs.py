@@ -187,7 +187,7 @@ def run_ingest_poll(spark: SparkSession, users: DataFrame, offsets_path: str, to
     poll_id = hashlib.sha1(repr(cursor.as_row()).encode()).hexdigest()[:16]
     out = f"{topic_path.rstrip('/')}/poll={poll_id}"
     write_topic_folder(records, out)
-    written = spark.read.parquet(out)
+    written = spark.read.schema(records.schema).parquet(out)
     emitted = written.select(F.get_json_object(F.col("value").cast("string"), "$.ID")
                              .cast("bigint").alias("ID"))
     ids = changed.select("ID", "MODIFIED").join(emitted, "ID", "left_semi")
@@ -213,3 +213,41 @@ def table_scan_to_topics(tables: dict[str, DataFrame], prefix: str = CONNECT_TOP
 
 def assign_partition_rule(key: F.Column, num_partitions: int = 4) -> F.Column:
     return partition_of_key(key, num_partitions)
+
+
+# Reference SQL (DuckDB dialect) for jobs over the source table.
+
+QUERY_SCAN_USERS_SQL = "SELECT * FROM users"
+
+FORMAT_TIMESTAMPS_SQL = """
+SELECT ID, strftime(MODIFIED, '%Y-%m-%dT%H:%M:%S.%g') || '-0400' AS modified_text,
+       strftime(NEWDATE, '%Y-%m-%dT%H:%M:%S.%g') || '-0400' AS newdate_text
+FROM users
+"""
+
+NUMERIC_BEST_FIT_SQL = """
+SELECT ID, TIER::TINYINT AS TIER, AGE::SMALLINT AS AGE, LOGINS::INTEGER AS LOGINS,
+       CREDIT::DOUBLE AS CREDIT, EXT_REF::BIGINT AS EXT_REF, BIG_REF, RATIO
+FROM users
+"""
+
+ASSIGN_PARTITION_SQL = "SELECT ID, (ID % 4 + 4) % 4 AS \"partition\" FROM users"
+
+BULK_SNAPSHOT_SQL = """
+SELECT p.poll, u.ID, u.MODIFIED FROM users u CROSS JOIN (VALUES (1), (2)) p(poll)
+"""
+
+INCREMENTAL_EXTRACT_SQL = """
+WITH cur AS (
+  SELECT arg_max(offset_value, (saved_at,
+                 json_extract(offset_value, '$.incrementing')::BIGINT,
+                 json_extract(offset_value, '$.timestamp')::BIGINT)) AS v
+  FROM source_offsets WHERE connector = 'users-cdc'),
+c AS (SELECT make_timestamp(0) + to_microseconds(
+               (json_extract(v, '$.timestamp')::BIGINT // 1000) * 1000000
+               + json_extract(v, '$.timestamp_nanos')::BIGINT // 1000) AS t,
+             json_extract(v, '$.incrementing')::BIGINT AS i FROM cur)
+SELECT u.ID, u.USERNAME, u.MODIFIED FROM users u, c
+WHERE u.MODIFIED IS NOT NULL AND u.MODIFIED < TIMESTAMP '2025-03-31 00:00:00'
+  AND (u.MODIFIED > c.t OR (u.MODIFIED = c.t AND u.ID > c.i))
+"""

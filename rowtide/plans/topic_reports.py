@@ -278,3 +278,71 @@ def merge_into_mirror(mirror: DataFrame | None, change_records: DataFrame) -> Da
     winner = both.groupBy("ID").agg(F.max_by(F.struct(*cols[1:], "_delete"), order).alias("w"))
     return winner.where(~F.col("w._delete")).select(
         "ID", *[F.col(f"w.{c}").alias(c) for c in cols[1:]])
+
+
+# Reference SQL (DuckDB dialect) stating what some reports return, over the
+# tables registered as views under their own names.
+
+TOPIC_PARTITION_STATS_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM change_records)
+SELECT topic, "partition", count(*) AS records,
+       count(*) FILTER (WHERE value IS NULL) AS tombstones,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys,
+       count(DISTINCT key) AS distinct_keys,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") AS min_ts, max("timestamp") AS max_ts
+FROM r GROUP BY topic, "partition"
+"""
+
+EXACT_REPEAT_ROWS_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies
+FROM change_records GROUP BY ALL HAVING count(*) >= 2
+"""
+
+COMPACT_TOPIC_LATEST_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM change_records
+           WHERE key IS NOT NULL),
+last AS (SELECT topic, "partition", key, arg_max(value, "offset") AS value,
+                max("offset") AS "offset"
+         FROM r GROUP BY ALL)
+SELECT l.topic, l."partition", l.key, l."offset", r.value
+FROM last l JOIN r USING (topic, "partition", "offset")
+WHERE r.value IS NOT NULL
+"""
+
+KEY_PARTITION_SPREAD_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM change_records
+           WHERE key IS NOT NULL)
+SELECT topic, decode(key) AS key_text, list_sort(list_distinct(list("partition"))) AS partitions,
+       count(*) AS records
+FROM r GROUP BY topic, key HAVING count(DISTINCT "partition") >= 2
+"""
+
+REDELIVERED_RECORDS_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM change_records
+           WHERE value IS NOT NULL)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       count(*) AS copies
+FROM r GROUP BY topic, "partition", key, value HAVING count(*) >= 2
+"""
+
+OFFSET_GAP_REPORT_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM change_records),
+p AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev
+      FROM o)
+SELECT topic, "partition", prev + 1 AS first_missing, "offset" - 1 AS last_missing,
+       "offset" - prev - 1 AS size
+FROM p WHERE "offset" - prev > 1
+"""
+
+PASSWORD_EXPOSURE_SCAN_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") *,
+                  CASE WHEN value IS NOT NULL AND json_valid(decode(value))
+                       THEN decode(value)::JSON END AS j
+           FROM change_records),
+e AS (SELECT *, coalesce(json_type(j) = 'OBJECT' AND json_type(j, '$.PASSWORD') = 'VARCHAR'
+                         AND length(j ->> '$.PASSWORD') > 0, false) AS exposed FROM r)
+SELECT topic, "partition", count(*) FILTER (WHERE exposed) AS exposed,
+       count(DISTINCT CASE WHEN exposed THEN key END) AS exposed_keys
+FROM e GROUP BY topic, "partition"
+"""

@@ -109,3 +109,29 @@ def next_group_positions(processed: DataFrame, group_id: str) -> DataFrame:
         (F.max("offset") + 1).alias("committed_offset")).select(
         F.lit(group_id).alias("group_id"), "topic", "partition", "committed_offset",
         F.current_timestamp().alias("committed_at"), F.lit(None).cast("string").alias("metadata"))
+
+
+# Reference SQL (DuckDB dialect) for the topic readers above.
+
+CONSUMER_LAG_SQL = """
+WITH pos AS (SELECT group_id, topic, "partition",
+                    arg_max(committed_offset, (committed_at, committed_offset)) AS committed_offset
+             FROM group_offsets GROUP BY ALL),
+ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM change_records GROUP BY ALL)
+SELECT group_id, topic, "partition", committed_offset, end_offset,
+       end_offset - committed_offset AS lag
+FROM pos LEFT JOIN ends USING (topic, "partition")
+"""
+
+REPLAY_FROM_TIMESTAMP_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM change_records),
+s AS (SELECT topic, "partition", min("offset") AS start FROM r
+      WHERE "timestamp" >= TIMESTAMPTZ '2025-03-17 00:00:00+00' GROUP BY ALL)
+SELECT r.topic, r."partition", r."offset", r.key, r.value, r."timestamp"
+FROM r JOIN s USING (topic, "partition") WHERE r."offset" >= s.start
+"""
+
+DROP_NULL_VALUES_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp" FROM change_records
+WHERE value IS NOT NULL
+"""

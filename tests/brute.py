@@ -130,3 +130,32 @@ def dedup_stream(rows, radius=300_000, horizon=600_000, late="pass"):
         if late == "drop" or not is_late:
             anchors.setdefault(name, []).append(ms)
     return kept
+
+
+def history_polls(versions, start, polls, hour):
+    """Replay hourly cursor polls over a commit log; returns [(poll, ID, MODIFIED)]."""
+    distinct = list(dict.fromkeys(versions))
+    cursor, out = None, []
+    for k in range(1, polls + 1):
+        until = start + k * hour
+        best = {}
+        for v in distinct:
+            vid, op, name, modified, committed = v
+            if committed > until:
+                continue
+            rank = (committed, op == "D", modified or datetime.min)
+            if vid not in best or rank > best[vid][0]:
+                best[vid] = (rank, v)
+        emitted = []
+        for vid, (_, v) in best.items():
+            _, op, name, modified, _ = v
+            if op == "D" or modified is None or modified >= until:
+                continue
+            if cursor is None or (modified, vid) > cursor:
+                emitted.append((modified, vid))
+        for m, vid in emitted:
+            out.append((k, vid, m))
+        if emitted:
+            top = max(emitted)
+            cursor = top if cursor is None else max(cursor, top)
+    return out
