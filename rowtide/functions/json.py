@@ -3,7 +3,7 @@
 Values travel as UTF-8 bytes.  They are parsed once into a VARIANT column, and
 fields are read from it by exact, case-sensitive name.  Spark's parser accepts
 trailing text after the first JSON value (``{"a":1} x``), so ``strict_json``
-adds a structural check that the text holds exactly one JSON value.
+also checks that the text holds exactly one JSON value.
 """
 
 from __future__ import annotations
@@ -11,53 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON white space: space, tab, line feed and carriage return.
-_JSON_WS = "[ \\t\\n\\r]"
-# One JSON string token; possessive quantifiers keep long strings linear.
-_STRING_TOKEN = '"(?:[^"\\\\]++|\\\\.)*+"'
-_NUMBER_TOKEN = "-?(?:0|[1-9][0-9]*)(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-_LITERAL_TOKEN = "(?:true|false|null)"
-
-
-def _trim_json_ws(text: Column) -> Column:
-    return F.regexp_replace(text, f"^{_JSON_WS}+|{_JSON_WS}+$", "")
-
 
 def single_json_text(text: Column) -> Column:
     """True when ``text`` (already known to parse) holds exactly one JSON value.
 
-    Containers must end with their closing bracket, and after string contents
-    are blanked out the bracket sequence may return to depth zero only at its
-    last character.  Scalars must be one whole token.
+    Spark's JSON readers stop after the first complete value, so the text is
+    parsed again inside two wrappers.  ``[text]`` must be an array of exactly
+    one element: trailing text that does not start with ``]`` breaks the array
+    or adds elements.  ``{"k":text}`` must be an object with one key: trailing
+    text that starts with ``]`` (or ``,``) breaks the object or adds keys.
+    Both checks run in the JVM and cost about one extra parse each.
     """
-    t = _trim_json_ws(text)
-    first = F.substring(t, 1, 1)
-    last = F.substring(t, -1, 1)
-    blanked = F.regexp_replace(t, _STRING_TOKEN, '""')
-    brackets = F.regexp_replace(blanked, "[^\\[\\]{}]", "")
-    container = (((first == "{") & (last == "}")) | ((first == "[") & (last == "]")))
-    return (
-        F.when(container, _closes_once(brackets))
-        .when(first == '"', t.rlike(f"^{_STRING_TOKEN}$"))
-        .otherwise(t.rlike(f"^(?:{_NUMBER_TOKEN}|{_LITERAL_TOKEN})$"))
-    )
-
-
-def _closes_once(brackets: Column) -> Column:
-    """A bracket sequence that ends balanced and reaches depth zero exactly once."""
-
-    def step(c: Column) -> Column:
-        return F.when(c.isin("{", "["), 1).otherwise(-1)
-
-    return F.aggregate(
-        F.regexp_extract_all(brackets, F.lit("(?s)."), 0),
-        F.struct(F.lit(0).alias("d"), F.lit(0).alias("z")),
-        lambda acc, c: F.struct(
-            (acc["d"] + step(c)).alias("d"),
-            (acc["z"] + F.when(acc["d"] + step(c) == 0, 1).otherwise(0)).alias("z"),
-        ),
-        lambda acc: (acc["d"] == 0) & (acc["z"] == 1),
-    )
+    as_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    as_object = F.size(F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}"))))
+    return F.coalesce((as_array == 1) & (as_object == 1), F.lit(False))
 
 
 def value_text(value: Column) -> Column:

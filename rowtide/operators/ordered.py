@@ -34,13 +34,25 @@ def sorted_chunks(df: DataFrame, order: Sequence[str], num_chunks: int | None =
     sizes every shuffle of the job.  The result carries a ``_chunk`` column with
     the chunk number.
     """
+    from pyspark import StorageLevel
+
     spark = df.sparkSession
     checkpoint_root(spark)
     ship_package(spark)
     n = num_chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) for c in order]
-    chunked = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-    return chunked.checkpoint(eager=True).withColumn(CHUNK_COL, F.spark_partition_id())
+    # The input is kept while the range boundaries are sampled and the rows are
+    # shuffled, and the sorted chunks while they are written to the checkpoint,
+    # so upstream work runs once.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    chunked = source.repartitionByRange(n, *cols).sortWithinPartitions(*cols) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fixed = chunked.checkpoint(eager=True)
+    finally:
+        chunked.unpersist()
+        source.unpersist()
+    return fixed.withColumn(CHUNK_COL, F.spark_partition_id())
 
 
 def whole_chunk(batches: Iterator[pd.DataFrame]) -> pd.DataFrame | None:

@@ -22,8 +22,14 @@ TIME_FIELD = "MODIFIED"
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``: full repeats of a row count once."""
-    return df.dropDuplicates(POSITION)
+    """One row per ``(topic, partition, offset)``: full repeats of a row count once.
+
+    Rows equal in position are copies, so a distinct over whole rows gives the
+    same result.  Hash-partitioning by position first makes it one shuffle with
+    a hash aggregate (no sort of the binary values), and leaves the rows
+    partitioned by position for joins on it.
+    """
+    return df.repartition(*POSITION).distinct()
 
 
 def with_parsed_value(df: DataFrame, value: str = "value", out: str = "v") -> DataFrame:
