@@ -159,3 +159,21 @@ def history_polls(versions, start, polls, hour):
             top = max(emitted)
             cursor = top if cursor is None else max(cursor, top)
     return out
+
+
+def history_current_versions(versions, start, polls, hour):
+    """Versions that were the table's row (not a delete) at one or more polls."""
+    distinct = list(dict.fromkeys(versions))
+    current = set()
+    for k in range(1, polls + 1):
+        until = start + k * hour
+        best = {}
+        for v in distinct:
+            vid, op, name, modified, committed = v
+            if committed > until:
+                continue
+            rank = (committed, op == "D", modified or datetime.min)
+            if vid not in best or rank > best[vid][0]:
+                best[vid] = (rank, v)
+        current |= {v for _, v in best.values() if v[1] != "D"}
+    return current
