@@ -32,9 +32,36 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.repartition(*POSITION).distinct()
 
 
-def with_parsed_value(df: DataFrame, value: str = "value", out: str = "v") -> DataFrame:
-    """Add the strictly parsed VARIANT of the value (null when absent or invalid)."""
-    return df.withColumn(out, J.strict_json(F.col(value)))
+FENCE = "_fence"
+
+
+def computed_once(df: DataFrame, keep: Column | None = None, **cols: Column) -> DataFrame:
+    """Add expensive columns that are evaluated once per row, then keep rows by ``keep``.
+
+    Catalyst pushes a filter on a derived column below the projection that
+    defines it, substituting the definition: a JSON parse would then run in the
+    predicate and again in the projection.  The columns are therefore computed
+    next to a non-deterministic partition-id column that the filter refers to;
+    a projection with a non-deterministic column is never crossed by filters,
+    so later filters stop above it and read the computed values.
+    """
+    fenced = df.select("*", *[c.alias(n) for n, c in cols.items()],
+                       F.spark_partition_id().alias(FENCE))
+    cond = F.col(FENCE) >= 0
+    if keep is not None:
+        cond = keep & cond
+    return fenced.where(cond).drop(FENCE)
+
+
+def with_parsed_value(df: DataFrame, value: str = "value", out: str = "v",
+                      keep_invalid: bool = False) -> DataFrame:
+    """Add the strictly parsed VARIANT of the value, parsed once per row.
+
+    Rows whose value is absent or not valid UTF-8 JSON are dropped unless
+    ``keep_invalid`` (then ``out`` is null for them).
+    """
+    keep = None if keep_invalid else F.col(out).isNotNull()
+    return computed_once(df, keep, **{out: J.strict_json(F.col(value))})
 
 
 def event_time_kind(v: Column, field: str = TIME_FIELD) -> Column:
@@ -75,9 +102,10 @@ def decode_records(df: DataFrame, name_field: str = NAME_FIELD, time_field: str
 def quarantine(df: DataFrame) -> DataFrame:
     """Records whose non-null value is not valid UTF-8 JSON, with the reason."""
     reason = J.bad_json_reason(F.col("value"))
-    return (distinct_records(df).where(F.col("value").isNotNull())
-            .select(*POSITION, F.col("value").alias("raw"), reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    base = distinct_records(df).where(F.col("value").isNotNull()).select(
+        *POSITION, F.col("value").alias("raw"))
+    return computed_once(base, F.col("reason").isNotNull(),
+                         reason=J.bad_json_reason(F.col("raw")))
 
 
 def key_id(key: Column) -> Column:

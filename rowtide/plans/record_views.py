@@ -19,17 +19,19 @@ from rowtide.functions.times import parse_wire_time
 from rowtide.operators.records import (
     POSITION,
     TIME_FIELD,
+    computed_once,
     distinct_records,
     event_ms,
     event_time_kind,
     quarantine,
+    with_parsed_value,
 )
 
 
 def parsed_records(change_records: DataFrame) -> DataFrame:
     """Distinct records with a non-null value that is valid UTF-8 JSON, plus ``v``."""
     base = distinct_records(change_records).where(F.col("value").isNotNull())
-    return base.withColumn("v", J.strict_json(F.col("value"))).where(F.col("v").isNotNull())
+    return with_parsed_value(base)
 
 
 def json_field_text(change_records: DataFrame, field: str = "USERNAME") -> DataFrame:
@@ -115,7 +117,7 @@ def quarantine_malformed_records(change_records: DataFrame) -> DataFrame:
 def split_quarantine(change_records: DataFrame, good_out: str, bad_out: str) -> None:
     """Write bad values to a quarantine table and let every other record continue."""
     reason = J.bad_json_reason(F.col("value"))
-    tagged = distinct_records(change_records).withColumn("_reason", reason)
+    tagged = computed_once(distinct_records(change_records), _reason=reason)
     tagged.where(F.col("_reason").isNotNull()).select(
         *POSITION, F.col("value").alias("raw"), F.col("_reason").alias("reason")) \
         .write.mode("overwrite").parquet(bad_out)
@@ -143,12 +145,12 @@ def _drop_top_level_field(field: str):
 
 def scrub_field(change_records: DataFrame, field: str = "PASSWORD") -> DataFrame:
     """Every record with ``field`` removed from JSON-object values; others byte-equal."""
-    base = distinct_records(change_records)
     v = J.strict_json(F.col("value"))
-    has = J.is_json_object(v) & J.json_field(v, field).isNotNull()
-    scrubbed = _drop_top_level_field(field)(F.when(has, F.col("value")))
+    has = F.coalesce(J.is_json_object(v) & J.json_field(v, field).isNotNull(), F.lit(False))
+    base = computed_once(distinct_records(change_records), _has=has)
+    scrubbed = _drop_top_level_field(field)(F.when(F.col("_has"), F.col("value")))
     return base.select(*POSITION, "key",
-                       F.when(has, scrubbed).otherwise(F.col("value")).alias("value"),
+                       F.when(F.col("_has"), scrubbed).otherwise(F.col("value")).alias("value"),
                        "timestamp")
 
 

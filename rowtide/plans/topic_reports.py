@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from rowtide.functions import json as J
 from rowtide.operators.ordered import with_max_before, with_previous
-from rowtide.operators.records import POSITION, distinct_records, event_ms, key_id
+from rowtide.operators.records import POSITION, computed_once, distinct_records, event_ms, key_id
 from rowtide.plans.record_views import parsed_records
 
 LATE_HORIZON_MS = 600_000
@@ -238,8 +238,10 @@ def upsert_batch_rows(change_records: DataFrame) -> DataFrame:
     """Latest record per ID (key), skipping values that are neither null nor a JSON object."""
     rows = distinct_records(change_records).withColumn("ID", key_id(F.col("key"))) \
         .where(F.col("ID").isNotNull())
-    v = J.strict_json(F.col("value"))
-    rows = rows.where(F.col("value").isNull() | F.coalesce(J.is_json_object(v), F.lit(False)))
+    v = F.col("_v")
+    rows = computed_once(rows, F.col("value").isNull()
+                         | F.coalesce(J.is_json_object(v), F.lit(False)),
+                         _v=J.strict_json(F.col("value"))).drop("_v")
     order = F.struct("timestamp", "topic", "partition", "offset")
     return rows.groupBy("ID").agg(
         F.max_by(F.struct("timestamp", "topic", "partition", "offset", "value"), order)

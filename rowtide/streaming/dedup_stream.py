@@ -38,7 +38,7 @@ from pyspark.sql.utils import AnalysisException
 from rowtide.functions import json as J
 from rowtide.functions.routing import route_by_initial
 from rowtide.operators.ordered import with_max_before
-from rowtide.operators.records import POSITION, event_ms
+from rowtide.operators.records import POSITION, event_ms, with_parsed_value
 from rowtide.session import ship_package
 from rowtide.sources.topics import ENVELOPE_SCHEMA
 
@@ -151,8 +151,7 @@ class SuppressionSink:
         high_prev, state = self._load(spark, batch_id)
         radius, horizon = self.radius, self.horizon
         base = batch.dropDuplicates(POSITION).where(F.col("value").isNotNull())
-        v = J.strict_json(F.col("value"))
-        tagged = base.withColumn("_v", v)
+        tagged = with_parsed_value(base, out="_v", keep_invalid=True)
         bad = tagged.where(F.col("_v").isNull()).select(
             *POSITION, F.col("value").alias("raw"), J.bad_json_reason(F.col("value")).alias("reason"))
         self._write(bad.withColumn("batch", F.lit(batch_id)), f"{self.out}/quarantine", ["batch"])
