@@ -146,12 +146,28 @@ class SuppressionSink:
         return high_val, anchors
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from pyspark import StorageLevel
+
+        if batch.isEmpty():
+            # Nothing arrived (a batch run only to move Spark's watermark): the
+            # state of the last batch stays current.
+            return
         spark = batch.sparkSession
         ship_package(spark)
         high_prev, state = self._load(spark, batch_id)
         radius, horizon = self.radius, self.horizon
         base = batch.dropDuplicates(POSITION).where(F.col("value").isNotNull())
-        tagged = with_parsed_value(base, out="_v", keep_invalid=True)
+        # The decoded batch feeds several writes; keep it for the batch's life.
+        tagged = with_parsed_value(base, out="_v", keep_invalid=True).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._process(spark, batch_id, tagged, high_prev, state)
+        finally:
+            tagged.unpersist()
+
+    def _process(self, spark: SparkSession, batch_id: int, tagged: DataFrame, high_prev,
+                 state) -> None:
+        radius, horizon = self.radius, self.horizon
         bad = tagged.where(F.col("_v").isNull()).select(
             *POSITION, F.col("value").alias("raw"), J.bad_json_reason(F.col("value")).alias("reason"))
         self._write(bad.withColumn("batch", F.lit(batch_id)), f"{self.out}/quarantine", ["batch"])
