@@ -356,3 +356,7 @@ def avro_roundtrip(spark, folder):
 
     return roundtrip(V.json_decode_records(_changes(spark, folder)),
                      scratch_folder(spark, "avro"))
+
+
+def dedup_reference_retention(spark, folder):
+    return D.dedup_reference_retention(_changes(spark, folder))

@@ -28,23 +28,29 @@ from rowtide.operators.records import (
 )
 
 
-def parsed_records(change_records: DataFrame) -> DataFrame:
-    """Distinct records with a non-null value that is valid UTF-8 JSON, plus ``v``."""
-    base = distinct_records(change_records).where(F.col("value").isNotNull())
+def parsed_records(change_records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct records with a non-null value that is valid UTF-8 JSON, plus ``v``.
+
+    ``columns`` narrows the envelope columns read (position and value always
+    come along); full repeats are equal in every column, so the distinct over
+    the narrower rows is the same.
+    """
+    cols = list(dict.fromkeys((columns or change_records.columns) + POSITION + ["value"]))
+    base = distinct_records(change_records.select(*cols)).where(F.col("value").isNotNull())
     return with_parsed_value(base)
 
 
 def json_field_text(change_records: DataFrame, field: str = "USERNAME") -> DataFrame:
     """The dedup and routing name of every record, with the kind of JSON it came from."""
     v = F.col("v")
-    return parsed_records(change_records).select(
+    return parsed_records(change_records, POSITION).select(
         *POSITION, J.field_text(v, field).alias("name"), J.field_kind(v, field).alias("kind"))
 
 
 def extract_event_time(change_records: DataFrame) -> DataFrame:
     """Event time in epoch milliseconds (0 when it does not parse) and whether it parsed."""
     ms = event_ms(F.col("v"))
-    return parsed_records(change_records).select(
+    return parsed_records(change_records, POSITION).select(
         *POSITION, F.coalesce(ms, F.lit(0)).cast("bigint").alias("event_ms"),
         ms.isNotNull().alias("parsed"))
 
@@ -57,7 +63,7 @@ DECODED_TEXT_FIELDS = [("USERNAME", "USERNAME"), ("PASSWORD", "PASSWORD"),
 def json_decode_records(change_records: DataFrame) -> DataFrame:
     """Typed columns of the known fields of every JSON-object value, raw bytes kept."""
     v = F.col("v")
-    return (parsed_records(change_records).where(J.is_json_object(v)).select(
+    return (parsed_records(change_records, POSITION + ["key"]).where(J.is_json_object(v)).select(
         *POSITION,
         F.col("key").cast("string").alias("key_text"),
         J.field_integer(v, "ID").alias("ID"),
@@ -72,7 +78,7 @@ def topic_to_flat_table(change_records: DataFrame) -> DataFrame:
     v = F.col("v")
     ms = event_ms(v)
     pw = J.variant_kind(J.json_field(v, "PASSWORD"))
-    return parsed_records(change_records).select(
+    return parsed_records(change_records, POSITION).select(
         *POSITION,
         J.field_integer(v, "ID").alias("id"),
         J.field_text(v, "USERNAME").alias("name"),
@@ -91,13 +97,13 @@ def write_flat_table(change_records: DataFrame, out: str, quarantine_out: str) -
 def route_by_initial_view(change_records: DataFrame) -> DataFrame:
     """Output partition of every record by the initial of its name."""
     name = J.field_text(F.col("v"), "USERNAME")
-    return parsed_records(change_records).select(
+    return parsed_records(change_records, POSITION).select(
         *POSITION, name.alias("name"), route_by_initial(name).alias("out_partition"))
 
 
 def route_by_hash_view(change_records: DataFrame, num_partitions: int = 4) -> DataFrame:
     """Output partition of every record by the 32-bit hash of its upper-cased name."""
-    named = parsed_records(change_records).select(
+    named = parsed_records(change_records, POSITION).select(
         *POSITION, J.field_text(F.col("v"), "USERNAME").alias("name"))
     hashed = named.withColumn("hash", java_string_hash(F.upper(F.col("name"))))
     return hashed.withColumn("out_partition",
@@ -172,7 +178,7 @@ def write_scrubbed_topic(change_records: DataFrame, out: str, field: str = "PASS
 def event_time_field_kind(change_records: DataFrame) -> DataFrame:
     """Objects whose time field gives no event time, with the kind of failure."""
     v = F.col("v")
-    return (parsed_records(change_records).where(J.is_json_object(v))
+    return (parsed_records(change_records, POSITION).where(J.is_json_object(v))
             .select(*POSITION, event_time_kind(v, TIME_FIELD).alias("kind"))
             .where(F.col("kind").isNotNull()))
 

@@ -317,3 +317,70 @@ def run_resume_from_group_offsets(change_records: DataFrame, group_offsets_path:
     commits = next_group_positions(pending, group_id)
     commits.write.mode("append").parquet(group_offsets_path)
     return spark.read.parquet(out)
+
+
+SEGMENT_MS = 600_000
+RETENTION_MS = 600_000
+
+
+def segment_retention_decisions(records: DataFrame, radius: int = DEFAULT_RADIUS_MS,
+                                retention_ms: int = RETENTION_MS,
+                                segment_ms: int = SEGMENT_MS) -> DataFrame:
+    """Keep or drop for timed records with state scoped to each input partition and
+    expired by segments of stream time, as a segmented window store does.
+
+    Stream time of a partition is the largest event time seen so far in offset
+    order (the record's own included).  Anchors live in segments of
+    ``segment_ms``; a segment is live while its number is at least that of
+    ``stream_time - retention_ms``.  A record is dropped when a live anchor of
+    its name in its partition lies within the radius; a kept record is stored
+    only when its own segment is live.
+    """
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    from rowtide.operators.ordered import with_max_before
+    from rowtide.session import ship_package
+
+    ship_package(records.sparkSession)
+    timed = records.where(F.col("event_ms").isNotNull()).select("name", "event_ms", *POSITION)
+    high = with_max_before(timed.select(*POSITION, "event_ms"), ["topic", "partition"],
+                           ["offset"], "event_ms", out="_mb")
+    stream_time = F.greatest(F.col("event_ms"), F.coalesce("_mb", "event_ms"))
+    rows = timed.join(high.select(*POSITION, stream_time.alias("st")), POSITION)
+    ordered = (rows.repartition("topic", "partition", "name")
+               .sortWithinPartitions("topic", "partition", "name", "offset"))
+    schema = T.StructType([rows.schema["topic"], rows.schema["partition"], rows.schema["offset"],
+                           T.StructField("kept", T.BooleanType())])
+
+    def decide(batches):
+        current, anchors = None, []
+        for pdf in batches:
+            kept = np.zeros(len(pdf), dtype=bool)
+            keys = list(zip(pdf["topic"], pdf["partition"], pdf["name"]))
+            times = pdf["event_ms"].to_numpy(dtype=np.int64).tolist()
+            sts = pdf["st"].to_numpy(dtype=np.int64).tolist()
+            for i, (key, t, st) in enumerate(zip(keys, times, sts)):
+                if key != current:
+                    current, anchors = key, []
+                min_live = (st - retention_ms) // segment_ms
+                anchors = [a for a in anchors if a // segment_ms >= min_live]
+                if any(abs(t - a) <= radius for a in anchors):
+                    continue
+                kept[i] = True
+                if t // segment_ms >= min_live:
+                    anchors.append(t)
+            yield pd.DataFrame({"topic": pdf["topic"], "partition": pdf["partition"],
+                                "offset": pdf["offset"], "kept": kept})
+
+    return ordered.mapInPandas(decide, schema)
+
+
+def dedup_reference_retention(change_records: DataFrame,
+                              radius: int = DEFAULT_RADIUS_MS) -> DataFrame:
+    """Kept records under per-partition state with segment-based expiry."""
+    records = decode_records(change_records)
+    narrow = decode_records(change_records, keep=list(POSITION), distinct=False)
+    decisions = segment_retention_decisions(narrow, radius)
+    return with_decisions(records, decisions).where("kept").select(*KEPT_COLUMNS)

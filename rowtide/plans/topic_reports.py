@@ -85,7 +85,7 @@ def late_arrivals_report(change_records: DataFrame,
                          horizon_ms: int = LATE_HORIZON_MS) -> DataFrame:
     """Timed records more than ``horizon_ms`` behind earlier records of their partition."""
     v = F.col("v")
-    timed = (parsed_records(change_records).where(J.is_json_object(v))
+    timed = (parsed_records(change_records, POSITION).where(J.is_json_object(v))
              .select(*POSITION, J.field_text(v, "USERNAME").alias("name"),
                      event_ms(v).alias("event_ms"))
              .where(F.col("event_ms").isNotNull()))
@@ -98,7 +98,7 @@ def late_arrivals_report(change_records: DataFrame,
 
 def value_schema_drift(change_records: DataFrame) -> DataFrame:
     """Top-level fields of object values by JSON type, with counts and first and last time."""
-    objects = parsed_records(change_records).where(J.is_json_object(F.col("v")))
+    objects = parsed_records(change_records, ["timestamp"]).where(J.is_json_object(F.col("v")))
     fields = objects.select(
         "timestamp",
         F.explode(F.try_variant_get(F.col("v"), "$", "map<string,variant>")).alias("field", "fv"))
@@ -120,7 +120,7 @@ def password_exposure_scan(change_records: DataFrame, field: str = "PASSWORD") -
 
 
 def named_records(change_records: DataFrame) -> DataFrame:
-    return parsed_records(change_records).select(
+    return parsed_records(change_records, ["timestamp"]).select(
         *POSITION, "timestamp", J.field_text(F.col("v"), "USERNAME").alias("name"))
 
 
@@ -174,7 +174,7 @@ def approx_distinct_names_hourly(change_records: DataFrame, rsd: float = 0.01) -
 def approx_event_lag_quantiles(change_records: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of producer time minus event time per partition
     (rank error about ``1 / accuracy`` of the partition's records)."""
-    timed = (parsed_records(change_records)
+    timed = (parsed_records(change_records, ["timestamp"])
              .select("topic", "partition",
                      (F.unix_millis("timestamp") - event_ms(F.col("v"))).alias("lag_ms"))
              .where(F.col("lag_ms").isNotNull()))

@@ -177,3 +177,26 @@ def history_current_versions(versions, start, polls, hour):
                 best[vid] = (rank, v)
         current |= {v for _, v in best.values() if v[1] != "D"}
     return current
+
+
+def dedup_segment_retention(rows, radius=300_000, retention=600_000, segment=600_000):
+    """Per (topic, partition) in offset order with segment expiry driven by stream time."""
+    recs = records(rows)
+    by_part = {}
+    for pos, (_, name, ms) in recs.items():
+        if ms is not None:
+            by_part.setdefault(pos[:2], []).append((pos[2], name, ms))
+    kept = {pos for pos, (_, _, ms) in recs.items() if ms is None}
+    for part, items in by_part.items():
+        st, anchors = None, {}
+        for off, name, ms in sorted(items):
+            st = ms if st is None else max(st, ms)
+            min_live = (st - retention) // segment
+            live = [a for a in anchors.get(name, []) if a // segment >= min_live]
+            anchors[name] = live
+            if any(abs(ms - a) <= radius for a in live):
+                continue
+            kept.add(part + (off,))
+            if ms // segment >= min_live:
+                live.append(ms)
+    return kept

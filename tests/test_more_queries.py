@@ -262,3 +262,8 @@ def test_missed_late_commits(spark, odd):
     assert set(got) == exp
     for (i, m, c), lag in got.items():
         assert lag == (c - m) // timedelta(milliseconds=1)
+
+
+def test_reference_retention(spark, odd, rows):
+    got = {(r.topic, r.partition, r.offset) for r in J.dedup_reference_retention(spark, odd).collect()}
+    assert got == brute.dedup_segment_retention(rows)

@@ -180,3 +180,14 @@ def test_bursts(spark):
     got = sorted((r.start_ms - base, r.end_ms - base, r.records, r.kept)
                  for r in S.user_change_bursts(frame(spark, rows)).collect())
     assert got == [(0, 100_000, 2, 1), (500_000, 500_000, 1, 1), (1_000_000, 1_400_000, 3, 2)]
+
+
+def test_segment_retention_lets_very_late_records_through(spark):
+    # One partition: an anchor at 0, then stream time jumps ahead, so the first
+    # segment expires; a late duplicate is emitted and not stored, and so is its
+    # own duplicate.
+    rows = [user_change(1, "a", 0), user_change(2, "b", 2_000_000),
+            user_change(3, "a", 100_000), user_change(4, "a", 150_000),
+            user_change(5, "b", 2_100_000)]
+    got = {r.offset for r in S.dedup_reference_retention(frame(spark, rows)).collect()}
+    assert got == {1, 2, 3, 4}
