@@ -35,8 +35,13 @@ def topic_partition_stats(change_records: DataFrame) -> DataFrame:
 
 
 def compact_topic_latest(change_records: DataFrame) -> DataFrame:
-    """The compacted topic: the last record of every key per partition, deletes removed."""
-    latest = (distinct_records(change_records).where(F.col("key").isNotNull())
+    """The compacted topic: the last record of every key per partition, deletes removed.
+
+    Copies of a record share offset and value, so the latest by offset needs no
+    de-duplication first; partial aggregation keeps one row per key and task
+    before the shuffle, however hot the key.
+    """
+    latest = (change_records.where(F.col("key").isNotNull())
               .groupBy("topic", "partition", "key")
               .agg(F.max_by(F.struct("offset", "value"), F.col("offset")).alias("last")))
     return (latest.where(F.col("last.value").isNotNull())
@@ -200,8 +205,11 @@ def approx_heavy_hitters(change_records: DataFrame, min_share: float = 0.01) ->
 
 
 def latest_by_id(change_records: DataFrame) -> DataFrame:
-    """The latest record per ID read from the key, by (timestamp, topic, partition, offset)."""
-    rows = distinct_records(change_records).withColumn("ID", key_id(F.col("key"))) \
+    """The latest record per ID read from the key, by (timestamp, topic, partition, offset).
+
+    Copies of a record are equal in full, so they cannot change the latest one.
+    """
+    rows = change_records.withColumn("ID", key_id(F.col("key"))) \
         .where(F.col("ID").isNotNull())
     order = F.struct("timestamp", "topic", "partition", "offset")
     return rows.groupBy("ID").agg(
@@ -236,7 +244,7 @@ def reconcile_topic_with_source(change_records: DataFrame, users: DataFrame) ->
 
 def upsert_batch_rows(change_records: DataFrame) -> DataFrame:
     """Latest record per ID (key), skipping values that are neither null nor a JSON object."""
-    rows = distinct_records(change_records).withColumn("ID", key_id(F.col("key"))) \
+    rows = change_records.withColumn("ID", key_id(F.col("key"))) \
         .where(F.col("ID").isNotNull())
     v = F.col("_v")
     rows = computed_once(rows, F.col("value").isNull()
