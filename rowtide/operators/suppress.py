@@ -44,8 +44,12 @@ _SUMMARY_SCHEMA = T.StructType([
     T.StructField("last_key", T.StringType()),
     T.StructField("single", T.BooleanType()),
     T.StructField("last_exit", T.LongType()),
-    T.StructField("cand_t", T.ArrayType(T.LongType())),
-    T.StructField("cand_x", T.ArrayType(T.LongType())),
+    # Transfer function as segments of entry candidates (see _segments).
+    T.StructField("seg_t0", T.ArrayType(T.LongType())),
+    T.StructField("seg_t1", T.ArrayType(T.LongType())),
+    T.StructField("seg_dt", T.ArrayType(T.LongType())),
+    T.StructField("seg_x0", T.ArrayType(T.LongType())),
+    T.StructField("seg_dx", T.ArrayType(T.LongType())),
 ])
 
 
@@ -114,38 +118,69 @@ def _chain_ends(nxt: np.ndarray, n: int) -> np.ndarray:
         f = g
 
 
+def _segments(ct: np.ndarray, cx: np.ndarray) -> dict:
+    """Compress entry candidates (times ``ct``, exits ``cx``) into segments.
+
+    A segment covers consecutive candidates that either share one exit
+    (``dx = 0``) or advance their time and exit by the same step (``dt = dx``),
+    as a name with a record in every millisecond does.  The function then has
+    a few segments even where every candidate gives a different exit.
+    """
+    t0, t1, dt, x0, dx = [], [], [], [], []
+    n, i = len(ct), 0
+    while i < n:
+        j = i
+        if i + 1 < n and cx[i + 1] == cx[i]:
+            while j + 1 < n and cx[j + 1] == cx[i]:
+                j += 1
+            step_t, step_x = 0, 0
+        elif i + 1 < n and ct[i + 1] - ct[i] == cx[i + 1] - cx[i]:
+            step = ct[i + 1] - ct[i]
+            while j + 1 < n and ct[j + 1] - ct[j] == step and cx[j + 1] - cx[j] == step:
+                j += 1
+            step_t, step_x = step, step
+        else:
+            step_t, step_x = 0, 0
+        t0.append(int(ct[i])), t1.append(int(ct[j])), dt.append(int(step_t))
+        x0.append(int(cx[i])), dx.append(int(step_x))
+        i = j + 1
+    return {"seg_t0": t0, "seg_t1": t1, "seg_dt": dt, "seg_x0": x0, "seg_dx": dx}
+
+
 def _summarise(chunk: _Chunk, chunk_id: int) -> dict:
     n = chunk.n
     first_key, last_key = chunk.key(0), chunk.key(n - 1)
     single = len(chunk.seg_start_idx) == 1
     last_start = int(chunk.seg_start_idx[-1])
     last_exit = int(chunk.t[chunk.walk(last_start, n, None)])
-    cand_t: list[int] = []
-    cand_x: list[int] = []
+    segs = _segments(np.array([], dtype=np.int64), np.array([], dtype=np.int64))
     if single:
         t = chunk.t
         ends = _chain_ends(chunk.nxt, n)
         exits = t[ends]
+        # Only records within the radius of the first one can be entered first.
         c = int(np.searchsorted(t, t[0] + chunk.radius, side="right"))
         idx = np.arange(min(c, n - 1) + 1)
         group_start = np.ones(len(idx), dtype=bool)
         group_start[1:] = t[idx[1:]] != t[idx[1:] - 1]
         idx = idx[group_start]
-        ct, cx = t[idx], exits[idx]
-        # Keep only the last of each run of equal exits.
-        keep = np.ones(len(idx), dtype=bool)
-        keep[:-1] = cx[:-1] != cx[1:]
-        cand_t, cand_x = ct[keep].tolist(), cx[keep].tolist()
+        segs = _segments(t[idx], exits[idx])
     return {"chunk": chunk_id, "first_key": first_key, "last_key": last_key, "single": single,
-            "last_exit": last_exit, "cand_t": cand_t, "cand_x": cand_x}
+            "last_exit": last_exit, **segs}
 
 
 def _apply_transfer(summary, anchor: int, radius: int) -> int:
-    ct, cx = summary["cand_t"], summary["cand_x"]
-    j = int(np.searchsorted(np.asarray(ct, dtype=np.int64), anchor + radius, side="right"))
-    if j >= len(ct):
+    """Last anchor at the chunk's end when entering with ``anchor``."""
+    v = anchor + radius
+    t1 = summary["seg_t1"]
+    s = int(np.searchsorted(np.asarray(t1, dtype=np.int64), v, side="right"))
+    if s >= len(t1):
         return anchor
-    return int(cx[j])
+    t0, dt = summary["seg_t0"][s], summary["seg_dt"][s]
+    x0, dx = summary["seg_x0"][s], summary["seg_dx"][s]
+    if dx == 0 or v < t0:
+        return int(x0)
+    return int(x0 + ((v - t0) // dt + 1) * dx)
 
 
 def chain_entries(summaries: list, radius: int) -> dict[int, int]:

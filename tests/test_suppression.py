@@ -191,3 +191,32 @@ def test_segment_retention_lets_very_late_records_through(spark):
             user_change(5, "b", 2_100_000)]
     got = {r.offset for r in S.dedup_reference_retention(frame(spark, rows)).collect()}
     assert got == {1, 2, 3, 4}
+
+
+@pytest.mark.parametrize("step", [1, 2, 7])
+def test_dense_hot_key_keeps_chunk_summaries_small(spark, step):
+    from rowtide.operators.suppress import _Chunk, _summarise
+
+    import pandas as pd
+
+    # A name with a record every `step` ms for longer than a chunk: every entry
+    # candidate gives a different exit, yet the summary stays a few segments.
+    n = 700_000 // step
+    rows = [("hot", i * step, i) for i in range(n)]
+    frame_ = pd.DataFrame(rows, columns=["k", "t", "i"])
+    summary = _summarise(_Chunk(frame_, ["k"], "t", ["i"], R), 0)
+    assert len(summary["seg_t0"]) <= 4
+    df = spark.createDataFrame(rows[: 3000 // step * 10], "k string, t long, i long")
+    got = {(r.k, r.t, r.i) for r in anchor_decisions(df, ["k"], "t", ["i"], R, 11)
+           .where("kept").collect()}
+    assert got == brute.anchor_fold(rows[: 3000 // step * 10], R)
+
+
+def test_dense_chain_across_many_chunks(spark):
+    # Records every 250 ms for 1000 s, in chunks shorter than the radius: every
+    # chunk is entered from the previous one's exit.
+    rows = [("hot", i * 250, i) for i in range(4000)] + [("x", i * 333, i) for i in range(900)]
+    df = spark.createDataFrame(rows, "k string, t long, i long")
+    got = {(r.k, r.t, r.i) for r in anchor_decisions(df, ["k"], "t", ["i"], R, 23)
+           .where("kept").collect()}
+    assert got == brute.anchor_fold(rows, R)
