@@ -324,6 +324,17 @@ def dedup_stream(spark, folder):
         "topic", "partition", "offset", "name", "event_ms", "value")
 
 
+def dedup_stream_metrics(spark, folder):
+    """Run the stream job over the topic and report per-batch throughput and state size."""
+    from rowtide.session import scratch_folder
+    from rowtide.streaming.dedup_stream import read_stream_metrics, start_suppression_stream
+
+    out, ckpt = scratch_folder(spark, "metrics-out"), scratch_folder(spark, "metrics-ckpt")
+    start_suppression_stream(spark, folder, out, ckpt,
+                             file_glob="change_records.parquet").awaitTermination()
+    return read_stream_metrics(spark, ckpt)
+
+
 def dedup_stream_late_drop(spark, folder):
     return _stream(spark, folder, "dedup-stream-drop", late="drop").select(
         "topic", "partition", "offset", "name", "event_ms", "value")

@@ -167,6 +167,9 @@ class SuppressionSink:
 
     def _process(self, spark: SparkSession, batch_id: int, tagged: DataFrame, high_prev,
                  state) -> None:
+        import time
+
+        started = time.time()
         radius, horizon = self.radius, self.horizon
         bad = tagged.where(F.col("_v").isNull()).select(
             *POSITION, F.col("value").alias("raw"), J.bad_json_reason(F.col("value")).alias("reason"))
@@ -212,6 +215,22 @@ class SuppressionSink:
                     f"{self.state_dir}/anchors", ["batch"])
         hv = spark.createDataFrame([(batch_id, high_end)], "batch bigint, high bigint")
         self._write(hv, f"{self.state_dir}/high", ["batch"])
+        self._record_metrics(spark, batch_id, tagged, started)
+
+    def _record_metrics(self, spark: SparkSession, batch_id: int, tagged: DataFrame,
+                        started: float) -> None:
+        """One row per batch: records in, records kept, live state, seconds taken."""
+        import time
+
+        kept = spark.read.parquet(f"{self.out}/records").where(F.col("batch") == batch_id).count()
+        state = (spark.read.parquet(f"{self.state_dir}/anchors").where(F.col("batch") == batch_id)
+                 .agg(F.count(F.lit(1)).alias("names"), F.sum(F.size("anchors")).alias("anchors"))
+                 .first())
+        row = (batch_id, tagged.count(), kept, state["names"], state["anchors"] or 0,
+               round(time.time() - started, 3))
+        schema = ("batch bigint, records bigint, kept bigint, state_names bigint, "
+                  "state_anchors bigint, seconds double")
+        self._write(spark.createDataFrame([row], schema), f"{self.state_dir}/metrics", ["batch"])
 
     @staticmethod
     def _write(df: DataFrame, path: str, parts: list[str]) -> None:
@@ -259,3 +278,9 @@ def run_to_end(query) -> None:
 def kept_view(records: DataFrame) -> DataFrame:
     return records.select(*POSITION, "name", "event_ms", "value")
 
+
+
+def read_stream_metrics(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Per-batch metrics of a suppression stream: throughput and state size."""
+    m = spark.read.parquet(f"{checkpoint.rstrip('/')}/suppression/metrics")
+    return m.withColumn("records_per_second", F.col("records") / F.col("seconds"))
