@@ -3,6 +3,7 @@
 import json
 import os
 import unicodedata
+from datetime import datetime
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -302,3 +303,21 @@ def test_stream_queries_against_replay(spark, odd, rows):
     routed = {(r.topic, r.partition, r.offset): r.out_partition for r in J.dedup_route_stream(spark, odd).collect()}
     recs = brute.records(rows)
     assert routed == {p: upper_initial(recs[p][1]) for p in brute.dedup_stream(rows)}
+
+
+def test_radius_sweep_and_hourly(spark, odd, rows, recs):
+    got = {r.radius_ms: (r.kept, r.dropped) for r in J.dedup_radius_sweep(spark, odd).collect()}
+    for radius in (60_000, 300_000, 600_000, 1_800_000):
+        kept = len(brute.dedup_batch(rows, radius))
+        assert got[radius] == (kept, len(recs) - kept)
+    kept = brute.dedup_batch(rows)
+    hours = defaultdict(lambda: [0, 0])
+    for p, (_, _, ms) in recs.items():
+        if ms is not None:
+            h = hours[ms // 3_600_000]
+            h[0] += 1
+            h[1] += p in kept
+    epoch = datetime(1970, 1, 1)
+    got = {int((r.hour - epoch).total_seconds() // 3600): (r.records, r.kept, r.dropped)
+           for r in J.suppression_by_hour(spark, odd).collect()}
+    assert got == {h: (n, k, n - k) for h, (n, k) in hours.items()}
