@@ -73,9 +73,9 @@ def run_starts(frame: pd.DataFrame, cols: Sequence[str]) -> np.ndarray:
     for c in cols:
         values = frame[c].to_numpy()
         same = values[1:] == values[:-1]
-        if values.dtype == object:
-            both_null = pd.isna(values[1:]) & pd.isna(values[:-1])
-            same = same | both_null
+        missing = pd.isna(values)
+        if missing.any():
+            same = same | (missing[1:] & missing[:-1])
         new[1:] |= ~same.astype(bool)
     return new
 

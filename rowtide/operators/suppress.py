@@ -59,8 +59,11 @@ class _Chunk:
     def __init__(self, frame: pd.DataFrame, keys: Sequence[str], time: str,
                  tiebreak: Sequence[str], radius: int):
         # Exact repeats of a row are adjacent after the sort and count once.
-        distinct = run_starts(frame, list(keys) + [time] + list(tiebreak))
-        self.frame = frame[distinct].reset_index(drop=True)
+        distinct = frame[run_starts(frame, list(keys) + [time] + list(tiebreak))]
+        # Rows without a time are always kept and never anchor: set them apart.
+        timed = distinct[time].notna().to_numpy()
+        self.untimed = distinct[~timed].reset_index(drop=True)
+        self.frame = distinct[timed].reset_index(drop=True)
         self.t = self.frame[time].to_numpy(dtype=np.int64)
         n = len(self.t)
         self.n = n
@@ -204,8 +207,9 @@ def anchor_decisions(df: DataFrame, keys: Sequence[str], time: str, tiebreak: Se
                      radius: int = DEFAULT_RADIUS_MS, num_chunks: int | None = None) -> DataFrame:
     """Decide keep or drop for every distinct row of ``df`` under the anchor rule.
 
-    ``df`` holds the key columns, a non-null integer ``time`` and a tie-break
-    that makes the order unique.  Returns those columns plus ``kept``.
+    ``df`` holds the key columns, an integer ``time`` and a tie-break that
+    makes the order unique.  Rows with a null time are kept and never anchor.
+    Returns those columns plus ``kept``.
     """
     keys, tiebreak = list(keys), list(tiebreak)
     cols = keys + [time] + tiebreak
@@ -219,7 +223,8 @@ def anchor_decisions(df: DataFrame, keys: Sequence[str], time: str, tiebreak: Se
             return
         chunk_id = int(frame[CHUNK_COL].iat[0])
         chunk = _Chunk(frame, keys, time, tiebreak, radius)
-        yield pd.DataFrame([_summarise(chunk, chunk_id)])
+        if chunk.n:
+            yield pd.DataFrame([_summarise(chunk, chunk_id)])
 
     summaries = [r.asDict() for r in chunks.mapInPandas(summarise, _SUMMARY_SCHEMA).collect()]
     entries = chain_entries(summaries, radius)
@@ -240,6 +245,11 @@ def anchor_decisions(df: DataFrame, keys: Sequence[str], time: str, tiebreak: Se
             chunk.walk(entry, e, kept)
         out = chunk.frame[cols].copy()
         out["kept"] = kept
+        if len(chunk.untimed):
+            rest = chunk.untimed[cols].copy()
+            rest["kept"] = True
+            out = pd.concat([out, rest], ignore_index=True)
+        out[time] = out[time].astype("Int64")
         yield out
 
     return chunks.mapInPandas(decide, out_schema)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.routing import route_by_initial
-from rowtide.operators.records import POSITION, decode_records
+from rowtide.operators.records import ENVELOPE, POSITION, decode_records, distinct_records
 from rowtide.operators.suppress import DEFAULT_RADIUS_MS, anchor_decisions, block_near
 
 OUTPUT_TOPIC = "testout"
@@ -26,21 +26,24 @@ def suppression_decisions(records: DataFrame, radius: int = DEFAULT_RADIUS_MS,
                           tiebreak: Sequence[str] = POSITION,
                           saved_anchors: DataFrame | None = None,
                           num_chunks: int | None = None) -> DataFrame:
-    """Keep or drop for every timed record: ``keys``, event_ms, tie-break, ``kept``.
+    """Keep or drop for every record: ``keys``, event_ms, tie-break, ``kept``.
 
+    Untimed records (null event_ms) are kept and never anchor.  One row comes
+    out per distinct record, so copies in ``records`` do no harm.
     ``saved_anchors`` (key columns plus ``anchor``) are anchors left by an
-    earlier run: they count as kept before any record, so records within the
-    radius of one are dropped before the fold and never anchor.
+    earlier run: they count as kept before any record, so timed records within
+    the radius of one are dropped before the fold and never anchor.
     """
-    keys = list(keys)
-    timed = records.where(F.col("event_ms").isNotNull()).select(*keys, "event_ms", *tiebreak)
+    keys, tiebreak = list(keys), list(tiebreak)
+    rows = records.select(*keys, "event_ms", *tiebreak)
     blocked = None
     if saved_anchors is not None:
+        timed = rows.where(F.col("event_ms").isNotNull())
         free = block_near(timed, saved_anchors, keys, "event_ms", "anchor", radius)
-        blocked = (timed.join(free.select(*tiebreak).distinct(), list(tiebreak), "left_anti")
-                   .withColumn("kept", F.lit(False)))
-        timed = free
-    decided = anchor_decisions(timed, keys, "event_ms", tiebreak, radius, num_chunks)
+        blocked = (timed.join(free.select(*tiebreak), list(tiebreak), "left_anti")
+                   .dropDuplicates(list(tiebreak)).withColumn("kept", F.lit(False)))
+        rows = free.unionByName(rows.where(F.col("event_ms").isNull()))
+    decided = anchor_decisions(rows, keys, "event_ms", tiebreak, radius, num_chunks)
     if blocked is not None:
         decided = decided.unionByName(blocked)
     return decided
@@ -58,11 +61,16 @@ def with_decisions(records: DataFrame, decisions: DataFrame,
 def suppressed(change_records: DataFrame, radius: int = DEFAULT_RADIUS_MS,
                keys: Sequence[str] = ("name",), tiebreak: Sequence[str] = POSITION,
                saved_anchors: DataFrame | None = None) -> DataFrame:
-    """Every decodable record with its ``kept`` decision."""
-    records = decode_records(change_records)
+    """Every decodable record with ``name``, ``event_ms`` and its ``kept`` decision.
+
+    Values are parsed once: the ordered scan carries name, time and position of
+    every decodable record and decides each of them; the envelope columns join
+    back by position from the de-duplicated raw rows, which are never parsed.
+    """
     narrow = decode_records(change_records, keep=list(POSITION), distinct=False)
     decisions = suppression_decisions(narrow, radius, keys, tiebreak, saved_anchors)
-    return with_decisions(records, decisions)
+    raw = distinct_records(change_records.select(*ENVELOPE))
+    return raw.join(decisions.select(*POSITION, "name", "event_ms", "kept"), POSITION)
 
 
 def dedup_batch(change_records: DataFrame, radius: int = DEFAULT_RADIUS_MS) -> DataFrame:
@@ -123,15 +131,9 @@ def dedup_radius_sweep(change_records: DataFrame,
     records = decode_records(change_records, keep=list(POSITION), distinct=False)
     parts = []
     for r in radii:
-        dec = suppression_decisions(records, radius=r)
-        untimed = (decode_records(change_records, keep=list(POSITION))
-                   .where(F.col("event_ms").isNull()).select(F.lit(True).alias("kept")))
-        counts = (dec.select("kept").unionByName(untimed)
-                  .agg(F.sum(F.col("kept").cast("long")).alias("kept"),
-                       F.sum((~F.col("kept")).cast("long")).alias("dropped"))
-                  .select(F.lit(r).cast("bigint").alias("radius_ms"),
-                          F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept"),
-                          F.coalesce("dropped", F.lit(0)).cast("bigint").alias("dropped")))
+        counts = (suppression_decisions(records, radius=r)
+                  .agg(F.count_if("kept").alias("kept"), F.count_if(~F.col("kept")).alias("dropped"))
+                  .select(F.lit(r).cast("bigint").alias("radius_ms"), "kept", "dropped"))
         parts.append(counts)
     out = parts[0]
     for p in parts[1:]:
