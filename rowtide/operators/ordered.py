@@ -152,25 +152,45 @@ def _carry_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
             return
         chunk_id = int(frame[CHUNK_COL].iat[0])
         new = run_starts(frame, keys)
-        vals = [_plain(x) for x in frame[value].tolist()]
         incoming = entries.get(chunk_id)
-        prev: list = [None] * len(vals)
-        running = incoming
-        for i, x in enumerate(vals):
-            if new[i]:
-                running = incoming if i == 0 else None
-            prev[i] = running
-            if kind == "prev":
-                running = x
-            elif x is not None:
-                running = x if running is None else max(running, x)
+        prev = _carry_values(frame[value], new, incoming, kind)
         res = frame.drop(columns=[CHUNK_COL])
-        res[out] = pd.Series(prev, dtype=object)
+        res[out] = prev
         yield res
 
     return chunks.mapInPandas(apply, out_schema)
 
 
+def _carry_values(values: pd.Series, new: np.ndarray, incoming, kind: str) -> pd.Series:
+    """Per row, the previous value (``prev``) or the largest earlier non-null value
+    (``max``) within its run of equal keys; the first run starts from ``incoming``."""
+    n = len(values)
+    seg = np.cumsum(new) - 1
+    if kind == "prev":
+        shifted = values.shift(1).astype(object)
+        shifted[new] = None
+        out = shifted.where(pd.notna(shifted), None)
+        if incoming is not None and n:
+            out.iat[0] = incoming
+        return out
+    floor = np.iinfo(np.int64).min
+    filled = values.astype("float64").fillna(-np.inf) if values.hasnans else values
+    as_int = np.where(np.isneginf(filled), floor, filled).astype(np.int64) \
+        if filled.dtype.kind == "f" else filled.to_numpy(dtype=np.int64)
+    running = pd.Series(as_int).groupby(seg).cummax().to_numpy()
+    before = np.empty(n, dtype=np.int64)
+    if n:
+        before[0] = floor
+        before[1:] = running[:-1]
+    before[new] = floor
+    if incoming is not None:
+        first = seg == 0
+        before[first] = np.maximum(before[first], int(incoming))
+    out = pd.Series(before, dtype=object)
+    out[before == floor] = None
+    return out
+
+
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                   out: str = "prev", num_chunks: int | None = None,
                   carry: Sequence[str] = ()) -> DataFrame:
