@@ -110,9 +110,14 @@ def route_by_hash_view(change_records: DataFrame, num_partitions: int = 4) -> Da
                              F.pmod(F.col("hash"), F.lit(num_partitions)).cast("int"))
 
 
-def drop_null_values(change_records: DataFrame) -> DataFrame:
-    """Records whose value is not null, unchanged (repeats stay repeated)."""
-    return change_records.where(F.col("value").isNotNull())
+def drop_null_values(change_records: DataFrame, predicate=None) -> DataFrame:
+    """Records whose value is not null, unchanged (repeats stay repeated).
+
+    ``predicate``, a boolean Column over the envelope, replaces the default
+    test when a job filters records on other grounds.
+    """
+    cond = F.col("value").isNotNull() if predicate is None else predicate
+    return change_records.where(cond)
 
 
 def quarantine_malformed_records(change_records: DataFrame) -> DataFrame:

@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.routing import route_by_initial
-from rowtide.operators.records import ENVELOPE, POSITION, decode_records, distinct_records
+from rowtide.operators.records import (
+    ENVELOPE,
+    NAME_FIELD,
+    POSITION,
+    TIME_FIELD,
+    decode_records,
+    distinct_records,
+)
 from rowtide.operators.suppress import DEFAULT_RADIUS_MS, anchor_decisions, block_near
 
 OUTPUT_TOPIC = "testout"
@@ -60,22 +67,30 @@ def with_decisions(records: DataFrame, decisions: DataFrame,
 
 def suppressed(change_records: DataFrame, radius: int = DEFAULT_RADIUS_MS,
                keys: Sequence[str] = ("name",), tiebreak: Sequence[str] = POSITION,
-               saved_anchors: DataFrame | None = None) -> DataFrame:
+               saved_anchors: DataFrame | None = None, name_field: str = NAME_FIELD,
+               time_field: str = TIME_FIELD) -> DataFrame:
     """Every decodable record with ``name``, ``event_ms`` and its ``kept`` decision.
 
     Values are parsed once: the ordered scan carries name, time and position of
     every decodable record and decides each of them; the envelope columns join
     back by position from the de-duplicated raw rows, which are never parsed.
     """
-    narrow = decode_records(change_records, keep=list(POSITION), distinct=False)
+    narrow = decode_records(change_records, name_field, time_field, keep=list(POSITION),
+                            distinct=False)
     decisions = suppression_decisions(narrow, radius, keys, tiebreak, saved_anchors)
     raw = distinct_records(change_records.select(*ENVELOPE))
     return raw.join(decisions.select(*POSITION, "name", "event_ms", "kept"), POSITION)
 
 
-def dedup_batch(change_records: DataFrame, radius: int = DEFAULT_RADIUS_MS) -> DataFrame:
-    """Kept records of the whole table under per-name suppression."""
-    return (suppressed(change_records, radius).where("kept").select(*KEPT_COLUMNS))
+def dedup_batch(change_records: DataFrame, radius: int = DEFAULT_RADIUS_MS,
+                name_field: str = NAME_FIELD, time_field: str = TIME_FIELD) -> DataFrame:
+    """Kept records of the whole table under per-name suppression.
+
+    The dedup key and event time are read from the value fields ``name_field``
+    and ``time_field``; the radius is inclusive.
+    """
+    return (suppressed(change_records, radius, name_field=name_field, time_field=time_field)
+            .where("kept").select(*KEPT_COLUMNS))
 
 
 def dedup_per_input_partition(change_records: DataFrame,

@@ -24,6 +24,25 @@ ENVELOPE_SCHEMA = T.StructType([
 SINK_COLUMNS = ["key", "value", "topic", "partition"]
 
 
+def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
+                      starting_offsets: str = "earliest") -> DataFrame:
+    """Read a Kafka topic as a stream in the same envelope as topic folders.
+
+    Needs Spark's Kafka connector package on the cluster.
+    """
+    return (spark.readStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("subscribe", topic).option("startingOffsets", starting_offsets).load()
+            .select(*[c.name for c in ENVELOPE_SCHEMA.fields]))
+
+
+def write_kafka(records: DataFrame, bootstrap_servers: str) -> None:
+    """Write keyed records to Kafka; ``topic`` and ``partition`` columns choose the
+    destination of each record."""
+    (records.select(*SINK_COLUMNS).write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers).save())
+
+
 def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                       schema: T.StructType = ENVELOPE_SCHEMA) -> DataFrame:
     """Read a topic dump folder as a stream with a declared schema (no inference)."""
