@@ -259,36 +259,42 @@ def arrival_order_decisions(records: DataFrame, radius: int = DEFAULT_RADIUS_MS,
     """Keep or drop for timed records replayed in arrival order.
 
     A record is dropped when any earlier-arrived kept record of its name lies
-    within the radius, before or after it in event time; nothing expires.  The
-    decision needs every earlier anchor of the name, so rows are grouped by
-    name (hash-partitioned) and streamed through in arrival order.  Kept
-    anchors of a name are more than a radius apart, so a dictionary of
-    radius-wide time buckets holds at most one anchor per bucket and each test
-    looks at three buckets.
+    within the radius, before or after it in event time; nothing expires.
+    Records can only meet within the radius, so a name's time islands (bursts
+    separated by gaps above the radius, found with the chunked scan) are
+    decided independently: rows are grouped by (name, island) and streamed
+    through in arrival order.  Kept anchors of a name are more than a radius
+    apart, so a dictionary of radius-wide time buckets holds at most one anchor
+    per bucket and each test looks at three buckets.
     """
     import numpy as np
     import pandas as pd
     from pyspark.sql import types as T
 
+    from rowtide.operators.bursts import burst_starts
     from rowtide.session import ship_package
 
     ship_package(records.sparkSession)
     arrival = list(arrival)
     timed = (records.where(F.col("event_ms").isNotNull())
-             .select("name", "event_ms", *arrival).dropDuplicates(["topic", "partition", "offset"]))
-    ordered = timed.repartition("name").sortWithinPartitions("name", *arrival)
+             .select("name", "event_ms", *arrival).dropDuplicates(list(POSITION)))
+    islands = burst_starts(timed.select("name", "event_ms", *POSITION), ["name"], "event_ms",
+                           POSITION, radius).select(*POSITION, F.col("start_ms").alias("_island"))
+    grouped = timed.join(islands, list(POSITION))
+    ordered = (grouped.repartition("name", "_island")
+               .sortWithinPartitions("name", "_island", *arrival))
     schema = T.StructType([timed.schema["topic"], timed.schema["partition"],
                            timed.schema["offset"], T.StructField("kept", T.BooleanType())])
 
     def decide(batches):
         current, buckets = None, {}
         for pdf in batches:
-            names = pdf["name"].tolist()
+            groups = list(zip(pdf["name"].tolist(), pdf["_island"].tolist()))
             times = pdf["event_ms"].to_numpy(dtype=np.int64).tolist()
-            kept = np.zeros(len(names), dtype=bool)
-            for i, (name, t) in enumerate(zip(names, times)):
-                if name != current:
-                    current, buckets = name, {}
+            kept = np.zeros(len(groups), dtype=bool)
+            for i, (group, t) in enumerate(zip(groups, times)):
+                if group != current:
+                    current, buckets = group, {}
                 b = t // radius
                 near = any(abs(t - a) <= radius for a in
                            (buckets.get(b - 1), buckets.get(b), buckets.get(b + 1)) if a is not None)
@@ -357,6 +363,7 @@ def segment_retention_decisions(records: DataFrame, radius: int = DEFAULT_RADIUS
     import pandas as pd
     from pyspark.sql import types as T
 
+    from rowtide.operators.bursts import burst_starts
     from rowtide.operators.ordered import with_max_before
     from rowtide.session import ship_package
 
@@ -365,9 +372,14 @@ def segment_retention_decisions(records: DataFrame, radius: int = DEFAULT_RADIUS
     high = with_max_before(timed.select(*POSITION, "event_ms"), ["topic", "partition"],
                            ["offset"], "event_ms", out="_mb")
     stream_time = F.greatest(F.col("event_ms"), F.coalesce("_mb", "event_ms"))
-    rows = timed.join(high.select(*POSITION, stream_time.alias("st")), POSITION)
-    ordered = (rows.repartition("topic", "partition", "name")
-               .sortWithinPartitions("topic", "partition", "name", "offset"))
+    # Records of a name in a partition can only meet within the radius, so its
+    # time islands are decided independently and a hot name is spread over them.
+    islands = burst_starts(timed, ["name", "topic", "partition"], "event_ms", ["offset"],
+                           radius).select(*POSITION, F.col("start_ms").alias("_island"))
+    rows = (timed.join(high.select(*POSITION, stream_time.alias("st")), POSITION)
+            .join(islands, POSITION))
+    ordered = (rows.repartition("topic", "partition", "name", "_island")
+               .sortWithinPartitions("topic", "partition", "name", "_island", "offset"))
     schema = T.StructType([rows.schema["topic"], rows.schema["partition"], rows.schema["offset"],
                            T.StructField("kept", T.BooleanType())])
 
@@ -375,7 +387,7 @@ def segment_retention_decisions(records: DataFrame, radius: int = DEFAULT_RADIUS
         current, anchors = None, []
         for pdf in batches:
             kept = np.zeros(len(pdf), dtype=bool)
-            keys = list(zip(pdf["topic"], pdf["partition"], pdf["name"]))
+            keys = list(zip(pdf["topic"], pdf["partition"], pdf["name"], pdf["_island"]))
             times = pdf["event_ms"].to_numpy(dtype=np.int64).tolist()
             sts = pdf["st"].to_numpy(dtype=np.int64).tolist()
             for i, (key, t, st) in enumerate(zip(keys, times, sts)):
