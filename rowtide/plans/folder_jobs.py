@@ -369,5 +369,5 @@ def avro_roundtrip(spark, folder):
                      scratch_folder(spark, "avro"))
 
 
-def dedup_reference_retention(spark, folder):
-    return D.dedup_reference_retention(_changes(spark, folder))
+def dedup_segment_retention(spark, folder):
+    return D.dedup_segment_retention(_changes(spark, folder))

@@ -162,7 +162,7 @@ def merge_scd2(history: DataFrame | None, log_batch: DataFrame) -> DataFrame:
     return untouched.unionByName(rebuilt)
 
 
-# Reference SQL (DuckDB dialect): validity intervals from the commit log.
+# Expected-result SQL (DuckDB dialect): validity intervals from the commit log.
 USER_SCD2_HISTORY_SQL = """
 WITH v AS (SELECT DISTINCT * FROM user_versions),
 o AS (SELECT *, lead(committed_at) OVER (

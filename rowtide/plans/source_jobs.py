@@ -215,7 +215,7 @@ def assign_partition_rule(key: F.Column, num_partitions: int = 4) -> F.Column:
     return partition_of_key(key, num_partitions)
 
 
-# Reference SQL (DuckDB dialect) for jobs over the source table.
+# Expected-result SQL (DuckDB dialect) for jobs over the source table.
 
 QUERY_SCAN_USERS_SQL = "SELECT * FROM users"
 

@@ -406,7 +406,7 @@ def segment_retention_decisions(records: DataFrame, radius: int = DEFAULT_RADIUS
     return ordered.mapInPandas(decide, schema)
 
 
-def dedup_reference_retention(change_records: DataFrame,
+def dedup_segment_retention(change_records: DataFrame,
                               radius: int = DEFAULT_RADIUS_MS) -> DataFrame:
     """Kept records under per-partition state with segment-based expiry."""
     records = decode_records(change_records)

@@ -290,7 +290,7 @@ def merge_into_mirror(mirror: DataFrame | None, change_records: DataFrame) -> Da
         "ID", *[F.col(f"w.{c}").alias(c) for c in cols[1:]])
 
 
-# Reference SQL (DuckDB dialect) stating what some reports return, over the
+# Expected-result SQL (DuckDB dialect) stating what some reports return, over the
 # tables registered as views under their own names.
 
 TOPIC_PARTITION_STATS_SQL = """

@@ -130,7 +130,7 @@ def next_group_positions(processed: DataFrame, group_id: str) -> DataFrame:
         F.current_timestamp().alias("committed_at"), F.lit(None).cast("string").alias("metadata"))
 
 
-# Reference SQL (DuckDB dialect) for the topic readers above.
+# Expected-result SQL (DuckDB dialect) for the topic readers above.
 
 CONSUMER_LAG_SQL = """
 WITH pos AS (SELECT group_id, topic, "partition",

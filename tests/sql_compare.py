@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over a folder of Parquet tables and compare rows."""
+"""Run expected-result SQL in DuckDB over a folder of Parquet tables and compare rows."""
 
 from __future__ import annotations
 

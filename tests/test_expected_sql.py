@@ -1,4 +1,4 @@
-"""Queries against their reference SQL, run in DuckDB over the same tables."""
+"""Queries against their expected-result SQL, run in DuckDB over the same tables."""
 
 import os
 
@@ -32,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, data_dir, folder, job, sql):
+def test_query_matches_expected_sql(spark, data_dir, folder, job, sql):
     path = os.path.join(data_dir, folder)
     ok, extra, missing = same_rows(job(spark, path), path, sql)
     assert ok, (list(extra.items())[:3], list(missing.items())[:3])

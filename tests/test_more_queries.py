@@ -264,6 +264,6 @@ def test_missed_late_commits(spark, odd):
         assert lag == (c - m) // timedelta(milliseconds=1)
 
 
-def test_reference_retention(spark, odd, rows):
-    got = {(r.topic, r.partition, r.offset) for r in J.dedup_reference_retention(spark, odd).collect()}
+def test_segment_retention(spark, odd, rows):
+    got = {(r.topic, r.partition, r.offset) for r in J.dedup_segment_retention(spark, odd).collect()}
     assert got == brute.dedup_segment_retention(rows)

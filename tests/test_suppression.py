@@ -189,7 +189,7 @@ def test_segment_retention_lets_very_late_records_through(spark):
     rows = [user_change(1, "a", 0), user_change(2, "b", 2_000_000),
             user_change(3, "a", 100_000), user_change(4, "a", 150_000),
             user_change(5, "b", 2_100_000)]
-    got = {r.offset for r in S.dedup_reference_retention(frame(spark, rows)).collect()}
+    got = {r.offset for r in S.dedup_segment_retention(frame(spark, rows)).collect()}
     assert got == {1, 2, 3, 4}
 
 
