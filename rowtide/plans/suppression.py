@@ -238,12 +238,20 @@ def user_change_bursts(change_records: DataFrame, radius: int = DEFAULT_RADIUS_M
 
 def dedup_rows(rows: DataFrame, key: str, time: str, tiebreak: Sequence[str],
                radius: int = DEFAULT_RADIUS_MS) -> DataFrame:
-    """Kept rows of any flat table under the anchor rule on ``key`` and ``time``."""
+    """Kept rows of any flat table under the anchor rule on ``key`` and ``time``.
+
+    Full repeats count once.  When the table has no columns besides the key,
+    time and tie-break, the ordered scan's output is the result; otherwise the
+    kept rows join back to the de-duplicated table.
+    """
     keys = [key] if isinstance(key, str) else list(key)
+    cols = keys + [time, *tiebreak]
+    if set(rows.columns) <= set(cols):
+        dec = anchor_decisions(rows.select(*cols), keys, time, tiebreak, radius)
+        return dec.where("kept").select(*rows.columns)
     distinct = rows.dropDuplicates()
-    dec = anchor_decisions(distinct.select(*keys, time, *tiebreak), keys, time, tiebreak, radius)
-    return distinct.join(dec.where("kept").select(*keys, time, *tiebreak), keys + [time, *tiebreak],
-                         "left_semi")
+    dec = anchor_decisions(distinct.select(*cols), keys, time, tiebreak, radius)
+    return distinct.join(dec.where("kept").select(*cols), cols, "left_semi")
 
 
 def dedup_route_rows(rows: DataFrame, key: str, time: str, tiebreak: Sequence[str],
