@@ -111,14 +111,23 @@ def field_text(v: Column, field: str) -> Column:
     )
 
 
-def field_text_or_null(v: Column, field: str) -> Column:
+def field_text_or_null(v: Column, field: str, text: Column | None = None) -> Column:
     """Text of a field for typed columns: string text, other JSON as compact text,
-    null for JSON null or a missing field."""
+    null for JSON null or a missing field.
+
+    A VARIANT keeps object keys sorted; when the value's ``text`` is given,
+    objects and arrays are rendered from it instead, keeping their key order.
+    """
     f = json_field(v, field)
     kind = variant_kind(f)
+    container = F.to_json(f)
+    if text is not None:
+        path = f"$.{field}" if _plain(field) else f"$['{field}']"
+        container = F.coalesce(F.get_json_object(text, path), F.to_json(f))
     return (
         F.when(kind == "string", F.try_variant_get(f, "$", "string"))
         .when(kind.isNull() | (kind == "null"), F.lit(None).cast("string"))
+        .when(kind.isin("object", "array"), container)
         .otherwise(F.to_json(f))
     )
 

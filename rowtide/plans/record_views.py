@@ -67,9 +67,10 @@ def json_decode_records(change_records: DataFrame) -> DataFrame:
         *POSITION,
         F.col("key").cast("string").alias("key_text"),
         J.field_integer(v, "ID").alias("ID"),
-        *[J.field_text_or_null(v, f).alias(c) for c, f in DECODED_TEXT_FIELDS],
+        *[J.field_text_or_null(v, f, F.col("value").cast("string")).alias(c)
+          for c, f in DECODED_TEXT_FIELDS],
         J.field_integer(v, "partition", "int").alias("value_partition"),
-        J.field_text_or_null(v, "topic").alias("value_topic"),
+        J.field_text_or_null(v, "topic", F.col("value").cast("string")).alias("value_topic"),
         F.col("value").alias("raw")))
 
 

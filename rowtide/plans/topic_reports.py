@@ -260,8 +260,9 @@ def upsert_users_mirror(change_records: DataFrame) -> DataFrame:
     """The mirror of user rows the topic implies: latest record per ID, deletes removed."""
     latest = upsert_batch_rows(change_records).where(F.col("value").isNotNull())
     v = J.strict_json(F.col("value"))
-    return latest.select("ID", J.field_text_or_null(v, "USERNAME").alias("USERNAME"),
-                         J.field_text_or_null(v, "MODIFIED").alias("MODIFIED"),
+    text = F.col("value").cast("string")
+    return latest.select("ID", J.field_text_or_null(v, "USERNAME", text).alias("USERNAME"),
+                         J.field_text_or_null(v, "MODIFIED", text).alias("MODIFIED"),
                          "topic", "partition", "offset")
 
 
@@ -276,8 +277,8 @@ def merge_into_mirror(mirror: DataFrame | None, change_records: DataFrame) -> Da
     v = J.strict_json(F.col("value"))
     incoming = batch.select(
         "ID", F.col("value").isNull().alias("_delete"),
-        J.field_text_or_null(v, "USERNAME").alias("USERNAME"),
-        J.field_text_or_null(v, "MODIFIED").alias("MODIFIED"),
+        J.field_text_or_null(v, "USERNAME", F.col("value").cast("string")).alias("USERNAME"),
+        J.field_text_or_null(v, "MODIFIED", F.col("value").cast("string")).alias("MODIFIED"),
         "topic", "partition", "offset", "timestamp")
     cols = ["ID", "USERNAME", "MODIFIED", "topic", "partition", "offset", "timestamp"]
     if mirror is None:

@@ -113,3 +113,10 @@ def test_format_clock_time_drops_micros_and_keeps_digits(spark):
                    "cast(null as timestamp_ntz) n")
     r = df.select(format_clock_time(F.col("t")).alias("a"), format_clock_time(F.col("n")).alias("b")).first()
     assert r.a == "2024-01-01T00:00:07.179-0400" and r.b is None
+
+
+def test_container_fields_keep_key_order(spark):
+    df = _rows(spark, [b'{"USERNAME":{"z":1,"a":[2,{"y":3,"b":4}]}}'])
+    v = J.strict_json(F.col("value"))
+    out = df.select(J.field_text_or_null(v, "USERNAME", F.col("value").cast("string")).alias("t")).first()
+    assert out.t == '{"z":1,"a":[2,{"y":3,"b":4}]}'
