@@ -203,6 +203,28 @@ def chain_entries(summaries: list, radius: int) -> dict[int, int]:
     return entries
 
 
+def decide_chunk(chunk: _Chunk, entry_anchor: int | None, cols: Sequence[str],
+                 time: str) -> pd.DataFrame:
+    """Fold one chunk from its entry anchor (for its first key) and return its rows
+    with ``kept``; untimed rows are kept."""
+    kept = np.zeros(chunk.n, dtype=bool)
+    starts = chunk.seg_start_idx.tolist()
+    ends = starts[1:] + [chunk.n]
+    for s, e in zip(starts, ends):
+        entry = s
+        if s == 0 and entry_anchor is not None:
+            entry = chunk.entry_after(entry_anchor, s, e)
+        chunk.walk(entry, e, kept)
+    out = chunk.frame[list(cols)].copy()
+    out["kept"] = kept
+    if len(chunk.untimed):
+        rest = chunk.untimed[list(cols)].copy()
+        rest["kept"] = True
+        out = pd.concat([out, rest], ignore_index=True)
+    out[time] = out[time].astype("Int64")
+    return out
+
+
 def anchor_decisions(df: DataFrame, keys: Sequence[str], time: str, tiebreak: Sequence[str],
                      radius: int = DEFAULT_RADIUS_MS, num_chunks: int | None = None) -> DataFrame:
     """Decide keep or drop for every distinct row of ``df`` under the anchor rule.
@@ -235,22 +257,7 @@ def anchor_decisions(df: DataFrame, keys: Sequence[str], time: str, tiebreak: Se
             return
         chunk_id = int(frame[CHUNK_COL].iat[0])
         chunk = _Chunk(frame, keys, time, tiebreak, radius)
-        kept = np.zeros(chunk.n, dtype=bool)
-        starts = chunk.seg_start_idx.tolist()
-        ends = starts[1:] + [chunk.n]
-        for s, e in zip(starts, ends):
-            entry = s
-            if s == 0 and chunk_id in entries:
-                entry = chunk.entry_after(entries[chunk_id], s, e)
-            chunk.walk(entry, e, kept)
-        out = chunk.frame[cols].copy()
-        out["kept"] = kept
-        if len(chunk.untimed):
-            rest = chunk.untimed[cols].copy()
-            rest["kept"] = True
-            out = pd.concat([out, rest], ignore_index=True)
-        out[time] = out[time].astype("Int64")
-        yield out
+        yield decide_chunk(chunk, entries.get(chunk_id), cols, time)
 
     return chunks.mapInPandas(decide, out_schema)
 
