@@ -371,3 +371,14 @@ def avro_roundtrip(spark, folder):
 
 def dedup_segment_retention(spark, folder):
     return D.dedup_segment_retention(_changes(spark, folder))
+
+
+def dedup_stream_state_store(spark, folder):
+    """The stream job with state in Spark's state store and a per-batch watermark."""
+    from rowtide.session import scratch_folder
+    from rowtide.streaming.keyed_suppression import read_keyed_output, start_keyed_suppression_stream
+
+    out, ckpt = scratch_folder(spark, "keyed-out"), scratch_folder(spark, "keyed-ckpt")
+    start_keyed_suppression_stream(spark, folder, out, ckpt,
+                                   file_glob="change_records.parquet").awaitTermination()
+    return read_keyed_output(spark, out)

@@ -421,3 +421,12 @@ def dedup_segment_retention(change_records: DataFrame,
     narrow = decode_records(change_records, keep=list(POSITION), distinct=False)
     decisions = segment_retention_decisions(narrow, radius)
     return with_decisions(records, decisions).where("kept").select(*KEPT_COLUMNS)
+
+
+def write_anchor_state(change_records: DataFrame, path: str, radius: int = DEFAULT_RADIUS_MS,
+                       horizon_ms: int = 600_000) -> None:
+    """Write the live anchors after a batch run in the saved-state layout
+    (username, anchors, saved_at), for a stream or a later run to continue from."""
+    (dedup_state_export(change_records, radius, horizon_ms)
+     .withColumn("saved_at", F.current_timestamp())
+     .write.mode("overwrite").parquet(path))

@@ -70,3 +70,16 @@ def test_topic_copy_is_exactly_once_across_restart(spark, tmp_folder):
     start_topic_copy(spark, f"{tmp_folder}/src", f"{tmp_folder}/out", f"{tmp_folder}/ck").awaitTermination()
     got = sorted(tuple(r) for r in read_copied(spark, f"{tmp_folder}/out").collect())
     assert got == sorted(rows)
+
+
+def test_keyed_state_store_stream_with_batch_watermark(spark, tmp_folder):
+    from rowtide.streaming.keyed_suppression import read_keyed_output, start_keyed_suppression_stream
+
+    # Spark's watermark moves between micro-batches: rows 21 and 22 of the worked
+    # example fall behind it and are removed; row 10 is still ahead of it.
+    write_batches(spark, tmp_folder)
+    q = start_keyed_suppression_stream(spark, f"{tmp_folder}/src", f"{tmp_folder}/out",
+                                       f"{tmp_folder}/ckpt", max_files_per_trigger=1)
+    q.awaitTermination()
+    kept = {r.offset for r in read_keyed_output(spark, f"{tmp_folder}/out").collect()}
+    assert kept == {c[0] for c in CASES} - (STREAM_PASS_DROPPED | {21, 22})

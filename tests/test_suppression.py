@@ -220,3 +220,15 @@ def test_dense_chain_across_many_chunks(spark):
     got = {(r.k, r.t, r.i) for r in anchor_decisions(df, ["k"], "t", ["i"], R, 23)
            .where("kept").collect()}
     assert got == brute.anchor_fold(rows, R)
+
+
+def test_exported_state_resumes_suppression(spark, tmp_folder):
+    base = brute.event_ms_of({"MODIFIED": brute_wire(0)})
+    first = [user_change(i, "a", ms) for i, ms in enumerate([0, 400_000, 800_000])]
+    S.write_anchor_state(frame(spark, first), f"{tmp_folder}/state")
+    state = spark.read.parquet(f"{tmp_folder}/state")
+    assert [(r.username, list(r.anchors)) for r in state.collect()] == [
+        ("a", [base, base + 400_000, base + 800_000])]
+    later = [user_change(10 + i, "a", ms) for i, ms in enumerate([900_000, 1_200_000])]
+    kept = S.dedup_resume_from_anchors(frame(spark, later), state).collect()
+    assert [r.event_ms - base for r in kept] == [1_200_000]
