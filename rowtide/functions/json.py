@@ -19,12 +19,14 @@ def single_json_text(text: Column) -> Column:
     parsed again inside two wrappers.  ``[text]`` must be an array of exactly
     one element: trailing text that does not start with ``]`` breaks the array
     or adds elements.  ``{"k":text}`` must be an object with one key: trailing
-    text that starts with ``]`` (or ``,``) breaks the object or adds keys.
-    Both checks run in the JVM and cost about one extra parse each.
+    text that starts with ``]`` (or ``,``) breaks the object or adds keys; it
+    is only needed when the text holds a ``]`` at all.  The checks run in the
+    JVM and cost about one extra parse each.
     """
     as_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     as_object = F.size(F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}"))))
-    return F.coalesce((as_array == 1) & (as_object == 1), F.lit(False))
+    no_close = F.instr(text, "]") == 0
+    return F.coalesce((as_array == 1) & (no_close | (as_object == 1)), F.lit(False))
 
 
 def value_text(value: Column) -> Column:

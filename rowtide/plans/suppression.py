@@ -115,23 +115,23 @@ def dedup_resume_from_anchors(change_records: DataFrame, anchors_table: DataFram
 
 def decision_labels(change_records: DataFrame, radius: int = DEFAULT_RADIUS_MS) -> DataFrame:
     """One decision per distinct record: tombstone, malformed, null_value, bad_time,
-    kept or duplicate."""
-    from rowtide.functions import json as J
-
-    base = change_records.dropDuplicates(POSITION).select(*POSITION, "value")
-    v = J.strict_json(F.col("value"))
-    labelled = base.select(
-        *POSITION,
-        F.when(F.col("value").isNull(), "tombstone")
-        .when(v.isNull(), "malformed")
-        .when(F.is_variant_null(v), "null_value")
-        .alias("pre"))
-    kept = suppressed(change_records, radius).select(*POSITION, "event_ms", "kept")
-    return (labelled.join(kept, POSITION, "left")
-            .select(*POSITION, F.coalesce(
-                "pre",
-                F.when(F.col("event_ms").isNull(), "bad_time")
-                .when(F.col("kept"), "kept").otherwise("duplicate")).alias("decision")))
+    kept or duplicate.
+
+    The ordered scan decides every decodable record (values are parsed once);
+    records it did not see are tombstones or malformed, and among untimed ones a
+    value whose text is the literal ``null`` is told apart without parsing again.
+    """
+    narrow = decode_records(change_records, keep=list(POSITION), distinct=False)
+    decisions = suppression_decisions(narrow, radius).select(*POSITION, "event_ms", "kept")
+    raw = distinct_records(change_records.select(*POSITION, "value"))
+    literal_null = F.col("value").cast("string").rlike("^[ \\t\\n\\r]*null[ \\t\\n\\r]*$")
+    j = raw.join(decisions, POSITION, "left")
+    label = (F.when(F.col("value").isNull(), "tombstone")
+             .when(F.col("kept").isNull(), "malformed")
+             .when(F.col("event_ms").isNull() & literal_null, "null_value")
+             .when(F.col("event_ms").isNull(), "bad_time")
+             .when(F.col("kept"), "kept").otherwise("duplicate"))
+    return j.select(*POSITION, label.alias("decision"))
 
 
 def dedup_audit(change_records: DataFrame, radius: int = DEFAULT_RADIUS_MS) -> DataFrame:
