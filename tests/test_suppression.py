@@ -232,3 +232,25 @@ def test_exported_state_resumes_suppression(spark, tmp_folder):
     later = [user_change(10 + i, "a", ms) for i, ms in enumerate([900_000, 1_200_000])]
     kept = S.dedup_resume_from_anchors(frame(spark, later), state).collect()
     assert [r.event_ms - base for r in kept] == [1_200_000]
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_burst_starts_across_chunk_counts(spark, seed):
+    from rowtide.operators.bursts import burst_starts
+
+    rnd = random.Random(seed)
+    rows = [(rnd.choice(["a", "b"]), rnd.randint(0, 400) * rnd.choice([10_000, 90_000]), i)
+            for i in range(1500)]
+    rows += rows[:50]
+    expected, last = {}, {}
+    for k, t, i in sorted(set(rows)):
+        if k not in last or t - last[k][0] > R:
+            last[k] = (t, t)
+        else:
+            last[k] = (t, last[k][1])
+        expected[(k, t, i)] = last[k][1]
+    df = spark.createDataFrame(rows, "k string, t long, i long")
+    for chunks in (1, 6, 29):
+        got = {(r.k, r.t, r.i): r.start_ms
+               for r in burst_starts(df, ["k"], "t", ["i"], R, chunks).collect()}
+        assert got == expected, chunks
