@@ -140,7 +140,3 @@ def field_integer(v: Column, field: str, cast: str = "bigint") -> Column:
     schema = F.schema_of_variant(f)
     is_int = schema.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | schema.rlike("^DECIMAL\\([0-9]+,0\\)$")
     return F.when(is_int, F.try_variant_get(f, "$", cast))
-
-
-def json_text_bytes(text: Column) -> Column:
-    return F.encode(text, "UTF-8")

@@ -46,7 +46,3 @@ def clock_ms(ts_ntz: Column) -> Column:
     micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
                               ts_ntz.cast("timestamp_ntz"))
     return F.floor(micros / 1000).cast("bigint")
-
-
-def ms_to_timestamp(ms: Column) -> Column:
-    return F.timestamp_millis(ms)

@@ -154,14 +154,6 @@ def numeric_best_fit(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return df.select(*cols)
 
 
-def best_fit_value(df: DataFrame) -> DataFrame:
-    """Apply best fit to the fields of the struct value."""
-    vt = df.schema["value"].dataType
-    cols = [F.col("value").getField(f.name).cast(best_fit_type(f.dataType)).alias(f.name)
-            for f in vt.fields]
-    return df.withColumn("value", F.struct(*cols))
-
-
 # The configured chain: key from ID, partition from the key, a static field,
 # both times as wire text, then the partition and topic copied into the value.
 def active_chain(num_partitions: int = 4) -> list[Step]:

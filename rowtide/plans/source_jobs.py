@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.functions.routing import assign_partition as partition_of_key
 from rowtide.functions.times import clock_ms, format_clock_time
 from rowtide.operators import reshape as R
 from rowtide.sources import jdbc
@@ -211,10 +210,6 @@ def table_scan_to_topics(tables: dict[str, DataFrame], prefix: str = CONNECT_TOP
     return out
 
 
-def assign_partition_rule(key: F.Column, num_partitions: int = 4) -> F.Column:
-    return partition_of_key(key, num_partitions)
-
-
 # Expected-result SQL (DuckDB dialect) for jobs over the source table.
 
 QUERY_SCAN_USERS_SQL = "SELECT * FROM users"

@@ -95,8 +95,6 @@ def append_bulk_polls(table: DataFrame, out: str, polls: int = 2) -> None:
 
 # ----- saved cursors of table readers -----
 
-OFFSET_VALUE_SCHEMA = "timestamp BIGINT, timestamp_nanos BIGINT, incrementing BIGINT, last_poll BIGINT"
-
 
 def current_source_cursors(source_offsets: DataFrame) -> DataFrame:
     """Each reader's current cursor from its latest save, as typed columns.

@@ -271,14 +271,6 @@ def read_stream_output(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out.rstrip('/')}/records")
 
 
-def run_to_end(query) -> None:
-    query.awaitTermination()
-
-
-def kept_view(records: DataFrame) -> DataFrame:
-    return records.select(*POSITION, "name", "event_ms", "value")
-
-
 
 def read_stream_metrics(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Per-batch metrics of a suppression stream: throughput and state size."""
