@@ -25,32 +25,41 @@ from pyspark.sql import functions as F
 from rowtide.session import checkpoint_root, ship_package
 
 CHUNK_COL = "_chunk"
+# Upper bound on rows per chunk: a chunk is held in one Python worker's memory.
+ROWS_PER_CHUNK = 2_000_000
 
 
 def sorted_chunks(df: DataFrame, order: Sequence[str], num_chunks: int | None = None) -> DataFrame:
     """Range-partition ``df`` on ``order``, sort each chunk, and checkpoint it.
 
     ``num_chunks`` defaults to ``spark.sql.shuffle.partitions``, the knob that
-    sizes every shuffle of the job.  The result carries a ``_chunk`` column with
-    the chunk number.
+    sizes every shuffle of the job, raised when needed so that a chunk holds
+    at most ``ROWS_PER_CHUNK`` rows.  The result carries a ``_chunk`` column
+    with the chunk number.
     """
     from pyspark import StorageLevel
 
     spark = df.sparkSession
     checkpoint_root(spark)
     ship_package(spark)
-    n = num_chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) for c in order]
-    # The input is kept while the range boundaries are sampled and the rows are
-    # shuffled, and the sorted chunks while they are written to the checkpoint,
-    # so upstream work runs once.
+    # The input is kept while it is counted, the range boundaries are sampled
+    # and the rows are shuffled, and the sorted chunks while they are written to
+    # the checkpoint, so upstream work runs once.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    chunked = source.repartitionByRange(n, *cols).sortWithinPartitions(*cols) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    chunked = None
     try:
+        n = num_chunks
+        if n is None:
+            rows = source.count()
+            n = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                    -(-rows // ROWS_PER_CHUNK), 1)
+        chunked = source.repartitionByRange(n, *cols).sortWithinPartitions(*cols) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
         fixed = chunked.checkpoint(eager=True)
     finally:
-        chunked.unpersist()
+        if chunked is not None:
+            chunked.unpersist()
         source.unpersist()
     return fixed.withColumn(CHUNK_COL, F.spark_partition_id())
 

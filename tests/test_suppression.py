@@ -254,3 +254,16 @@ def test_burst_starts_across_chunk_counts(spark, seed):
         got = {(r.k, r.t, r.i): r.start_ms
                for r in burst_starts(df, ["k"], "t", ["i"], R, chunks).collect()}
         assert got == expected, chunks
+
+
+def test_chunk_count_grows_with_rows(spark, monkeypatch):
+    import rowtide.operators.ordered as O
+
+    monkeypatch.setattr(O, "ROWS_PER_CHUNK", 500)
+    rows = [("k", i * 100_000, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, t long, i long")
+    chunks = O.sorted_chunks(df, ["k", "t", "i"])
+    sizes = [r["count"] for r in chunks.groupBy("_chunk").count().collect()]
+    assert len(sizes) >= 6 and max(sizes) <= 1000
+    got = {(r.k, r.t, r.i) for r in anchor_decisions(df, ["k"], "t", ["i"], R).where("kept").collect()}
+    assert got == brute.anchor_fold(rows, R)
