@@ -59,37 +59,48 @@ _FOLD_SCHEMA = T.StructType([
 
 def fold_by_name(rows: DataFrame, state: DataFrame | None, radius: int, late: str) -> DataFrame:
     """Decide the batch's timed records per name in arrival order, starting from
-    the stored anchors; emit decisions (kind ``d``) and new anchors (kind ``s``).
+    the stored anchors; emit decisions (kind ``d``) and anchors (kind ``s``).
+
+    Records and anchors can only meet within the radius, so each name's time
+    islands (over the batch's records and its stored anchors together) are
+    decided independently, and a hot name is spread over its islands.  The
+    anchors of a name's islands are merged again by the caller.
 
     ``rows``: name, event_ms, w (nullable), timestamp, topic, partition, offset.
     ``state``: name, anchors.
     """
-    recs = rows.select("name", F.lit(1).alias("rk"), *ARRIVAL, "event_ms", "w",
-                       F.lit(None).cast("array<bigint>").alias("anchors"))
+    from rowtide.operators.bursts import burst_starts
+
+    recs = rows.select("name", F.lit(1).alias("rk"), *ARRIVAL, "event_ms", "w")
     parts = recs
     if state is not None:
-        st = state.join(rows.select("name").distinct(), "name", "left_semi").select(
-            "name", F.lit(0).alias("rk"), F.lit(None).cast("timestamp").alias("timestamp"),
-            F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("partition"),
-            F.lit(None).cast("bigint").alias("offset"), F.lit(None).cast("bigint").alias("event_ms"),
-            F.lit(None).cast("bigint").alias("w"), "anchors")
+        st = (state.join(rows.select("name").distinct(), "name", "left_semi")
+              .select("name", F.explode("anchors").alias("event_ms"))
+              .select("name", F.lit(0).alias("rk"),
+                      F.lit(None).cast("timestamp").alias("timestamp"),
+                      F.lit(None).cast("string").alias("topic"),
+                      F.lit(None).cast("int").alias("partition"),
+                      F.lit(None).cast("bigint").alias("offset"), "event_ms",
+                      F.lit(None).cast("bigint").alias("w")))
         parts = recs.unionByName(st)
-    ordered = parts.repartition("name").sortWithinPartitions("name", "rk", *ARRIVAL)
+    islands = burst_starts(parts, ["name"], "event_ms", ["rk", *ARRIVAL, "w"], radius)
+    ordered = (islands.repartition("name", "start_ms")
+               .sortWithinPartitions("name", "start_ms", "rk", *ARRIVAL))
 
     def run(batches):
-        name, anchors, out = None, [], []
+        group, name, anchors, out = None, None, [], []
 
         def flush():
-            if name is not None:
+            if group is not None:
                 out.append(("s", None, None, None, None, name, sorted(anchors)))
 
         for pdf in batches:
             for r in pdf.itertuples(index=False):
-                if r.name != name:
+                if (r.name, r.start_ms) != group:
                     flush()
-                    name, anchors = r.name, []
+                    group, name, anchors = (r.name, r.start_ms), r.name, []
                 if r.rk == 0:
-                    anchors = [int(a) for a in (r.anchors if r.anchors is not None else [])]
+                    anchors.append(int(r.event_ms))
                     continue
                 t = int(r.event_ms)
                 w = None if pd.isna(r.w) else int(r.w)
@@ -202,7 +213,8 @@ class SuppressionSink:
         batch_high = timed.agg(F.max("event_ms")).first()[0]
         highs = [h for h in (high_prev, batch_high) if h is not None]
         high_end = max(highs) if highs else None
-        new_state = folded.where(F.col("kind") == "s").select("name", "anchors")
+        new_state = (folded.where(F.col("kind") == "s").groupBy("name")
+                     .agg(F.sort_array(F.flatten(F.collect_list("anchors"))).alias("anchors")))
         if state is not None:
             new_state = new_state.unionByName(
                 state.join(new_state.select("name"), "name", "left_anti"))
