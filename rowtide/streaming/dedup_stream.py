@@ -45,6 +45,9 @@ from rowtide.sources.topics import ENVELOPE_SCHEMA
 ARRIVAL = ["timestamp", "topic", "partition", "offset"]
 DEFAULT_RADIUS_MS = 300_000
 DEFAULT_HORIZON_MS = 600_000
+# A name with more timed records than this in one micro-batch is split into time
+# islands before folding; smaller names are folded whole in their task.
+HOT_NAME_ROWS = 1_000_000
 
 _FOLD_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -57,7 +60,8 @@ _FOLD_SCHEMA = T.StructType([
 ])
 
 
-def fold_by_name(rows: DataFrame, state: DataFrame | None, radius: int, late: str) -> DataFrame:
+def fold_by_name(rows: DataFrame, state: DataFrame | None, radius: int, late: str,
+                 split_islands: bool = True) -> DataFrame:
     """Decide the batch's timed records per name in arrival order, starting from
     the stored anchors; emit decisions (kind ``d``) and anchors (kind ``s``).
 
@@ -83,7 +87,10 @@ def fold_by_name(rows: DataFrame, state: DataFrame | None, radius: int, late: st
                       F.lit(None).cast("bigint").alias("offset"), "event_ms",
                       F.lit(None).cast("bigint").alias("w")))
         parts = recs.unionByName(st)
-    islands = burst_starts(parts, ["name"], "event_ms", ["rk", *ARRIVAL, "w"], radius)
+    if split_islands:
+        islands = burst_starts(parts, ["name"], "event_ms", ["rk", *ARRIVAL, "w"], radius)
+    else:
+        islands = parts.withColumn("start_ms", F.lit(0).cast("bigint"))
     ordered = (islands.repartition("name", "start_ms")
                .sortWithinPartitions("name", "start_ms", "rk", *ARRIVAL))
 
@@ -196,7 +203,9 @@ class SuppressionSink:
             else (F.col("mb") - horizon)
         rows = timed.select("name", "event_ms", *ARRIVAL).join(
             mb.select(*POSITION, w.alias("w")), POSITION)
-        folded = fold_by_name(rows, state, radius, self.late)
+        largest = (timed.groupBy("name").count().agg(F.max("count")).first()[0]) or 0
+        folded = fold_by_name(rows, state, radius, self.late,
+                              split_islands=largest > HOT_NAME_ROWS)
         stage = f"{self.state_dir}/stage/batch={batch_id}"
         folded.write.mode("overwrite").parquet(stage)
         folded = spark.read.parquet(stage)
