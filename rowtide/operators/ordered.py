@@ -212,6 +212,8 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
 
 
 def with_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                    out: str = "max_before", num_chunks: int | None = None) -> DataFrame:
-    """Add the largest non-null ``value`` of earlier rows of the same key."""
-    return _carry_scan(df, keys, order, value, out, "max", num_chunks)
+                    out: str = "max_before", num_chunks: int | None = None,
+                    carry: Sequence[str] = ()) -> DataFrame:
+    """Add the largest non-null ``value`` of earlier rows of the same key;
+    ``carry`` columns ride along."""
+    return _carry_scan(df, keys, order, value, out, "max", num_chunks, carry)

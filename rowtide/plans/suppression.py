@@ -222,18 +222,21 @@ def dedup_state_export(change_records: DataFrame, radius: int = DEFAULT_RADIUS_M
 
 
 def user_change_bursts(change_records: DataFrame, radius: int = DEFAULT_RADIUS_MS) -> DataFrame:
-    """Bursts of each name's timed records, cut at gaps above the radius."""
+    """Bursts of each name's timed records, cut at gaps above the radius.
+
+    Built from the suppression decisions alone (name, time, position, kept), so
+    values are parsed once and never re-read; ``kept`` rides through the burst
+    scan.
+    """
     from rowtide.operators.bursts import burst_starts
 
-    s = suppressed(change_records, radius).where(F.col("event_ms").isNotNull())
-    narrow = decode_records(change_records, keep=list(POSITION), distinct=False).where(
-        F.col("event_ms").isNotNull())
-    starts = burst_starts(narrow.select("name", "event_ms", *POSITION), ["name"], "event_ms",
-                          POSITION, radius).select(*POSITION, "start_ms")
-    tagged = s.join(starts, POSITION)
+    narrow = decode_records(change_records, keep=list(POSITION), distinct=False)
+    decided = (suppression_decisions(narrow, radius).where(F.col("event_ms").isNotNull())
+               .select("name", "event_ms", *POSITION, "kept"))
+    tagged = burst_starts(decided, ["name"], "event_ms", [*POSITION, "kept"], radius)
     return (tagged.groupBy("name", "start_ms")
             .agg(F.max("event_ms").alias("end_ms"), F.count(F.lit(1)).alias("records"),
-                 F.sum(F.col("kept").cast("long")).alias("kept")))
+                 F.count_if("kept").alias("kept")))
 
 
 def dedup_rows(rows: DataFrame, key: str, time: str, tiebreak: Sequence[str],

@@ -94,11 +94,10 @@ def late_arrivals_report(change_records: DataFrame,
              .select(*POSITION, J.field_text(v, "USERNAME").alias("name"),
                      event_ms(v).alias("event_ms"))
              .where(F.col("event_ms").isNotNull()))
-    high = with_max_before(timed.select(*POSITION, "event_ms"), ["topic", "partition"], ["offset"],
-                           "event_ms", out="high")
-    late = high.where(F.col("high") - F.col("event_ms") > horizon_ms).select(
-        *POSITION, (F.col("high") - F.col("event_ms")).alias("lateness_ms"))
-    return timed.join(late, POSITION).select(*POSITION, "name", "event_ms", "lateness_ms")
+    high = with_max_before(timed, ["topic", "partition"], ["offset"], "event_ms", out="high",
+                           carry=["name"])
+    return high.where(F.col("high") - F.col("event_ms") > horizon_ms).select(
+        *POSITION, "name", "event_ms", (F.col("high") - F.col("event_ms")).alias("lateness_ms"))
 
 
 def value_schema_drift(change_records: DataFrame) -> DataFrame:
