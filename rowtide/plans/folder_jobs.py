@@ -34,55 +34,68 @@ def _users(spark: SparkSession, folder: str) -> DataFrame:
 # ----- suppression -----
 
 def dedup_batch(spark, folder):
+    """Kept change records after per-name suppression within five minutes of event time."""
     return D.dedup_batch(_changes(spark, folder))
 
 
 def dedup_per_input_partition(spark, folder):
+    """Kept records with suppression scoped to (name, topic, partition)."""
     return D.dedup_per_input_partition(_changes(spark, folder))
 
 
 def dedup_resume_from_anchors(spark, folder):
+    """Kept records when each name starts from the anchors an earlier run saved."""
     return D.dedup_resume_from_anchors(_changes(spark, folder),
                                        read_table(spark, folder, "dedup_anchors"))
 
 
 def dedup_audit(spark, folder):
+    """Records per decision: kept, duplicate, bad_time, null_value, tombstone, malformed."""
     return D.dedup_audit(_changes(spark, folder))
 
 
 def dedup_radius_sweep(spark, folder):
+    """Kept and dropped counts for several radii, to choose the suppression radius."""
     return D.dedup_radius_sweep(_changes(spark, folder))
 
 
 def dedup_rate_by_user(spark, folder):
+    """Per name: records, kept, dropped and the share dropped by suppression."""
     return D.dedup_rate_by_user(_changes(spark, folder))
 
 
 def suppression_by_hour(spark, folder):
+    """Per UTC hour of event time: timed records kept and dropped."""
     return D.suppression_by_hour(_changes(spark, folder))
 
 
 def route_partition_counts(spark, folder):
+    """Kept records per output partition, to watch routing balance."""
     return D.route_partition_counts(_changes(spark, folder))
 
 
 def reprocess_topic_from_start(spark, folder):
+    """The stream job re-run as a batch from the first offsets with fresh state, routed."""
     return D.reprocess_topic_from_start(_changes(spark, folder))
 
 
 def dedup_state_export(spark, folder):
+    """Live anchors per name after a batch run, for a stream to continue from."""
     return D.dedup_state_export(_changes(spark, folder))
 
 
 def user_change_bursts(spark, folder):
+    """Bursts of each name's records (gaps above five minutes) with records and kept counts."""
     return D.user_change_bursts(_changes(spark, folder))
 
 
 def dedup_arrival_order(spark, folder):
+    """Kept records when the topic log is replayed in arrival order with no expiry."""
     return D.dedup_arrival_order(_changes(spark, folder))
 
 
 def resume_from_group_offsets(spark, folder):
+    """Suppress and route the records after a consumer group's positions, from saved anchors."""
     return D.resume_from_group_offsets(_changes(spark, folder),
                                        read_table(spark, folder, "group_offsets"),
                                        read_table(spark, folder, "dedup_anchors"), ROUTER_GROUP)
@@ -91,199 +104,247 @@ def resume_from_group_offsets(spark, folder):
 # ----- record views -----
 
 def json_field_text(spark, folder):
+    """Each record's dedup and routing name from USERNAME, never null, with its JSON kind."""
     return V.json_field_text(_changes(spark, folder))
 
 
 def extract_event_time(spark, folder):
+    """Each record's event time in epoch milliseconds (0 when unparsable) and whether it parsed."""
     return V.extract_event_time(_changes(spark, folder))
 
 
 def json_decode_records(spark, folder):
+    """Typed columns of the known fields of each JSON-object value, raw bytes kept."""
     return V.json_decode_records(_changes(spark, folder))
 
 
 def topic_to_flat_table(spark, folder):
+    """The topic as a flat typed table: id, name, event time and date, credential flag."""
     return V.topic_to_flat_table(_changes(spark, folder))
 
 
 def route_by_initial(spark, folder):
+    """Each record's output partition by the initial of its upper-cased name."""
     return V.route_by_initial_view(_changes(spark, folder))
 
 
 def route_by_hash(spark, folder):
+    """Each record's output partition by the 32-bit string hash of its upper-cased name."""
     return V.route_by_hash_view(_changes(spark, folder))
 
 
 def drop_null_values(spark, folder):
+    """Records whose value is not null, unchanged, repeats kept."""
     return V.drop_null_values(_changes(spark, folder))
 
 
 def quarantine_malformed_records(spark, folder):
+    """Records whose value is not valid UTF-8 JSON, with the reason."""
     return V.quarantine_malformed_records(_changes(spark, folder))
 
 
 def scrub_passwords_backfill(spark, folder):
+    """Every record with the PASSWORD field removed from its value."""
     return V.scrub_passwords_backfill(_changes(spark, folder))
 
 
 def event_time_parse_failures(spark, folder):
+    """Counts of object values whose MODIFIED gives no event time, by kind of failure."""
     return V.event_time_parse_failures(_changes(spark, folder))
 
 
 # ----- topic reports -----
 
 def topic_partition_stats(spark, folder):
+    """Per topic partition: records, tombstones, null and distinct keys, offset and time range."""
     return P.topic_partition_stats(_changes(spark, folder))
 
 
 def consumer_lag(spark, folder):
+    """Each consumer group's committed position and lag behind the end of each partition."""
     return TP.consumer_lag(read_table(spark, folder, "group_offsets"), _changes(spark, folder))
 
 
 def compact_topic_latest(spark, folder):
+    """The compacted topic: last record per key and partition, deleted keys removed."""
     return P.compact_topic_latest(_changes(spark, folder))
 
 
 def key_partition_spread(spark, folder):
+    """Keys that appear in more than one partition of a topic."""
     return P.key_partition_spread(_changes(spark, folder))
 
 
 def exact_repeat_rows(spark, folder):
+    """Positions that occur more than once in full in the dump."""
     return P.exact_repeat_rows(_changes(spark, folder))
 
 
 def redelivered_records(spark, folder):
+    """Same key and value delivered at several offsets of a partition."""
     return P.redelivered_records(_changes(spark, folder))
 
 
 def offset_gap_report(spark, folder):
+    """Runs of offsets missing inside each topic partition."""
     return P.offset_gap_report(_changes(spark, folder))
 
 
 def late_arrivals_report(spark, folder):
+    """Records more than ten minutes of event time behind earlier records of their partition."""
     return P.late_arrivals_report(_changes(spark, folder))
 
 
 def value_schema_drift(spark, folder):
+    """Top-level fields of values by JSON type, with counts and first and last producer time."""
     return P.value_schema_drift(_changes(spark, folder))
 
 
 def password_exposure_scan(spark, folder):
+    """Per topic partition, records and keys that still carry a non-empty PASSWORD."""
     return P.password_exposure_scan(_changes(spark, folder))
 
 
 def hot_key_report(spark, folder):
+    """The twenty names with the most records and their share."""
     return P.hot_key_report(_changes(spark, folder))
 
 
 def username_variant_collisions(spark, folder):
+    """Names that differ only by case, outer white space or Unicode form."""
     return P.username_variant_collisions(_changes(spark, folder))
 
 
 def approx_distinct_names_hourly(spark, folder):
+    """Per producer hour: exact records and estimated distinct names."""
     return P.approx_distinct_names_hourly(_changes(spark, folder))
 
 
 def approx_event_lag_quantiles(spark, folder):
+    """Per topic partition: approximate median, 90th and 99th percentile event-to-producer lag."""
     return P.approx_event_lag_quantiles(_changes(spark, folder))
 
 
 def approx_heavy_hitters(spark, folder):
+    """Names holding at least one percent of records, with their counts."""
     return P.approx_heavy_hitters(_changes(spark, folder))
 
 
 def replay_from_timestamp(spark, folder):
+    """Every record of each partition from the first offset produced at or after 2025-03-17."""
     return TP.replay_from_timestamp(_changes(spark, folder), REPLAY_FROM)
 
 
 def upsert_users_mirror(spark, folder):
+    """The user mirror the topic implies: latest record per ID, deletes removed."""
     return P.upsert_users_mirror(_changes(spark, folder))
 
 
 def reconcile_topic_with_source(spark, folder):
+    """Per ID, whether the topic's latest record matches the source row."""
     return P.reconcile_topic_with_source(_changes(spark, folder), _users(spark, folder))
 
 
 # ----- source table -----
 
 def query_scan_users(spark, folder):
+    """The source table read through its query, types unchanged."""
     return S.query_scan_users(_users(spark, folder))
 
 
 def json_encode_records(spark, folder):
+    """Each source row as a keyed record: ID as key, the row as a JSON object."""
     return S.json_encode_records(_users(spark, folder))
 
 
 def format_timestamps(spark, folder):
+    """MODIFIED and NEWDATE as wire text with the -0400 label."""
     return S.format_timestamps(_users(spark, folder))
 
 
 def numeric_best_fit(spark, folder):
+    """Decimal columns narrowed to their best-fit integer or double types."""
     return S.numeric_best_fit(_users(spark, folder))
 
 
 def value_to_key(spark, folder):
+    """Each source record's key as a struct of the value's ID."""
     return S.value_to_key(_users(spark, folder))
 
 
 def extract_key_field(spark, folder):
+    """Each source record's struct key replaced by its ID field."""
     return S.extract_key_field(_users(spark, folder))
 
 
 def assign_partition(spark, folder):
+    """Each source record's input partition, a function of its ID."""
     return S.assign_partition(_users(spark, folder))
 
 
 def insert_static_field(spark, folder):
+    """Each value with the constant field extra appended, and its field names."""
     return S.insert_static_field(_users(spark, folder))
 
 
 def insert_partition_field(spark, folder):
+    """Each value with its assigned partition appended."""
     return S.insert_partition_field(_users(spark, folder))
 
 
 def insert_topic_field(spark, folder):
+    """Each value with its topic name appended."""
     return S.insert_topic_field(_users(spark, folder))
 
 
 def extract_value_field(spark, folder):
+    """Each value replaced by its nested XYZ field."""
     return S.extract_value_field(_users(spark, folder))
 
 
 def drop_password_field(spark, folder):
+    """Each value without its PASSWORD field."""
     return S.drop_password_field(_users(spark, folder))
 
 
 def rename_id_field(spark, folder):
+    """Each value with ID renamed Identifier in place."""
     return S.rename_id_field(_users(spark, folder))
 
 
 def transform_chain_active(spark, folder):
+    """The configured record chain applied to every source row, as JSON key and value."""
     return S.transform_chain_active(_users(spark, folder))
 
 
 def transform_chain_scrubbed(spark, folder):
+    """The record chain with the credential drop and ID rename, as JSON."""
     return S.transform_chain_scrubbed(_users(spark, folder))
 
 
 def bulk_snapshot(spark, folder):
+    """Every source row at each of two bulk polls."""
     return S.bulk_snapshot(_users(spark, folder))
 
 
 def source_cursor_current(spark, folder):
+    """Each table reader's current cursor from its saved offsets."""
     return S.source_cursor_current(read_table(spark, folder, "source_offsets"))
 
 
 def incremental_extract(spark, folder):
+    """Source rows changed after the saved cursor and before the cut-off."""
     return S.incremental_extract(_users(spark, folder), read_table(spark, folder, "source_offsets"))
 
 
 def ingest_users_to_topic(spark, folder):
+    """The rows after the saved cursor shaped into keyed JSON records for the topic."""
     return S.ingest_users_to_topic(_users(spark, folder),
                                    read_table(spark, folder, "source_offsets"))
 
 
 def table_scan_to_topics(spark, folder):
+    """Rows of users, customer and supplier as JSON values on per-table topics."""
     return S.table_scan_to_topics({name: read_table(spark, folder, name)
                                    for name in ("users", "customer", "supplier")})
 
@@ -291,18 +352,22 @@ def table_scan_to_topics(spark, folder):
 # ----- commit history -----
 
 def ingest_history_polls(spark, folder):
+    """What each hourly cursor poll emits, replayed from the commit history."""
     return H.ingest_history_polls(read_table(spark, folder, "user_versions"))
 
 
 def missed_late_commits(spark, folder):
+    """Versions that were current at some poll but never emitted by the cursor."""
     return H.missed_late_commits(read_table(spark, folder, "user_versions"))
 
 
 def deletes_never_captured(spark, folder):
+    """Deleted IDs with their delete time and the last poll that emitted them."""
     return H.deletes_never_captured(read_table(spark, folder, "user_versions"))
 
 
 def user_scd2_history(spark, folder):
+    """Validity intervals of source rows built from the commit history."""
     return H.user_scd2_history(read_table(spark, folder, "user_versions"))
 
 
@@ -320,6 +385,7 @@ def _stream(spark, folder, name, **kwargs):
 
 
 def dedup_stream(spark, folder):
+    """Kept records of the streaming suppression over the topic read as a stream."""
     return _stream(spark, folder, "dedup-stream").select(
         "topic", "partition", "offset", "name", "event_ms", "value")
 
@@ -336,16 +402,19 @@ def dedup_stream_metrics(spark, folder):
 
 
 def dedup_stream_late_drop(spark, folder):
+    """The streaming suppression with late records discarded."""
     return _stream(spark, folder, "dedup-stream-drop", late="drop").select(
         "topic", "partition", "offset", "name", "event_ms", "value")
 
 
 def dedup_route_stream(spark, folder):
+    """The stream job: suppression and routing to output partitions."""
     return _stream(spark, folder, "dedup-route", route=True).select(
         "topic", "partition", "offset", "key", "value", "out_topic", "out_partition")
 
 
 def topic_read_envelope(spark, folder):
+    """Every row of the topic read as a stream and delivered unchanged."""
     from rowtide.session import scratch_folder
     from rowtide.streaming.topic_copy import read_copied, start_topic_copy
 
@@ -356,12 +425,14 @@ def topic_read_envelope(spark, folder):
 
 
 def topic_sink_partitioned(spark, folder):
+    """Non-null records written by topic and partition and read back."""
     from rowtide.session import scratch_folder
 
     return TP.topic_sink_partitioned(_changes(spark, folder), scratch_folder(spark, "topic-sink"))
 
 
 def avro_roundtrip(spark, folder):
+    """The decoded records written as Avro and read back."""
     from rowtide.session import scratch_folder
     from rowtide.sources.avro import roundtrip
 
@@ -370,6 +441,7 @@ def avro_roundtrip(spark, folder):
 
 
 def dedup_segment_retention(spark, folder):
+    """Kept records under per-partition state with segment-based expiry."""
     return D.dedup_segment_retention(_changes(spark, folder))
 
 
