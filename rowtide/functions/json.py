@@ -71,6 +71,7 @@ def variant_kind(v: Column) -> Column:
 
 
 def is_json_object(v: Column) -> Column:
+    """True when the variant holds a JSON object."""
     return F.schema_of_variant(v).startswith("OBJECT")
 
 

@@ -67,4 +67,5 @@ def assign_partition(key: Column, num_partitions: int = 4) -> Column:
 
 
 def assign_partition_hashed(key: Column, num_partitions: int = 4) -> Column:
+    """Input partition from any key type: a stable 64-bit hash modulo ``num_partitions``."""
     return F.pmod(F.xxhash64(key), F.lit(num_partitions)).cast("int")

@@ -154,9 +154,9 @@ def numeric_best_fit(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return df.select(*cols)
 
 
-# The configured chain: key from ID, partition from the key, a static field,
-# both times as wire text, then the partition and topic copied into the value.
 def active_chain(num_partitions: int = 4) -> list[Step]:
+    """The configured chain: key from ID, partition from the key, a static field, both
+    times as wire text, then the partition and topic copied into the value."""
     return [value_to_key("ID"), extract_key_field("ID"), assign_partition(num_partitions),
             insert_static_field("extra", "test-file"), format_timestamp("MODIFIED"),
             format_timestamp("NEWDATE"), insert_partition_field("partition"),

@@ -89,6 +89,7 @@ def cursor_by_poll(vis: DataFrame, polls: int = POLL_COUNT) -> DataFrame:
 
 def emitted_versions(user_versions: DataFrame, start: datetime = POLL_START,
                      polls: int = POLL_COUNT) -> DataFrame:
+    """Versions emitted by the hourly cursor polls, each with its poll (``first_poll``)."""
     vis = version_visibility(user_versions, start, polls)
     cursors = cursor_by_poll(vis, polls).select(F.col("k").alias("_k"), "cursor")
     el = _eligible(vis)

@@ -167,6 +167,7 @@ def scrub_field(change_records: DataFrame, field: str = "PASSWORD") -> DataFrame
 
 
 def scrub_passwords_backfill(change_records: DataFrame) -> DataFrame:
+    """Every record with the PASSWORD field removed from JSON-object values."""
     return scrub_field(change_records, "PASSWORD")
 
 
@@ -190,6 +191,7 @@ def event_time_field_kind(change_records: DataFrame) -> DataFrame:
 
 
 def event_time_parse_failures(change_records: DataFrame) -> DataFrame:
+    """Counts of object values whose time field gives no event time, by kind."""
     return event_time_field_kind(change_records).groupBy("kind").agg(
         F.count(F.lit(1)).alias("records"))
 

@@ -48,6 +48,7 @@ def json_encode_records(users: DataFrame) -> DataFrame:
 
 
 def format_timestamps(users: DataFrame) -> DataFrame:
+    """ID with MODIFIED and NEWDATE as wire text."""
     return users.select("ID", format_clock_time(F.col("MODIFIED")).alias("modified_text"),
                         format_clock_time(F.col("NEWDATE")).alias("newdate_text"))
 
@@ -56,33 +57,40 @@ BEST_FIT_COLUMNS = ["TIER", "AGE", "LOGINS", "CREDIT", "EXT_REF", "BIG_REF", "RA
 
 
 def numeric_best_fit(users: DataFrame) -> DataFrame:
+    """ID and the decimal columns narrowed to their best-fit types."""
     return R.numeric_best_fit(users.select("ID", *BEST_FIT_COLUMNS))
 
 
 def source_records(users: DataFrame) -> DataFrame:
+    """The source table wrapped as source records on the connector topic."""
     return R.as_source_records(users, CONNECT_TOPIC)
 
 
 def value_to_key(users: DataFrame) -> DataFrame:
+    """ID and the key struct built from the value's ID."""
     rec = source_records(users).transform(R.value_to_key("ID"))
     return rec.select(F.col("value.ID").alias("ID"), "key")
 
 
 def extract_key_field(users: DataFrame) -> DataFrame:
+    """ID and the bare key after the key struct is replaced by its ID field."""
     rec = transform_chain_steps(users, [R.value_to_key("ID"), R.extract_key_field("ID")])
     return rec.select(F.col("value.ID").alias("ID"), "key")
 
 
 def transform_chain_steps(users: DataFrame, steps) -> DataFrame:
+    """The source table as source records with ``steps`` applied in order."""
     return R.transform_chain(source_records(users), steps)
 
 
 def assign_partition(users: DataFrame) -> DataFrame:
+    """ID and the input partition the chain assigns from the key."""
     rec = transform_chain_steps(users, R.active_chain()[:3])
     return rec.select(F.col("value.ID").alias("ID"), "partition")
 
 
 def insert_static_field(users: DataFrame) -> DataFrame:
+    """ID, the appended constant field and the value's field names in order."""
     rec = source_records(users).transform(R.insert_static_field("extra", "test-file"))
     names = [f.name for f in rec.schema["value"].dataType.fields]
     return rec.select(F.col("value.ID").alias("ID"), F.col("value.extra").alias("extra"),
@@ -90,18 +98,21 @@ def insert_static_field(users: DataFrame) -> DataFrame:
 
 
 def insert_partition_field(users: DataFrame) -> DataFrame:
+    """ID, assigned partition and the partition copied into the value."""
     rec = transform_chain_steps(users, R.active_chain()[:3] + [R.insert_partition_field()])
     return rec.select(F.col("value.ID").alias("ID"), "partition",
                       F.col("value.partition").alias("value_partition"))
 
 
 def insert_topic_field(users: DataFrame) -> DataFrame:
+    """ID, topic and the topic copied into the value."""
     rec = source_records(users).transform(R.insert_topic_field())
     return rec.select(F.col("value.ID").alias("ID"), "topic",
                       F.col("value.topic").alias("value_topic"))
 
 
 def extract_value_field(users: DataFrame) -> DataFrame:
+    """ID and the nested XYZ value (k, label), with whether it is null."""
     rec = source_records(users)
     ids = rec.select(F.col("value.ID").alias("ID"), F.col("value").alias("_v"))
     out = ids.withColumn("value", F.col("_v.XYZ"))
@@ -110,11 +121,13 @@ def extract_value_field(users: DataFrame) -> DataFrame:
 
 
 def drop_password_field(users: DataFrame) -> DataFrame:
+    """The source records' values without the PASSWORD field, as columns."""
     rec = source_records(users).transform(R.drop_fields("PASSWORD"))
     return rec.select("value.*")
 
 
 def rename_id_field(users: DataFrame) -> DataFrame:
+    """The source records' values with ID renamed Identifier, as columns."""
     rec = source_records(users).transform(R.rename_fields({"ID": "Identifier"}))
     return rec.select("value.*")
 
@@ -138,10 +151,12 @@ def transform_chain_scrubbed(users: DataFrame) -> DataFrame:
 
 
 def bulk_snapshot(users: DataFrame, polls: int = 2) -> DataFrame:
+    """Poll number, ID and MODIFIED of every row at each bulk poll."""
     return jdbc.bulk_snapshot(users, polls).select("poll", "ID", "MODIFIED")
 
 
 def source_cursor_current(source_offsets: DataFrame) -> DataFrame:
+    """Each table reader's current cursor as typed columns."""
     return jdbc.current_source_cursors(source_offsets)
 
 
@@ -197,6 +212,7 @@ def run_ingest_poll(spark: SparkSession, users: DataFrame, offsets_path: str, to
 
 
 def ingest_users_to_topic(users: DataFrame, source_offsets: DataFrame) -> DataFrame:
+    """The rows after the saved cursor as keyed JSON records with topic and partition."""
     return ingest_records(users, source_offsets)
 
 

@@ -175,6 +175,7 @@ def suppression_by_hour(change_records: DataFrame, radius: int = DEFAULT_RADIUS_
 
 
 def routed(kept: DataFrame) -> DataFrame:
+    """Kept records with their output topic and partition by initial."""
     return kept.withColumn("out_topic", F.lit(OUTPUT_TOPIC)).withColumn(
         "out_partition", route_by_initial(F.col("name")))
 

@@ -124,11 +124,13 @@ def password_exposure_scan(change_records: DataFrame, field: str = "PASSWORD") -
 
 
 def named_records(change_records: DataFrame) -> DataFrame:
+    """Decodable records with their name and producer time."""
     return parsed_records(change_records, ["timestamp"]).select(
         *POSITION, "timestamp", J.field_text(F.col("v"), "USERNAME").alias("name"))
 
 
 def name_counts(change_records: DataFrame) -> DataFrame:
+    """Records per name."""
     return named_records(change_records).groupBy("name").agg(F.count(F.lit(1)).alias("records"))
 
 

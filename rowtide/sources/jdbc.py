@@ -33,6 +33,7 @@ def jdbc_query_scan(spark: SparkSession, url: str, query: str, partition_column:
 
 def jdbc_table_scan(spark: SparkSession, url: str, table: str,
                     properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a whole table through JDBC."""
     return spark.read.jdbc(url, table, properties=properties or {})
 
 

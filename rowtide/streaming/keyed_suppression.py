@@ -103,4 +103,5 @@ def start_keyed_suppression_stream(spark: SparkSession, source_dir: str, out: st
 
 
 def read_keyed_output(spark: SparkSession, out: str) -> DataFrame:
+    """The kept records written by the keyed stream."""
     return spark.read.schema(_OUT).parquet(out).select(*POSITION, "name", "event_ms", "value")

@@ -25,4 +25,5 @@ def start_topic_copy(spark: SparkSession, source_dir: str, out: str, checkpoint:
 
 
 def read_copied(spark: SparkSession, out: str) -> DataFrame:
+    """The rows the topic copy stream has written."""
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(out)
