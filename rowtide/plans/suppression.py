@@ -283,16 +283,15 @@ def arrival_order_decisions(records: DataFrame, radius: int = DEFAULT_RADIUS_MS,
     import pandas as pd
     from pyspark.sql import types as T
 
-    from rowtide.operators.bursts import burst_starts
+    from rowtide.operators.bursts import island_groups
     from rowtide.session import ship_package
 
     ship_package(records.sparkSession)
     arrival = list(arrival)
     timed = (records.where(F.col("event_ms").isNotNull())
              .select("name", "event_ms", *arrival).dropDuplicates(list(POSITION)))
-    islands = burst_starts(timed.select("name", "event_ms", *POSITION), ["name"], "event_ms",
-                           POSITION, radius).select(*POSITION, F.col("start_ms").alias("_island"))
-    grouped = timed.join(islands, list(POSITION))
+    extra = [c for c in arrival if c not in POSITION]
+    grouped = island_groups(timed, ["name"], "event_ms", [*POSITION, *extra], radius)
     ordered = (grouped.repartition("name", "_island")
                .sortWithinPartitions("name", "_island", *arrival))
     schema = T.StructType([timed.schema["topic"], timed.schema["partition"],
@@ -375,7 +374,7 @@ def segment_retention_decisions(records: DataFrame, radius: int = DEFAULT_RADIUS
     import pandas as pd
     from pyspark.sql import types as T
 
-    from rowtide.operators.bursts import burst_starts
+    from rowtide.operators.bursts import island_groups
     from rowtide.operators.ordered import with_max_before
     from rowtide.session import ship_package
 
@@ -386,10 +385,8 @@ def segment_retention_decisions(records: DataFrame, radius: int = DEFAULT_RADIUS
     stream_time = F.greatest(F.col("event_ms"), F.coalesce("_mb", "event_ms"))
     # Records of a name in a partition can only meet within the radius, so its
     # time islands are decided independently and a hot name is spread over them.
-    islands = burst_starts(timed, ["name", "topic", "partition"], "event_ms", ["offset"],
-                           radius).select(*POSITION, F.col("start_ms").alias("_island"))
-    rows = (timed.join(high.select(*POSITION, stream_time.alias("st")), POSITION)
-            .join(islands, POSITION))
+    rows = island_groups(timed.join(high.select(*POSITION, stream_time.alias("st")), POSITION),
+                         ["name", "topic", "partition"], "event_ms", ["offset", "st"], radius)
     ordered = (rows.repartition("topic", "partition", "name", "_island")
                .sortWithinPartitions("topic", "partition", "name", "_island", "offset"))
     schema = T.StructType([rows.schema["topic"], rows.schema["partition"], rows.schema["offset"],

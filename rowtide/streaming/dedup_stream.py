@@ -37,6 +37,7 @@ from pyspark.sql.utils import AnalysisException
 
 from rowtide.functions import json as J
 from rowtide.functions.routing import route_by_initial
+from rowtide.operators.bursts import HOT_KEY_ROWS
 from rowtide.operators.ordered import with_max_before
 from rowtide.operators.records import POSITION, event_ms, with_parsed_value
 from rowtide.session import ship_package
@@ -47,7 +48,7 @@ DEFAULT_RADIUS_MS = 300_000
 DEFAULT_HORIZON_MS = 600_000
 # A name with more timed records than this in one micro-batch is split into time
 # islands before folding; smaller names are folded whole in their task.
-HOT_NAME_ROWS = 1_000_000
+HOT_NAME_ROWS = HOT_KEY_ROWS
 
 _FOLD_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),

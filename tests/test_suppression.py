@@ -267,3 +267,18 @@ def test_chunk_count_grows_with_rows(spark, monkeypatch):
     assert len(sizes) >= 6 and max(sizes) <= 1000
     got = {(r.k, r.t, r.i) for r in anchor_decisions(df, ["k"], "t", ["i"], R).where("kept").collect()}
     assert got == brute.anchor_fold(rows, R)
+
+
+@pytest.mark.parametrize("hot", [0, 10**9])
+def test_island_split_and_whole_key_agree(spark, monkeypatch, hot):
+    import rowtide.operators.bursts as B
+
+    monkeypatch.setattr(B, "HOT_KEY_ROWS", hot)
+    rnd = random.Random(11)
+    rows = [user_change(i, rnd.choice(["a", "b"]), rnd.choice([0, 3_000_000]) + rnd.randint(0, 30) * 60_000,
+                        arrival_s=rnd.randint(0, 10_000), partition=i % 2) for i in range(300)]
+    dicts = [dict(zip(["key", "value", "topic", "partition", "offset", "timestamp"], r)) for r in rows]
+    got = {(r.topic, r.partition, r.offset) for r in S.dedup_arrival_order(frame(spark, rows)).collect()}
+    assert got == brute.dedup_arrival(dicts)
+    got = {(r.topic, r.partition, r.offset) for r in S.dedup_segment_retention(frame(spark, rows)).collect()}
+    assert got == brute.dedup_segment_retention(dicts)
