@@ -142,8 +142,16 @@ def dedup_audit(change_records: DataFrame, radius: int = DEFAULT_RADIUS_MS) -> D
 
 def dedup_radius_sweep(change_records: DataFrame,
                        radii: Sequence[int] = (60_000, 300_000, 600_000, 1_800_000)) -> DataFrame:
-    """Kept and dropped counts for several radii, to choose one."""
-    records = decode_records(change_records, keep=list(POSITION), distinct=False)
+    """Kept and dropped counts for several radii, to choose one.
+
+    The narrow decoded records are checkpointed once and every radius folds
+    them, so values are parsed once for the whole sweep.
+    """
+    from rowtide.session import checkpoint_root
+
+    checkpoint_root(change_records.sparkSession)
+    records = decode_records(change_records, keep=list(POSITION), distinct=False) \
+        .checkpoint(eager=True)
     parts = []
     for r in radii:
         counts = (suppression_decisions(records, radius=r)
