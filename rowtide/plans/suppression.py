@@ -223,9 +223,8 @@ def dedup_state_export(change_records: DataFrame, radius: int = DEFAULT_RADIUS_M
     largest event time minus ``horizon_ms``.
     """
     s = suppressed(change_records, radius).where(F.col("event_ms").isNotNull())
-    watermark = s.agg((F.max("event_ms") - horizon_ms).alias("w"))
-    live = (s.where("kept").crossJoin(F.broadcast(watermark))
-            .where(F.col("event_ms") + radius >= F.col("w")))
+    watermark = s.agg(F.max("event_ms") - horizon_ms).scalar()
+    live = s.where(F.col("kept") & (F.col("event_ms") + radius >= watermark))
     return live.groupBy(F.col("name").alias("username")).agg(
         F.sort_array(F.collect_list("event_ms")).alias("anchors"))
 

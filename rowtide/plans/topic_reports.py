@@ -137,14 +137,14 @@ def name_counts(change_records: DataFrame) -> DataFrame:
 def hot_key_report(change_records: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` names with the most records, with their share of all records."""
     counts = name_counts(change_records)
-    total = counts.agg(F.sum("records").alias("_total"))
+    total = counts.agg(F.sum("records")).scalar()
     ranked = counts.orderBy(F.col("records").desc(), F.col("name").asc()).limit(top)
     from pyspark.sql import Window
 
+    # The window only numbers the ``top`` rows the limit keeps.
     order = Window.orderBy(F.col("records").desc(), F.col("name").asc())
-    return (ranked.crossJoin(F.broadcast(total))
-            .select(F.row_number().over(order).cast("int").alias("rank"), "name", "records",
-                    (F.col("records") / F.col("_total")).alias("share")))
+    return ranked.select(F.row_number().over(order).cast("int").alias("rank"), "name", "records",
+                         (F.col("records") / total).alias("share"))
 
 
 @F.pandas_udf(T.StringType())
@@ -199,9 +199,8 @@ def approx_heavy_hitters(change_records: DataFrame, min_share: float = 0.01) ->
     The counts are exact, which satisfies any estimate tolerance.
     """
     counts = name_counts(change_records)
-    total = counts.agg(F.sum("records").alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .where(F.col("records") >= F.col("_total") * min_share)
+    total = counts.agg(F.sum("records")).scalar()
+    return (counts.where(F.col("records") >= total * min_share)
             .select("name", F.col("records").cast("double").alias("records_estimate")))
 
 

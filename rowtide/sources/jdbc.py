@@ -82,10 +82,8 @@ def next_cursor(emitted: DataFrame, cursor: Cursor, time_col: str = "MODIFIED",
 
 def bulk_snapshot(table: DataFrame, polls: int = 2) -> DataFrame:
     """Every row of the table at each of ``polls`` polls, numbered from 1."""
-    spark = table.sparkSession
-    numbers = spark.range(1, polls + 1).select(F.col("id").cast("int").alias("poll"))
-    # The poll list is tiny and fixed by the caller: a safe broadcast side.
-    return F.broadcast(numbers).crossJoin(table)
+    # Each row is repeated in place, one copy per poll: a narrow step with no join.
+    return table.select(F.explode(F.sequence(F.lit(1), F.lit(polls))).alias("poll"), "*")
 
 
 def append_bulk_polls(table: DataFrame, out: str, polls: int = 2) -> None:
