@@ -65,6 +65,22 @@ def with_decisions(records: DataFrame, decisions: DataFrame,
             .drop("_kept"))
 
 
+def suppression_flags(change_records: DataFrame, radius: int = DEFAULT_RADIUS_MS,
+                      keys: Sequence[str] = ("name",), tiebreak: Sequence[str] = POSITION,
+                      saved_anchors: DataFrame | None = None, name_field: str = NAME_FIELD,
+                      time_field: str = TIME_FIELD) -> DataFrame:
+    """Position, ``name``, ``event_ms`` and ``kept`` of every decodable record.
+
+    One row per distinct record, without the key and value bytes: reports that
+    only count or group decisions use this and skip the shuffle that joins the
+    envelope back.
+    """
+    narrow = decode_records(change_records, name_field, time_field, keep=list(POSITION),
+                            distinct=False)
+    decisions = suppression_decisions(narrow, radius, keys, tiebreak, saved_anchors)
+    return decisions.select(*POSITION, "name", "event_ms", "kept")
+
+
 def suppressed(change_records: DataFrame, radius: int = DEFAULT_RADIUS_MS,
                keys: Sequence[str] = ("name",), tiebreak: Sequence[str] = POSITION,
                saved_anchors: DataFrame | None = None, name_field: str = NAME_FIELD,
@@ -75,11 +91,10 @@ def suppressed(change_records: DataFrame, radius: int = DEFAULT_RADIUS_MS,
     every decodable record and decides each of them; the envelope columns join
     back by position from the de-duplicated raw rows, which are never parsed.
     """
-    narrow = decode_records(change_records, name_field, time_field, keep=list(POSITION),
-                            distinct=False)
-    decisions = suppression_decisions(narrow, radius, keys, tiebreak, saved_anchors)
+    flags = suppression_flags(change_records, radius, keys, tiebreak, saved_anchors,
+                              name_field, time_field)
     raw = distinct_records(change_records.select(*ENVELOPE))
-    return raw.join(decisions.select(*POSITION, "name", "event_ms", "kept"), POSITION)
+    return raw.join(flags, POSITION)
 
 
 def dedup_batch(change_records: DataFrame, radius: int = DEFAULT_RADIUS_MS,
@@ -166,7 +181,7 @@ def dedup_radius_sweep(change_records: DataFrame,
 
 def dedup_rate_by_user(change_records: DataFrame, radius: int = DEFAULT_RADIUS_MS) -> DataFrame:
     """Per name: records, kept, dropped and the share dropped."""
-    return (suppressed(change_records, radius).groupBy("name")
+    return (suppression_flags(change_records, radius).groupBy("name")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.sum(F.col("kept").cast("long")).alias("kept"))
             .withColumn("dropped", F.col("records") - F.col("kept"))
@@ -175,7 +190,7 @@ def dedup_rate_by_user(change_records: DataFrame, radius: int = DEFAULT_RADIUS_M
 
 def suppression_by_hour(change_records: DataFrame, radius: int = DEFAULT_RADIUS_MS) -> DataFrame:
     """Per UTC hour of event time: timed records, kept and dropped."""
-    return (suppressed(change_records, radius).where(F.col("event_ms").isNotNull())
+    return (suppression_flags(change_records, radius).where(F.col("event_ms").isNotNull())
             .groupBy(F.date_trunc("hour", F.timestamp_millis("event_ms")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.sum(F.col("kept").cast("long")).alias("kept"))
@@ -192,7 +207,7 @@ def route_partition_counts(change_records: DataFrame, radius: int = DEFAULT_RADI
                            num_partitions: int = 4) -> DataFrame:
     """Kept records per output partition (all partitions listed) and their share."""
     spark = change_records.sparkSession
-    counts = (suppressed(change_records, radius).where("kept")
+    counts = (suppression_flags(change_records, radius).where("kept")
               .groupBy(route_by_initial(F.col("name")).alias("out_partition"))
               .agg(F.count(F.lit(1)).alias("kept")))
     parts = spark.range(num_partitions).select(F.col("id").cast("int").alias("out_partition"))
@@ -222,7 +237,7 @@ def dedup_state_export(change_records: DataFrame, radius: int = DEFAULT_RADIUS_M
     An anchor is live when ``anchor + radius`` reaches the watermark: the
     largest event time minus ``horizon_ms``.
     """
-    s = suppressed(change_records, radius).where(F.col("event_ms").isNotNull())
+    s = suppression_flags(change_records, radius).where(F.col("event_ms").isNotNull())
     watermark = s.agg(F.max("event_ms") - horizon_ms).scalar()
     live = s.where(F.col("kept") & (F.col("event_ms") + radius >= watermark))
     return live.groupBy(F.col("name").alias("username")).agg(
@@ -340,7 +355,8 @@ def resume_from_group_offsets(change_records: DataFrame, group_offsets: DataFram
     from rowtide.sources.topics import from_group_positions
 
     pending = from_group_positions(change_records, group_offsets, group_id)
-    kept = suppressed(pending, radius, saved_anchors=saved_anchor_rows(anchors_table)).where("kept")
+    kept = suppression_flags(pending, radius,
+                             saved_anchors=saved_anchor_rows(anchors_table)).where("kept")
     return kept.select(*POSITION, "name", route_by_initial(F.col("name")).alias("out_partition"))
 
 
