@@ -235,7 +235,17 @@ def anchor_decisions(df: DataFrame, keys: Sequence[str], time: str, tiebreak: Se
     """
     keys, tiebreak = list(keys), list(tiebreak)
     cols = keys + [time] + tiebreak
-    chunks = sorted_chunks(df.select(*cols), cols, num_chunks)
+    return chunk_decisions(sorted_chunks(df.select(*cols), cols, num_chunks), keys, time,
+                           tiebreak, radius)
+
+
+def chunk_decisions(chunks: DataFrame, keys: Sequence[str], time: str,
+                    tiebreak: Sequence[str], radius: int = DEFAULT_RADIUS_MS) -> DataFrame:
+    """The anchor rule over chunks that ``sorted_chunks`` made on keys, time and
+    tie-break.  The chunks do not depend on the radius, so one sorted and
+    checkpointed copy serves any number of radii."""
+    keys, tiebreak = list(keys), list(tiebreak)
+    cols = keys + [time] + tiebreak
     out_schema = T.StructType([f for f in chunks.schema.fields if f.name in cols]
                               + [T.StructField("kept", T.BooleanType())])
 

@@ -22,7 +22,9 @@ from rowtide.operators.records import (
     decode_records,
     distinct_records,
 )
-from rowtide.operators.suppress import DEFAULT_RADIUS_MS, anchor_decisions, block_near
+from rowtide.operators.ordered import sorted_chunks
+from rowtide.operators.suppress import (DEFAULT_RADIUS_MS, anchor_decisions, block_near,
+                                       chunk_decisions)
 
 OUTPUT_TOPIC = "testout"
 KEPT_COLUMNS = ["topic", "partition", "offset", "name", "event_ms", "value"]
@@ -159,17 +161,16 @@ def dedup_radius_sweep(change_records: DataFrame,
                        radii: Sequence[int] = (60_000, 300_000, 600_000, 1_800_000)) -> DataFrame:
     """Kept and dropped counts for several radii, to choose one.
 
-    The narrow decoded records are checkpointed once and every radius folds
-    them, so values are parsed once for the whole sweep.
+    The narrow decoded records are range-partitioned, sorted and checkpointed
+    once; every radius folds the same chunks, so values are parsed and rows
+    shuffled once for the whole sweep.
     """
-    from rowtide.session import checkpoint_root
-
-    checkpoint_root(change_records.sparkSession)
-    records = decode_records(change_records, keep=list(POSITION), distinct=False) \
-        .checkpoint(eager=True)
+    cols = ["name", "event_ms", *POSITION]
+    records = decode_records(change_records, keep=list(POSITION), distinct=False)
+    chunks = sorted_chunks(records.select(*cols), cols)
     parts = []
     for r in radii:
-        counts = (suppression_decisions(records, radius=r)
+        counts = (chunk_decisions(chunks, ["name"], "event_ms", POSITION, radius=r)
                   .agg(F.count_if("kept").alias("kept"), F.count_if(~F.col("kept")).alias("dropped"))
                   .select(F.lit(r).cast("bigint").alias("radius_ms"), "kept", "dropped"))
         parts.append(counts)
