@@ -238,9 +238,14 @@ def dedup_state_export(change_records: DataFrame, radius: int = DEFAULT_RADIUS_M
     An anchor is live when ``anchor + radius`` reaches the watermark: the
     largest event time minus ``horizon_ms``.
     """
-    s = suppression_flags(change_records, radius).where(F.col("event_ms").isNotNull())
-    watermark = s.agg(F.max("event_ms") - horizon_ms).scalar()
-    live = s.where(F.col("kept") & (F.col("event_ms") + radius >= watermark))
+    cols = ["name", "event_ms", *POSITION]
+    records = decode_records(change_records, keep=list(POSITION), distinct=False)
+    chunks = sorted_chunks(records.select(*cols), cols)
+    # The largest event time comes from the checkpointed chunks with a plain
+    # aggregate, so the decision pass runs once.
+    watermark = chunks.agg(F.max("event_ms") - horizon_ms).scalar()
+    live = (chunk_decisions(chunks, ["name"], "event_ms", POSITION, radius)
+            .where(F.col("kept") & (F.col("event_ms") + radius >= watermark)))
     return live.groupBy(F.col("name").alias("username")).agg(
         F.sort_array(F.collect_list("event_ms")).alias("anchors"))
 
