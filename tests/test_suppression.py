@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 import brute
 from change_rows import change_row, frame, user_change
-from rowtide.operators.suppress import anchor_decisions
+from rowtide.operators.ordered import sorted_chunks
+from rowtide.operators.suppress import anchor_decisions, chunk_decisions
 from rowtide.plans import suppression as S
 
 R = 300_000
@@ -109,6 +110,23 @@ def test_hot_key_split_over_many_chunks(spark):
     assert got == brute.anchor_fold(rows, R)
 
 
+def test_one_sorted_copy_serves_every_radius(spark):
+    # Random times plus odd rows: equal times, gaps equal to a radius, exact
+    # copies, and an untimed row, which is kept and never anchors.
+    rng = random.Random(7)
+    rows = [(rng.choice(["a", "b", "c"]), rng.randrange(0, 3_000_000), i) for i in range(400)]
+    rows += [("a", 60_000, 1000), ("a", 120_000, 1001), ("b", 0, 1002), ("b", 0, 1003)]
+    rows += rows[:5]
+    rows.append(("c", None, 2000))
+    df = spark.createDataFrame(rows, "k string, t long, i long")
+    chunks = sorted_chunks(df, ["k", "t", "i"], 5)
+    timed = [r for r in rows if r[1] is not None]
+    for radius in (60_000, 300_000, 1_800_000):
+        got = {(r.k, r.t, r.i) for r in chunk_decisions(chunks, ["k"], "t", ["i"], radius)
+               .where("kept").collect()}
+        assert got == brute.anchor_fold(timed, radius) | {("c", None, 2000)}, radius
+
+
 def test_laws_and_idempotence(spark):
     rows = [user_change(i, random.Random(i).choice(["p", "q"]), (i * 37_000) % 2_000_000)
             for i in range(300)]
