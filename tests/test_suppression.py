@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 import brute
 from change_rows import change_row, frame, user_change
