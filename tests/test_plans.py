@@ -42,3 +42,19 @@ def test_compaction_needs_one_shuffle(spark, data_dir):
     text = plan(J.compact_topic_latest(spark, os.path.join(data_dir, "sf0.001")))
     assert text.count("Exchange hashpartitioning") + text.count("Exchange (") <= 2
     assert text.count("hashpartitioning(") == 1
+
+
+def test_decision_reports_do_not_join_the_records_back(spark, data_dir):
+    # The ordered scan reads and checkpoints the narrow rows up front; reports
+    # built on the decisions alone must not scan the table again for key and
+    # value bytes, and the radius sweep must fold every radius over one copy.
+    folder = os.path.join(data_dir, "sf0.001")
+    for job in (J.dedup_rate_by_user, J.suppression_by_hour, J.route_partition_counts,
+                J.dedup_state_export):
+        text = plan(job(spark, folder))
+        assert "Scan parquet" not in text, job.__name__
+    sweep = plan(J.dedup_radius_sweep(spark, folder))
+    assert "Scan parquet" not in sweep
+    scanned = {line.split("], ")[1].split(" at ")[0] for line in sweep.splitlines()
+               if line.startswith("Arguments:") and "ExistingRDD" in line}
+    assert len(scanned) == 1, scanned
