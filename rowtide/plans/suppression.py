@@ -212,18 +212,12 @@ def route_partition_counts(change_records: DataFrame, radius: int = DEFAULT_RADI
               .groupBy(route_by_initial(F.col("name")).alias("out_partition"))
               .agg(F.count(F.lit(1)).alias("kept")))
     parts = spark.range(num_partitions).select(F.col("id").cast("int").alias("out_partition"))
-    total = F.sum("kept").over(_whole())
+    total = counts.agg(F.sum("kept")).scalar()
     return (parts.join(counts, "out_partition", "left")
             .withColumn("kept", F.coalesce("kept", F.lit(0)).cast("bigint"))
             .withColumn("share", F.when(total > 0, F.col("kept") / total).otherwise(F.lit(0.0))))
 
 
-def _whole():
-    from pyspark.sql import Window
-
-    return Window.partitionBy(F.lit(0))
-
-
 def reprocess_topic_from_start(change_records: DataFrame,
                                radius: int = DEFAULT_RADIUS_MS) -> DataFrame:
     """The stream job re-run as a batch from the first offsets with fresh state."""

@@ -277,8 +277,10 @@ def test_suppression_reports(spark, odd, rows, recs):
     got = {r.name: (r.records, r.kept) for r in J.dedup_rate_by_user(spark, odd).collect()}
     assert got == {n: tuple(v) for n, v in by_name.items()}
     parts = Counter(upper_initial(recs[pos][1]) for pos in kept)
-    got = {r.out_partition: r.kept for r in J.route_partition_counts(spark, odd).collect()}
+    counted = J.route_partition_counts(spark, odd).collect()
+    got = {r.out_partition: r.kept for r in counted}
     assert got == {p: parts.get(p, 0) for p in range(4)}
+    assert all(abs(r.share - r.kept / len(kept)) < 1e-12 for r in counted)
     audit = {r.decision: r.records for r in J.dedup_audit(spark, odd).collect()}
     assert audit["kept"] == sum(1 for p in kept if recs[p][2] is not None)
     assert sum(audit.values()) == len(distinct_rows(rows))
