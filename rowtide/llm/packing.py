@@ -25,38 +25,69 @@ from rowtide.llm.numbering import numbered
 from rowtide.llm.saved import saved, with_workers
 from rowtide.sources.tables import read_table
 
-WORDS_REMEMBERED = 300_000
+WORDS_REMEMBERED = 500_000
+MARKS = b".,;:!?%$#&*|"
 
 
-@cache
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
+class WordEncoder:
+    """Ids of texts, encoding each different word once.
 
-    return Tokenizer.from_file(path), {}
+    For tokenizers that lower-case, drop white space, never join letters with other marks, and
+    end a run of letters with a token that says so (``</w>``).  Words are remembered with and
+    without the marks after them, up to ``WORDS_REMEMBERED`` of each.
+    """
 
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_end[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[bytes, bytes] = {}
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        split = [(t or "").encode().split() for t in texts]
+        if len(self.words) > WORDS_REMEMBERED:
+            self.words.clear()
+        if len(self.parts) > WORDS_REMEMBERED:
+            self.parts.clear()
+        words, parts = self.words, self.parts
+        cut = {w: self._cut(w) for w in set().union(*split).difference(words)}
+        self._learn({p for pieces in cut.values() for p in pieces if p not in parts})
+        for word, pieces in cut.items():
+            words[word] = parts[pieces[0]] if len(pieces) == 1 else parts[pieces[0]] + parts[pieces[1]]
+        return [np.frombuffer(b"".join(map(words.__getitem__, text)), "<u4") for text in split]
+
+    @staticmethod
+    def _cut(word: bytes) -> tuple[bytes, ...]:
+        """The word in lower case, and the marks that end it if a letter or digit is before them."""
+        word = word.lower()
+        core = word.rstrip(MARKS)
+        if core and len(core) < len(word) and core.decode()[-1].isalnum():
+            return core, word[len(core):]
+        return (word,)
+
+    def _learn(self, new: set[bytes]) -> None:
+        plain = [w for w in new if w.decode().isalpha()]
+        other = list(new.difference(plain))
+        for k in range(0, len(plain), 500):
+            some = plain[k:k + 500]
+            ids = np.array(self.tokenizer.encode(b" ".join(some).decode(), add_special_tokens=False).ids, "<u4")
+            edges = [0, *(4 * np.flatnonzero(self.is_end[ids]) + 4).tolist()]
+            if len(edges) == len(some) + 1:
+                ids = ids.tobytes()
+                self.parts.update((w, ids[a:b]) for w, a, b in zip(some, edges, edges[1:]))
+            else:  # a letter that turns into several characters in lower case
+                other += some
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
+        self.parts.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(other, encoded))
 
-def token_ids(texts: list[str | None], path: str) -> list[list[int]]:
-    """Ids of each text, without special tokens.
 
-    The tokenizer must drop white space and never join across it, so each word is encoded once
-    and remembered.
-    """
-    tokenizer, known = _tokenizer(path)
-    if len(known) > WORDS_REMEMBERED:
-        known.clear()
-    split = [(t or "").encode().split() for t in texts]
-    new = list({w for words in split for w in words if w not in known})
-    for k in range(0, len(new), 20_000):
-        part = new[k:k + 20_000]
-        encoded = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-        known.update((w, e.ids) for w, e in zip(part, encoded))
-    out = []
-    for words in split:
-        ids: list[int] = []
-        for w in words:
-            ids += known[w]
-        out.append(ids)
-    return out
+@cache
+def encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
 
 
 def pack_lengths(counts: dict[int, int], size: int) -> list[tuple[int, int, int, int, int]]:
@@ -103,9 +134,9 @@ def cut_documents(documents: DataFrame, tokenizer_path: str, size: int, end_id:
             rows = []
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids = token_ids(part.column(1).to_pylist(), tokenizer_path)
+                ids = encoder(tokenizer_path).encode(part.column(1).to_pylist())
                 for doc, tokens in zip(part.column(0).to_pylist(), ids):
-                    data = np.array([*tokens, end_id], "<u4")
+                    data = np.append(tokens, np.array(end_id, "<u4"))
                     edges = [*cuts(len(data), size), len(data)]
                     rows += [(doc, a, b - a, zlib.crc32(data[a:b].tobytes()), len(data))
                              for a, b in zip(edges, edges[1:])]
