@@ -34,14 +34,14 @@ WORD = re.compile(r"[^ \t-\r]+")
 EDGES = ".,;:!?\"'()[]{}*#%&$|<>-_"
 
 
-@lru_cache(200_000)
+@lru_cache(50_000)
 def traits(word: str) -> list[str]:
     """The word in lower case without marks around it, and its first three to six letters."""
     word = word.lower().strip(EDGES)
     return [word + "$", *(word[:k] for k in range(3, 7) if len(word) >= k)] if word else []
 
 
-@lru_cache(200_000)
+@lru_cache(50_000)
 def slots(word: str) -> list[int]:
     return [zlib.crc32(t.encode()) >> (32 - BITS) for t in traits(word)]
 
@@ -199,22 +199,25 @@ def set_cut(tagger: Tagger, texts: list[str], toxic: np.ndarray, threshold: floa
 
 
 def toxicity(documents: DataFrame, labelled: DataFrame, threshold: float = 0.7,
-             most_labelled: int = 2_000, longest_learnt: int = 20_000) -> DataFrame:
+             most_labelled: int = 1_500, longest_learnt: int = 10_000) -> DataFrame:
     """Per document: ``score``, ``predicted`` and ``spans``, the toxic words' places in the text.
 
-    ``labelled`` has ``doc_id`` and a 0/1 ``toxic``; null labels are left out.  For learning it
-    takes at most ``most_labelled`` toxic and twice as many other documents, chosen by a hash of the
-    id, of up to ``longest_learnt`` characters.  Every document is scored over its whole text;
+    ``labelled`` has ``doc_id`` and a 0/1 ``toxic``; null labels are left out.  It learns
+    from at most ``most_labelled`` toxic and twice as many other documents, chosen by a hash of the
+    id, except those of more than ``longest_learnt`` characters.  Every document is scored over its whole text;
     null and empty texts score 0.  Spans count characters, and the end is exclusive.
     """
-    pool = documents.select("doc_id", "text").where(F.length("text") <= longest_learnt).join(
-        labelled.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
-    sample = [r for label in (0, 1) for r in pool.where(F.col("toxic") == label)
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled * (2 - label)).collect()]
+    known = labelled.where("toxic is not null").select("doc_id", "toxic")
+    chosen = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id")
+              .limit(most_labelled * (2 - label)) for label in (0, 1)]
+    sample = (documents.select("doc_id", "text").where(F.length("text") <= longest_learnt)
+              .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").orderBy("doc_id").collect())
     texts, toxic = [r.text for r in sample], np.array([r.toxic == 1 for r in sample], bool)
     tagger = fit_tagger(texts, toxic)
     set_cut(tagger, texts, toxic, threshold)
     tagger.known.clear()
+    traits.cache_clear()
+    slots.cache_clear()
     shared = documents.sparkSession.sparkContext.broadcast(tagger)
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
