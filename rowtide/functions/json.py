@@ -8,10 +8,21 @@ also checks that the text holds exactly one JSON value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let objects that name a field twice count as JSON; the last value holds."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parse(text: Column) -> Column:
+    """Text as a VARIANT, null where it is not JSON."""
+    accept_repeated_names(SparkSession.active())
+    return F.try_parse_json(text)
+
+
 def single_json_text(text: Column) -> Column:
     """True when ``text`` (already known to parse) holds exactly one JSON value.
 
@@ -41,7 +52,7 @@ def strict_json(value: Column) -> Column:
     A literal ``null`` parses to a variant null, which is not a SQL null.
     """
     text = value_text(value)
-    parsed = F.try_parse_json(text)
+    parsed = parse(text)
     ok = F.is_valid_utf8(text) & parsed.isNotNull() & single_json_text(text)
     return F.when(ok, parsed)
 
@@ -52,7 +63,7 @@ def bad_json_reason(value: Column) -> Column:
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
         .when(~F.is_valid_utf8(text), F.lit("not_utf8"))
-        .when(F.try_parse_json(text).isNull() | ~single_json_text(text), F.lit("not_json"))
+        .when(parse(text).isNull() | ~single_json_text(text), F.lit("not_json"))
     )
 
 

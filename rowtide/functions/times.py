@@ -21,7 +21,14 @@ def format_clock_time(ts: Column, offset_label: str = DEFAULT_OFFSET_LABEL) -> C
 
     The digits are not shifted and microseconds are dropped; null stays null.
     """
-    return F.date_format(ts, f"yyyy-MM-dd'T'HH:mm:ss.SSS'{offset_label}'")
+    digits = ts.cast("timestamp_ntz").cast("string")  # no session zone takes part
+    return F.concat(F.translate(F.substring(digits, 1, 19), " ", "T"), F.lit("."),
+                    F.rpad(F.substring(digits, 21, 3), 3, "0"), F.lit(offset_label))
+
+
+def utc_hour(ms: Column) -> Column:
+    """The start of the UTC hour of epoch milliseconds, in any session zone."""
+    return F.timestamp_millis(F.floor(ms / 3_600_000) * 3_600_000)
 
 
 def parse_wire_time(text: Column) -> Column:

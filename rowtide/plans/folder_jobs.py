@@ -17,7 +17,7 @@ from rowtide.plans import source_jobs as S
 from rowtide.plans import suppression as D
 from rowtide.plans import topic_reports as P
 from rowtide.sources import topics as TP
-from rowtide.sources.tables import read_table
+from rowtide.sources.tables import read_table, table_files
 
 REPLAY_FROM = datetime(2025, 3, 17)
 ROUTER_GROUP = "dedup-router"
@@ -378,8 +378,7 @@ def _stream(spark, folder, name, **kwargs):
     from rowtide.streaming.dedup_stream import read_stream_output, start_suppression_stream
 
     out, ckpt = scratch_folder(spark, f"{name}-out"), scratch_folder(spark, f"{name}-ckpt")
-    q = start_suppression_stream(spark, folder, out, ckpt, file_glob="change_records.parquet",
-                                 **kwargs)
+    q = start_suppression_stream(spark, table_files(folder, "change_records"), out, ckpt, **kwargs)
     q.awaitTermination()
     return read_stream_output(spark, out)
 
@@ -396,8 +395,8 @@ def dedup_stream_metrics(spark, folder):
     from rowtide.streaming.dedup_stream import read_stream_metrics, start_suppression_stream
 
     out, ckpt = scratch_folder(spark, "metrics-out"), scratch_folder(spark, "metrics-ckpt")
-    start_suppression_stream(spark, folder, out, ckpt,
-                             file_glob="change_records.parquet").awaitTermination()
+    start_suppression_stream(spark, table_files(folder, "change_records"), out,
+                             ckpt).awaitTermination()
     return read_stream_metrics(spark, ckpt)
 
 
@@ -419,8 +418,7 @@ def topic_read_envelope(spark, folder):
     from rowtide.streaming.topic_copy import read_copied, start_topic_copy
 
     out, ckpt = scratch_folder(spark, "topic-copy-out"), scratch_folder(spark, "topic-copy-ckpt")
-    start_topic_copy(spark, folder, out, ckpt, file_glob="change_records.parquet") \
-        .awaitTermination()
+    start_topic_copy(spark, table_files(folder, "change_records"), out, ckpt).awaitTermination()
     return read_copied(spark, out)
 
 
@@ -451,6 +449,6 @@ def dedup_stream_state_store(spark, folder):
     from rowtide.streaming.keyed_suppression import read_keyed_output, start_keyed_suppression_stream
 
     out, ckpt = scratch_folder(spark, "keyed-out"), scratch_folder(spark, "keyed-ckpt")
-    start_keyed_suppression_stream(spark, folder, out, ckpt,
-                                   file_glob="change_records.parquet").awaitTermination()
+    start_keyed_suppression_stream(spark, table_files(folder, "change_records"), out,
+                                   ckpt).awaitTermination()
     return read_keyed_output(spark, out)

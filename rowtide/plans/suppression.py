@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.routing import route_by_initial
+from rowtide.functions.times import utc_hour
 from rowtide.operators.records import (
     ENVELOPE,
     NAME_FIELD,
@@ -192,7 +193,7 @@ def dedup_rate_by_user(change_records: DataFrame, radius: int = DEFAULT_RADIUS_M
 def suppression_by_hour(change_records: DataFrame, radius: int = DEFAULT_RADIUS_MS) -> DataFrame:
     """Per UTC hour of event time: timed records, kept and dropped."""
     return (suppression_flags(change_records, radius).where(F.col("event_ms").isNotNull())
-            .groupBy(F.date_trunc("hour", F.timestamp_millis("event_ms")).alias("hour"))
+            .groupBy(utc_hour(F.col("event_ms")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.sum(F.col("kept").cast("long")).alias("kept"))
             .withColumn("dropped", F.col("records") - F.col("kept")))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.functions import json as J
+from rowtide.functions.times import utc_hour
 from rowtide.operators.ordered import with_max_before, with_previous
 from rowtide.operators.records import POSITION, computed_once, distinct_records, event_ms, key_id
 from rowtide.plans.record_views import parsed_records
@@ -172,7 +173,7 @@ def approx_distinct_names_hourly(change_records: DataFrame, rsd: float = 0.01) -
     """Per UTC hour of producer time: exact record count and a HyperLogLog++
     estimate of distinct names (relative standard deviation ``rsd``)."""
     return (named_records(change_records)
-            .groupBy(F.date_trunc("hour", F.col("timestamp")).alias("hour"))
+            .groupBy(utc_hour(F.unix_millis("timestamp")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.approx_count_distinct("name", rsd).cast("double").alias("names_estimate")))
 

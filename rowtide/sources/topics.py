@@ -43,13 +43,20 @@ def write_kafka(records: DataFrame, bootstrap_servers: str) -> None:
      .option("kafka.bootstrap.servers", bootstrap_servers).save())
 
 
-def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+def read_topic_stream(spark: SparkSession, source: str | DataFrame,
+                      max_files_per_trigger: int | None = None,
                       schema: T.StructType = ENVELOPE_SCHEMA) -> DataFrame:
-    """Read a topic dump folder as a stream with a declared schema (no inference)."""
+    """Read a topic dump as a stream with a declared schema (no inference).
+
+    ``source`` is a folder or a pattern of paths.  A DataFrame, such as that of
+    ``read_kafka_stream``, is taken as it is.
+    """
+    if isinstance(source, DataFrame):
+        return source
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(source)
 
 
 def read_topic_folder(spark: SparkSession, path: str) -> DataFrame:

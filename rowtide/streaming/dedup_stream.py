@@ -41,7 +41,7 @@ from rowtide.operators.bursts import HOT_KEY_ROWS
 from rowtide.operators.ordered import with_max_before
 from rowtide.operators.records import POSITION, event_ms, with_parsed_value
 from rowtide.session import ship_package
-from rowtide.sources.topics import ENVELOPE_SCHEMA
+from rowtide.sources.topics import read_topic_stream
 
 ARRIVAL = ["timestamp", "topic", "partition", "offset"]
 DEFAULT_RADIUS_MS = 300_000
@@ -50,6 +50,9 @@ DEFAULT_HORIZON_MS = 600_000
 # islands before folding; smaller names are folded whole in their task.
 HOT_NAME_ROWS = HOT_KEY_ROWS
 
+# Offsets of one block of remembered positions.
+POSITION_BLOCK = 10_000_000
+
 _FOLD_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
     T.StructField("topic", T.StringType()),
@@ -61,6 +64,10 @@ _FOLD_SCHEMA = T.StructType([
 ])
 
 
+# Stated, since no name may have anchors yet.
+_ANCHORS = "name string, anchors array<bigint>, batch bigint"
+
+
 def fold_by_name(rows: DataFrame, state: DataFrame | None, radius: int, late: str,
                  split_islands: bool = True) -> DataFrame:
     """Decide the batch's timed records per name in arrival order, starting from
@@ -160,10 +167,29 @@ class SuppressionSink:
         if last is None:
             return None, None
         high_val = high.where(F.col("batch") == last).first()["high"]
-        anchors = (spark.read.parquet(f"{self.state_dir}/anchors")
+        anchors = (spark.read.schema(_ANCHORS).parquet(f"{self.state_dir}/anchors")
                    .where(F.col("batch") == last).select("name", "anchors"))
         return high_val, anchors
 
+    def _first_arrivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's records, once each, without those that an earlier batch had.
+
+        The positions of all records so far are kept in blocks of offsets, and
+        only the blocks that the batch touches are read.
+        """
+        spark, path = batch.sparkSession, f"{self.state_dir}/positions"
+        records = batch.dropDuplicates(POSITION)
+        positions = records.select(*POSITION, F.floor(F.col("offset") / POSITION_BLOCK).alias("block"))
+        try:
+            earlier = spark.read.parquet(path).where(F.col("batch") < batch_id)
+        except AnalysisException:
+            earlier = None
+        self._write(positions.withColumn("batch", F.lit(batch_id)), path, ["block", "batch"])
+        if earlier is None:
+            return records
+        touched = positions.select("block").distinct()
+        return records.join(earlier.join(touched, "block", "left_semi"), POSITION, "left_anti")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         from pyspark import StorageLevel
 
@@ -175,7 +201,7 @@ class SuppressionSink:
         ship_package(spark)
         high_prev, state = self._load(spark, batch_id)
         radius, horizon = self.radius, self.horizon
-        base = batch.dropDuplicates(POSITION).where(F.col("value").isNotNull())
+        base = self._first_arrivals(batch, batch_id).where(F.col("value").isNotNull())
         # The decoded batch feeds several writes; keep it for the batch's life.
         tagged = with_parsed_value(base, out="_v", keep_invalid=True).persist(
             StorageLevel.MEMORY_AND_DISK)
@@ -245,7 +271,7 @@ class SuppressionSink:
         import time
 
         kept = spark.read.parquet(f"{self.out}/records").where(F.col("batch") == batch_id).count()
-        state = (spark.read.parquet(f"{self.state_dir}/anchors").where(F.col("batch") == batch_id)
+        state = (spark.read.schema(_ANCHORS).parquet(f"{self.state_dir}/anchors").where(F.col("batch") == batch_id)
                  .agg(F.count(F.lit(1)).alias("names"), F.sum(F.size("anchors")).alias("anchors"))
                  .first())
         row = (batch_id, tagged.count(), kept, state["names"], state["anchors"] or 0,
@@ -260,26 +286,20 @@ class SuppressionSink:
          .partitionBy(*parts).parquet(path))
 
 
-def start_suppression_stream(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
-                             file_glob: str | None = None, radius: int = DEFAULT_RADIUS_MS,
+def start_suppression_stream(spark: SparkSession, source: str | DataFrame, out: str,
+                             checkpoint: str, radius: int = DEFAULT_RADIUS_MS,
                              horizon_ms: int = DEFAULT_HORIZON_MS, late: str = "pass",
                              route: bool = False, max_files_per_trigger: int | None = None,
                              available_now: bool = True):
-    """Start the streaming suppression job over a topic folder.
+    """Start the streaming suppression job over a topic.
 
-    ``checkpoint`` holds Spark's source positions and the job's state; reuse it
-    to resume, take a new one to reprocess from the start.  Copies of a record
-    (same position and producer time) are dropped with Spark's streaming
-    de-duplication, bounded by a watermark on producer time.
+    ``source`` is a topic folder or a stream in the topic envelope.  ``checkpoint``
+    holds Spark's source positions and the job's state; reuse it to resume, take a
+    new one to reprocess from the start.  Records of any age are processed, and
+    copies of a record (same position) count once, however far apart they come.
     """
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = (reader.parquet(source_dir)
-              .withWatermark("timestamp", "1 day")
-              .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
+    J.accept_repeated_names(spark)
+    stream = read_topic_stream(spark, source, max_files_per_trigger)
     sink = SuppressionSink(out, f"{checkpoint.rstrip('/')}/suppression", radius, horizon_ms,
                            late, route)
     writer = (stream.writeStream.foreachBatch(sink)

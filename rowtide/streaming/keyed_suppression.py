@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from rowtide.functions import json as J
 from rowtide.operators.records import POSITION, event_ms, with_parsed_value
 from rowtide.session import ship_package
-from rowtide.sources.topics import ENVELOPE_SCHEMA
+from rowtide.sources.topics import read_topic_stream
 
 ARRIVAL = ["timestamp", "topic", "partition", "offset"]
 
@@ -75,23 +75,21 @@ def keyed_suppression(records: DataFrame, radius: int = 300_000,
                                     GroupStateTimeout.EventTimeTimeout))
 
 
-def start_keyed_suppression_stream(spark: SparkSession, source_dir: str, out: str,
-                                   checkpoint: str, file_glob: str | None = None,
-                                   radius: int = 300_000, horizon: str = "10 minutes",
+def start_keyed_suppression_stream(spark: SparkSession, source: str | DataFrame, out: str,
+                                   checkpoint: str, radius: int = 300_000, horizon: str = "10 minutes",
                                    max_files_per_trigger: int | None = None,
                                    available_now: bool = True):
-    """Read a topic folder as a stream, suppress per name, write kept records.
+    """Read a topic as a stream, suppress per name, write kept records.
+
+    Copies of a record count once, however late they come: the state store keeps the position
+    of every record, so use the RocksDB state store for topics that do not fit into memory.
 
     Untimed records pass straight to the output; values that are not valid JSON
     are left out of it (see ``operators.records.quarantine``).
     """
     ship_package(spark)
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    decoded = with_parsed_value(reader.parquet(source_dir).where(F.col("value").isNotNull()))
+    records = read_topic_stream(spark, source, max_files_per_trigger).dropDuplicates(POSITION)
+    decoded = with_parsed_value(records.where(F.col("value").isNotNull()))
     recs = decoded.select(*ARRIVAL, "value", J.field_text(F.col("v"), "USERNAME").alias("name"),
                           event_ms(F.col("v")).alias("event_ms"))
     timed = keyed_suppression(recs.where(F.col("event_ms").isNotNull()), radius, horizon)

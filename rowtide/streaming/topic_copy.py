@@ -4,21 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.sources.topics import ENVELOPE_SCHEMA
+from rowtide.sources.topics import ENVELOPE_SCHEMA, read_topic_stream
 
 
-def start_topic_copy(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
-                     file_glob: str | None = None, available_now: bool = True):
-    """Stream every row of a topic folder, unchanged, into a Parquet folder.
+def start_topic_copy(spark: SparkSession, source: str | DataFrame, out: str, checkpoint: str,
+                     available_now: bool = True):
+    """Stream every row of a topic, unchanged, into a Parquet folder.
 
     The read schema is declared (no inference).  The file sink and the
     checkpoint together give exactly-once delivery: a restarted query resumes
     after the last committed batch.
     """
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    writer = (reader.parquet(source_dir).writeStream.format("parquet")
+    writer = (read_topic_stream(spark, source).writeStream.format("parquet")
               .option("path", out).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
