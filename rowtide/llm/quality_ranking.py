@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.llm.labelled import chosen
 from rowtide.llm.saved import saved
 from rowtide.llm.text_statistics import COUNTS, shares, text_counts
 from rowtide.sources.tables import read_table
@@ -84,11 +85,11 @@ def quality_scores(counts: DataFrame, labelled: DataFrame, threshold: float = 0.
     """Add ``score`` and ``predicted`` to a table of text counts.
 
     ``labelled`` has ``doc_id`` and a 0/1 ``quality`` to learn from; rows with a null label are
-    left out, and at most ``most_labelled`` rows, chosen by a hash of the id, are used.  Every
+    left out, and about ``most_labelled`` rows at most, chosen by a hash of the id, are used.  Every
     row of ``counts`` is scored.
     """
-    sample = (counts.join(labelled.where("quality is not null").select("doc_id", "quality"), "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled).toPandas())
+    known = chosen(labelled.where("quality is not null").select("doc_id", "quality"), most_labelled)
+    sample = counts.join(F.broadcast(known), "doc_id").toPandas().sort_values("doc_id")
     ranking = fit_ranking(shares({c: sample[c].to_numpy() for c in COUNTS}),
                           sample["quality"].to_numpy().astype(int) == 1)
 

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.llm.labelled import chosen
 from rowtide.llm.saved import with_workers
 from rowtide.sources.tables import read_table
 
@@ -203,15 +204,14 @@ def toxicity(documents: DataFrame, labelled: DataFrame, threshold: float = 0.7,
     """Per document: ``score``, ``predicted`` and ``spans``, the toxic words' places in the text.
 
     ``labelled`` has ``doc_id`` and a 0/1 ``toxic``; null labels are left out.  It learns
-    from at most ``most_labelled`` toxic and twice as many other documents, chosen by a hash of the
+    from about ``most_labelled`` toxic and twice as many other documents, chosen by a hash of the
     id, except those of more than ``longest_learnt`` characters.  Every document is scored over its whole text;
     null and empty texts score 0.  Spans count characters, and the end is exclusive.
     """
     known = labelled.where("toxic is not null").select("doc_id", "toxic")
-    chosen = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id")
-              .limit(most_labelled * (2 - label)) for label in (0, 1)]
+    clean, rude = (chosen(known.where(F.col("toxic") == label), most_labelled * (2 - label)) for label in (0, 1))
     sample = (documents.select("doc_id", "text").where(F.length("text") <= longest_learnt)
-              .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").orderBy("doc_id").collect())
+              .join(F.broadcast(clean.unionByName(rude)), "doc_id").orderBy("doc_id").collect())
     texts, toxic = [r.text for r in sample], np.array([r.toxic == 1 for r in sample], bool)
     tagger = fit_tagger(texts, toxic)
     set_cut(tagger, texts, toxic, threshold)

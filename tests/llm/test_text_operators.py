@@ -180,7 +180,7 @@ def test_learnt_scores_on_held_out_rows(spark, documents):
     known, asked = rows.where("doc_id < 300"), rows.where("doc_id >= 300").select("doc_id", "quality", "toxic")
     score = quality_ranking.quality_scores(text_counts(rows), known).join(asked, "doc_id").collect()
     assert np.mean([r.predicted == r.quality for r in score]) > 0.95
-    kept = quality_rules.rule_verdicts(rows.select("doc_id", "text"), known).join(asked, "doc_id").collect()
+    kept = quality_rules.rule_verdicts(rows.select("doc_id", "text"), known, most_lost=0.05).join(asked, "doc_id").collect()
     assert np.mean([r.kept == (r.quality == 1) for r in kept]) > 0.9
     found = toxic_spans.toxicity(rows.select("doc_id", "text"), known).join(asked, "doc_id").collect()
     assert np.mean([r.predicted == r.toxic for r in found]) > 0.95
