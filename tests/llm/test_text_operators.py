@@ -1,6 +1,5 @@
 """Text operators against plain versions, on small made-up texts with odd cases."""
 
-import hashlib
 import os
 import re
 import zlib
