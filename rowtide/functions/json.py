@@ -8,9 +8,15 @@ also checks that the text holds exactly one JSON value.
 
 from __future__ import annotations
 
+import json
+import re
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# JSON text cut into strings, marks, and bare words (numbers, true, false, null).
+JSON_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[{}\[\],:]|[^ \t\n\r{}\[\],:"]++'
+
 
 def accept_repeated_names(spark: SparkSession) -> None:
     """Let objects that name a field twice count as JSON; the last value holds."""
@@ -108,17 +114,46 @@ def field_kind(v: Column, field: str) -> Column:
         F.coalesce(variant_kind(f), F.lit("missing")))
 
 
-def field_text(v: Column, field: str) -> Column:
+def member_token(text: Column, field: str) -> Column:
+    """The first token of the top-level field ``field`` as written in the JSON object ``text``.
+
+    That is the whole value for numbers.  A VARIANT and Spark's JSON readers
+    give ``1.50`` as ``1.5``; this walks the tokens instead, which costs more, so
+    callers ask for it only where a number is at stake.  Of a repeated field the
+    last one counts.
+    """
+    plain = json.dumps(field, ensure_ascii=False)
+
+    def step(state: Column, token: Column) -> Column:
+        name = state["name"]
+        named = (name == plain) | (name.contains("\\") & F.coalesce(
+            F.get_json_object(F.concat(F.lit('{"k":'), name, F.lit("}")), "$.k") == field, F.lit(False)))
+        found = (state["depth"] == 1) & (state["last"] == ":") & named
+        depth = state["depth"] + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        return F.struct(depth.alias("depth"), state["last"].alias("name"), token.alias("last"),
+                        F.when(found, token).otherwise(state["found"]).alias("found"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("name"), F.lit("").alias("last"),
+                     F.lit(None).cast("string").alias("found"))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(JSON_TOKEN), F.lit(0)), start, step,
+                       lambda state: state["found"])
+
+
+def field_text(v: Column, field: str, text: Column | None = None) -> Column:
     """Text of a top-level field, never null.
 
     A string gives its text unchanged; a number or boolean its JSON text; JSON
     null the text ``null``; a missing field, object, array or a literal-null
-    value gives the empty string.
+    value gives the empty string.  With the value's ``text``, numbers are given
+    as written there (``1.50``), else in their shortest form.
     """
     f = json_field(v, field)
     kind = variant_kind(f)
+    out = F.when(kind == "string", F.try_variant_get(f, "$", "string"))
+    if text is not None:
+        out = out.when(kind == "number", member_token(text, field))
     return (
-        F.when(kind == "string", F.try_variant_get(f, "$", "string"))
+        out
         .when(kind.isin("number", "boolean"), F.to_json(f))
         .when(kind == "null", F.lit("null"))
         .otherwise(F.lit(""))
@@ -130,25 +165,33 @@ def field_text_or_null(v: Column, field: str, text: Column | None = None) -> Col
     null for JSON null or a missing field.
 
     A VARIANT keeps object keys sorted; when the value's ``text`` is given,
-    objects and arrays are rendered from it instead, keeping their key order.
+    objects and arrays are rendered from it instead, keeping their key order, and
+    numbers are given as written.
     """
     f = json_field(v, field)
     kind = variant_kind(f)
-    container = F.to_json(f)
+    container = number = F.to_json(f)
     if text is not None:
         path = f"$.{field}" if _plain(field) else f"$['{field}']"
         container = F.coalesce(F.get_json_object(text, path), F.to_json(f))
+        number = member_token(text, field)
     return (
         F.when(kind == "string", F.try_variant_get(f, "$", "string"))
         .when(kind.isNull() | (kind == "null"), F.lit(None).cast("string"))
         .when(kind.isin("object", "array"), container)
+        .when(kind == "number", number)
         .otherwise(F.to_json(f))
     )
 
 
-def field_integer(v: Column, field: str, cast: str = "bigint") -> Column:
-    """A field that is a JSON integer, else null."""
+def field_integer(v: Column, field: str, text: Column, cast: str = "bigint") -> Column:
+    """A field that is a JSON integer, else null; ``7.0`` is none, though it equals one.
+
+    Only values whose ``text`` may hold such a number in the field are read token by token.
+    """
     f = json_field(v, field)
     schema = F.schema_of_variant(f)
     is_int = schema.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | schema.rlike("^DECIMAL\\([0-9]+,0\\)$")
-    return F.when(is_int, F.try_variant_get(f, "$", cast))
+    fraction = re.escape(json.dumps(field, ensure_ascii=False)) + r"[ \t\n\r]*:[ \t\n\r]*-?[0-9]+[.eE]"
+    written = F.when(text.rlike(fraction) | text.contains("\\u"), member_token(text, field))
+    return F.when(is_int & (written.isNull() | written.rlike("^-?[0-9]+$")), F.try_variant_get(f, "$", cast))

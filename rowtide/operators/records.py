@@ -84,24 +84,36 @@ def event_ms(v: Column, field: str = TIME_FIELD) -> Column:
     return T.wire_time_ms(text)
 
 
+def record_name(field: str = NAME_FIELD, parsed: str = "v") -> Column:
+    """The dedup name of a record whose value was parsed into the column ``parsed``."""
+    return J.field_text(F.col(parsed), field, J.value_text(F.col("value")))
+
+
 def decode_records(df: DataFrame, name_field: str = NAME_FIELD, time_field: str = TIME_FIELD,
                    keep: list[str] | None = None, distinct: bool = True) -> DataFrame:
     """Records with a valid JSON value, each with its dedup ``name`` and ``event_ms``.
 
     Tombstones and values that are not valid UTF-8 JSON are left out (see
-    ``quarantine`` for the latter).  Full repeats count once.  ``name`` is never
+    ``quarantine`` for the latter).  Full repeats count once, unless ``distinct``
+    is false: then they stay, for callers that drop them later.  ``name`` is never
     null; ``event_ms`` is null for untimed records.
+
+    Where ``keep`` leaves out the value, it is parsed where it is read, and only
+    the narrow rows are shuffled.
     """
     cols = keep if keep is not None else ENVELOPE
-    parsed = with_parsed_value(distinct_records(df).where(F.col("value").isNotNull()))
-    return (parsed.where(F.col("v").isNotNull())
-            .select(*cols, J.field_text(F.col("v"), name_field).alias("name"),
-                    event_ms(F.col("v"), time_field).alias("event_ms")))
+    rows = df.where(F.col("value").isNotNull())
+    wide = "value" in cols
+    if distinct and wide:
+        rows = distinct_records(rows)
+    out = with_parsed_value(rows).select(
+        *cols, record_name(name_field).alias("name"),
+        event_ms(F.col("v"), time_field).alias("event_ms"))
+    return distinct_records(out) if distinct and not wide else out
 
 
 def quarantine(df: DataFrame) -> DataFrame:
     """Records whose non-null value is not valid UTF-8 JSON, with the reason."""
-    reason = J.bad_json_reason(F.col("value"))
     base = distinct_records(df).where(F.col("value").isNotNull()).select(
         *POSITION, F.col("value").alias("raw"))
     return computed_once(base, F.col("reason").isNotNull(),

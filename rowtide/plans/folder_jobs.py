@@ -11,11 +11,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.operators.records import POSITION
 from rowtide.plans import history as H
 from rowtide.plans import record_views as V
 from rowtide.plans import source_jobs as S
 from rowtide.plans import suppression as D
 from rowtide.plans import topic_reports as P
+from rowtide.session import scratch_folder
 from rowtide.sources import topics as TP
 from rowtide.sources.tables import read_table, table_files
 
@@ -76,7 +78,7 @@ def route_partition_counts(spark, folder):
 
 def reprocess_topic_from_start(spark, folder):
     """The stream job re-run as a batch from the first offsets with fresh state, routed."""
-    return D.reprocess_topic_from_start(_changes(spark, folder))
+    return D.write_reprocessed_topic(_changes(spark, folder), scratch_folder(spark, "reprocessed"))
 
 
 def dedup_state_export(spark, folder):
@@ -96,9 +98,11 @@ def dedup_arrival_order(spark, folder):
 
 def resume_from_group_offsets(spark, folder):
     """Suppress and route the records after a consumer group's positions, from saved anchors."""
-    return D.resume_from_group_offsets(_changes(spark, folder),
-                                       read_table(spark, folder, "group_offsets"),
-                                       read_table(spark, folder, "dedup_anchors"), ROUTER_GROUP)
+    home = scratch_folder(spark, "resume")
+    read_table(spark, folder, "group_offsets").write.parquet(f"{home}/group_offsets")
+    return D.run_resume_from_group_offsets(
+        _changes(spark, folder), f"{home}/group_offsets", read_table(spark, folder, "dedup_anchors"),
+        ROUTER_GROUP, home).drop("event_ms")
 
 
 # ----- record views -----
@@ -145,7 +149,11 @@ def quarantine_malformed_records(spark, folder):
 
 def scrub_passwords_backfill(spark, folder):
     """Every record with the PASSWORD field removed from its value."""
-    return V.scrub_passwords_backfill(_changes(spark, folder))
+    out = scratch_folder(spark, "scrubbed")
+    left = V.write_scrubbed_topic(_changes(spark, folder), out)
+    if left:
+        raise ValueError(f"{left} values still hold a PASSWORD field")
+    return TP.read_topic_folder(spark, out).select(*POSITION, "key", "value", "timestamp")
 
 
 def event_time_parse_failures(spark, folder):
@@ -339,8 +347,11 @@ def incremental_extract(spark, folder):
 
 def ingest_users_to_topic(spark, folder):
     """The rows after the saved cursor shaped into keyed JSON records for the topic."""
-    return S.ingest_users_to_topic(_users(spark, folder),
-                                   read_table(spark, folder, "source_offsets"))
+    home = scratch_folder(spark, "ingest")
+    read_table(spark, folder, "source_offsets").write.parquet(f"{home}/source_offsets")
+    S.run_ingest_poll(spark, _users(spark, folder), f"{home}/source_offsets", f"{home}/topic",
+                      S.EXTRACT_UNTIL)
+    return S.ingested_records(spark, f"{home}/topic")
 
 
 def table_scan_to_topics(spark, folder):
@@ -374,7 +385,6 @@ def user_scd2_history(spark, folder):
 # ----- streams -----
 
 def _stream(spark, folder, name, **kwargs):
-    from rowtide.session import scratch_folder
     from rowtide.streaming.dedup_stream import read_stream_output, start_suppression_stream
 
     out, ckpt = scratch_folder(spark, f"{name}-out"), scratch_folder(spark, f"{name}-ckpt")
@@ -391,7 +401,6 @@ def dedup_stream(spark, folder):
 
 def dedup_stream_metrics(spark, folder):
     """Run the stream job over the topic and report per-batch throughput and state size."""
-    from rowtide.session import scratch_folder
     from rowtide.streaming.dedup_stream import read_stream_metrics, start_suppression_stream
 
     out, ckpt = scratch_folder(spark, "metrics-out"), scratch_folder(spark, "metrics-ckpt")
@@ -414,7 +423,6 @@ def dedup_route_stream(spark, folder):
 
 def topic_read_envelope(spark, folder):
     """Every row of the topic read as a stream and delivered unchanged."""
-    from rowtide.session import scratch_folder
     from rowtide.streaming.topic_copy import read_copied, start_topic_copy
 
     out, ckpt = scratch_folder(spark, "topic-copy-out"), scratch_folder(spark, "topic-copy-ckpt")
@@ -424,14 +432,11 @@ def topic_read_envelope(spark, folder):
 
 def topic_sink_partitioned(spark, folder):
     """Non-null records written by topic and partition and read back."""
-    from rowtide.session import scratch_folder
-
     return TP.topic_sink_partitioned(_changes(spark, folder), scratch_folder(spark, "topic-sink"))
 
 
 def avro_roundtrip(spark, folder):
     """The decoded records written as Avro and read back."""
-    from rowtide.session import scratch_folder
     from rowtide.sources.avro import roundtrip
 
     return roundtrip(V.json_decode_records(_changes(spark, folder)),
@@ -445,7 +450,6 @@ def dedup_segment_retention(spark, folder):
 
 def dedup_stream_state_store(spark, folder):
     """The stream job with state in Spark's state store and a per-batch watermark."""
-    from rowtide.session import scratch_folder
     from rowtide.streaming.keyed_suppression import read_keyed_output, start_keyed_suppression_stream
 
     out, ckpt = scratch_folder(spark, "keyed-out"), scratch_folder(spark, "keyed-ckpt")

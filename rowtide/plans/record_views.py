@@ -9,14 +9,16 @@ values that hold the field.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.functions import json as J
+from rowtide.functions.json_text import without_member
 from rowtide.functions.routing import java_string_hash, route_by_initial
 from rowtide.functions.times import parse_wire_time
 from rowtide.operators.records import (
+    NAME_FIELD,
     POSITION,
     TIME_FIELD,
     computed_once,
@@ -24,35 +26,36 @@ from rowtide.operators.records import (
     event_ms,
     event_time_kind,
     quarantine,
+    record_name,
     with_parsed_value,
 )
+from rowtide.session import ship_package
 
 
-def parsed_records(change_records: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Distinct records with a non-null value that is valid UTF-8 JSON, plus ``v``.
+def record_view(change_records: DataFrame, *columns: Column, objects: bool = False) -> DataFrame:
+    """Position and ``columns`` of every record whose value is valid UTF-8 JSON, once each.
 
-    ``columns`` narrows the envelope columns read (position and value always
-    come along); full repeats are equal in every column, so the distinct over
-    the narrower rows is the same.
+    The columns may use the envelope and ``v``, the parsed value.  They are made
+    where the rows are read, so the value bytes are not shuffled.  ``objects``
+    leaves out values that are not JSON objects.
     """
-    cols = list(dict.fromkeys((columns or change_records.columns) + POSITION + ["value"]))
-    base = distinct_records(change_records.select(*cols)).where(F.col("value").isNotNull())
-    return with_parsed_value(base)
+    parsed = with_parsed_value(change_records.where(F.col("value").isNotNull()))
+    if objects:
+        parsed = parsed.where(J.is_json_object(F.col("v")))
+    return distinct_records(parsed.select(*POSITION, *columns))
 
 
-def json_field_text(change_records: DataFrame, field: str = "USERNAME") -> DataFrame:
+def json_field_text(change_records: DataFrame, field: str = NAME_FIELD) -> DataFrame:
     """The dedup and routing name of every record, with the kind of JSON it came from."""
-    v = F.col("v")
-    return parsed_records(change_records, POSITION).select(
-        *POSITION, J.field_text(v, field).alias("name"), J.field_kind(v, field).alias("kind"))
+    return record_view(change_records, record_name(field).alias("name"),
+                       J.field_kind(F.col("v"), field).alias("kind"))
 
 
 def extract_event_time(change_records: DataFrame) -> DataFrame:
     """Event time in epoch milliseconds (0 when it does not parse) and whether it parsed."""
     ms = event_ms(F.col("v"))
-    return parsed_records(change_records, POSITION).select(
-        *POSITION, F.coalesce(ms, F.lit(0)).cast("bigint").alias("event_ms"),
-        ms.isNotNull().alias("parsed"))
+    return record_view(change_records, F.coalesce(ms, F.lit(0)).cast("bigint").alias("event_ms"),
+                       ms.isNotNull().alias("parsed"))
 
 
 # Known fields of a change value, as (output column, field name).
@@ -61,16 +64,20 @@ DECODED_TEXT_FIELDS = [("USERNAME", "USERNAME"), ("PASSWORD", "PASSWORD"),
 
 
 def json_decode_records(change_records: DataFrame) -> DataFrame:
-    """Typed columns of the known fields of every JSON-object value, raw bytes kept."""
-    v = F.col("v")
-    return (parsed_records(change_records, POSITION + ["key"]).where(J.is_json_object(v)).select(
+    """Typed columns of the known fields of every JSON-object value, raw bytes kept.
+
+    The result holds the value bytes, so copies are dropped before the columns are added.
+    """
+    v, text = F.col("v"), J.value_text(F.col("value"))
+    records = distinct_records(change_records.select(*POSITION, "key", "value")
+                               .where(F.col("value").isNotNull()))
+    return (with_parsed_value(records).where(J.is_json_object(v)).select(
         *POSITION,
         F.col("key").cast("string").alias("key_text"),
-        J.field_integer(v, "ID").alias("ID"),
-        *[J.field_text_or_null(v, f, F.col("value").cast("string")).alias(c)
-          for c, f in DECODED_TEXT_FIELDS],
-        J.field_integer(v, "partition", "int").alias("value_partition"),
-        J.field_text_or_null(v, "topic", F.col("value").cast("string")).alias("value_topic"),
+        J.field_integer(v, "ID", text).alias("ID"),
+        *[J.field_text_or_null(v, f, text).alias(c) for c, f in DECODED_TEXT_FIELDS],
+        J.field_integer(v, "partition", text, "int").alias("value_partition"),
+        J.field_text_or_null(v, "topic", text).alias("value_topic"),
         F.col("value").alias("raw")))
 
 
@@ -79,10 +86,10 @@ def topic_to_flat_table(change_records: DataFrame) -> DataFrame:
     v = F.col("v")
     ms = event_ms(v)
     pw = J.variant_kind(J.json_field(v, "PASSWORD"))
-    return parsed_records(change_records, POSITION).select(
-        *POSITION,
-        J.field_integer(v, "ID").alias("id"),
-        J.field_text(v, "USERNAME").alias("name"),
+    return record_view(
+        change_records,
+        J.field_integer(v, "ID", J.value_text(F.col("value"))).alias("id"),
+        record_name().alias("name"),
         F.timestamp_millis(ms).alias("event_ts"),
         F.date_from_unix_date(F.floor(ms / 86_400_000).cast("int")).alias("event_date"),
         (J.is_json_object(v) & pw.isNotNull() & (pw != "null")).alias("has_password"))
@@ -97,15 +104,13 @@ def write_flat_table(change_records: DataFrame, out: str, quarantine_out: str) -
 
 def route_by_initial_view(change_records: DataFrame) -> DataFrame:
     """Output partition of every record by the initial of its name."""
-    name = J.field_text(F.col("v"), "USERNAME")
-    return parsed_records(change_records, POSITION).select(
-        *POSITION, name.alias("name"), route_by_initial(name).alias("out_partition"))
+    return record_view(change_records, record_name().alias("name")).withColumn(
+        "out_partition", route_by_initial(F.col("name")))
 
 
 def route_by_hash_view(change_records: DataFrame, num_partitions: int = 4) -> DataFrame:
     """Output partition of every record by the 32-bit hash of its upper-cased name."""
-    named = parsed_records(change_records, POSITION).select(
-        *POSITION, J.field_text(F.col("v"), "USERNAME").alias("name"))
+    named = record_view(change_records, record_name().alias("name"))
     hashed = named.withColumn("hash", java_string_hash(F.upper(F.col("name"))))
     return hashed.withColumn("out_partition",
                              F.pmod(F.col("hash"), F.lit(num_partitions)).cast("int"))
@@ -138,25 +143,19 @@ def split_quarantine(change_records: DataFrame, good_out: str, bad_out: str) ->
 
 
 def _drop_top_level_field(field: str):
-    """Pandas UDF removing one top-level field of JSON objects, keeping field order."""
-    import json
+    """Pandas UDF that cuts one top-level field out of JSON objects and leaves all other text."""
 
     @F.pandas_udf(T.BinaryType())
     def drop(values: pd.Series) -> pd.Series:
-        def one(b):
-            if b is None:
-                return None
-            obj = json.loads(bytes(b).decode("utf-8"))
-            obj.pop(field, None)
-            return json.dumps(obj, ensure_ascii=False, separators=(",", ":")).encode("utf-8")
-
-        return values.map(one)
+        return values.map(lambda b: None if b is None
+                          else without_member(bytes(b).decode("utf-8"), field).encode("utf-8"))
 
     return drop
 
 
 def scrub_field(change_records: DataFrame, field: str = "PASSWORD") -> DataFrame:
     """Every record with ``field`` removed from JSON-object values; others byte-equal."""
+    ship_package(change_records.sparkSession)
     v = J.strict_json(F.col("value"))
     has = F.coalesce(J.is_json_object(v) & J.json_field(v, field).isNotNull(), F.lit(False))
     base = computed_once(distinct_records(change_records), _has=has)
@@ -184,9 +183,8 @@ def write_scrubbed_topic(change_records: DataFrame, out: str, field: str = "PASS
 
 def event_time_field_kind(change_records: DataFrame) -> DataFrame:
     """Objects whose time field gives no event time, with the kind of failure."""
-    v = F.col("v")
-    return (parsed_records(change_records, POSITION).where(J.is_json_object(v))
-            .select(*POSITION, event_time_kind(v, TIME_FIELD).alias("kind"))
+    kind = event_time_kind(F.col("v"), TIME_FIELD)
+    return (record_view(change_records, kind.alias("kind"), objects=True)
             .where(F.col("kind").isNotNull()))
 
 

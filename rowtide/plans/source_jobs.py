@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from rowtide.functions.times import clock_ms, format_clock_time
 from rowtide.operators import reshape as R
+from rowtide.session import checkpoint_root
 from rowtide.sources import jdbc
 from rowtide.sources.topics import write_topic_folder
 
@@ -171,49 +172,38 @@ def incremental_extract(users: DataFrame, source_offsets: DataFrame,
     return jdbc.incremental_extract(users, cursor, until).select("ID", "USERNAME", "MODIFIED")
 
 
-def ingest_records(users: DataFrame, source_offsets: DataFrame,
-                   until: datetime = EXTRACT_UNTIL,
-                   connector: str = CURSOR_CONNECTOR) -> DataFrame:
-    """Changed rows after the cursor, shaped by the active chain as JSON records."""
-    cursor = jdbc.saved_cursor(source_offsets, connector)
-    changed = jdbc.incremental_extract(users, cursor, until)
-    out = _chain_json(changed, R.active_chain())
-    return out.select(F.col("key").cast("bigint").alias("ID"), "key", "value", "topic",
-                      "partition")
-
-
 def run_ingest_poll(spark: SparkSession, users: DataFrame, offsets_path: str, topic_path: str,
                     until: datetime, connector: str = CURSOR_CONNECTOR) -> jdbc.Cursor:
     """One poll: read after the saved cursor, write records, then save the new cursor.
 
-    The poll's output folder is named by its starting cursor, so a retried poll
-    replaces its own output; the cursor is saved only after the write, from the
-    rows written, and an empty poll keeps it.
+    The rows read are stored first.  Records and cursor both come from them, so a
+    row that changes during the poll is left to the next one.  The poll's output
+    folder is named by its starting cursor, so a retried poll replaces its own
+    output; an empty poll keeps the cursor.
     """
     import hashlib
 
-    offsets = spark.read.parquet(offsets_path)
-    cursor = jdbc.saved_cursor(offsets, connector)
-    changed = jdbc.incremental_extract(users, cursor, until)
+    checkpoint_root(spark)
+    cursor = jdbc.saved_cursor(spark.read.parquet(offsets_path), connector)
+    changed = jdbc.incremental_extract(users, cursor, until).checkpoint()
     records = _chain_json(changed, R.active_chain()).select(
         F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"),
         "topic", "partition")
     poll_id = hashlib.sha1(repr(cursor.as_row()).encode()).hexdigest()[:16]
-    out = f"{topic_path.rstrip('/')}/poll={poll_id}"
-    write_topic_folder(records, out)
-    written = spark.read.schema(records.schema).parquet(out)
-    emitted = written.select(F.get_json_object(F.col("value").cast("string"), "$.ID")
-                             .cast("bigint").alias("ID"))
-    ids = changed.select("ID", "MODIFIED").join(emitted, "ID", "left_semi")
-    new_cursor = jdbc.next_cursor(ids, cursor)
+    write_topic_folder(records, f"{topic_path.rstrip('/')}/poll={poll_id}")
+    new_cursor = jdbc.next_cursor(changed, cursor)
     if new_cursor != cursor:
         jdbc.save_cursor(spark, offsets_path, connector, new_cursor)
     return new_cursor
 
 
-def ingest_users_to_topic(users: DataFrame, source_offsets: DataFrame) -> DataFrame:
-    """The rows after the saved cursor as keyed JSON records with topic and partition."""
-    return ingest_records(users, source_offsets)
+def ingested_records(spark: SparkSession, topic_path: str) -> DataFrame:
+    """The records that polls wrote to ``topic_path``, with their ID and texts."""
+    schema = "key binary, value binary, poll string, topic string, partition int"
+    key = F.col("key").cast("string")
+    return spark.read.schema(schema).parquet(topic_path).select(
+        key.cast("bigint").alias("ID"), key.alias("key"), F.col("value").cast("string").alias("value"),
+        "topic", "partition")
 
 
 def table_scan_to_topics(tables: dict[str, DataFrame], prefix: str = CONNECT_TOPIC) -> DataFrame:

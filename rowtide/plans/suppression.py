@@ -22,10 +22,19 @@ from rowtide.operators.records import (
     TIME_FIELD,
     decode_records,
     distinct_records,
+    event_ms,
+    record_name,
+    with_parsed_value,
 )
 from rowtide.operators.ordered import sorted_chunks
 from rowtide.operators.suppress import (DEFAULT_RADIUS_MS, anchor_decisions, block_near,
                                        chunk_decisions)
+from rowtide.session import checkpoint_root
+from rowtide.sources.topics import (
+    from_group_positions,
+    latest_group_positions,
+    next_group_positions,
+)
 
 OUTPUT_TOPIC = "testout"
 KEPT_COLUMNS = ["topic", "partition", "offset", "name", "event_ms", "value"]
@@ -135,21 +144,19 @@ def decision_labels(change_records: DataFrame, radius: int = DEFAULT_RADIUS_MS)
     """One decision per distinct record: tombstone, malformed, null_value, bad_time,
     kept or duplicate.
 
-    The ordered scan decides every decodable record (values are parsed once);
-    records it did not see are tombstones or malformed, and among untimed ones a
-    value whose text is the literal ``null`` is told apart without parsing again.
+    Records without an event time get their label while they are parsed.  It rides
+    through the ordered scan, which decides the timed ones and drops copies, so
+    nothing is joined back.
     """
-    narrow = decode_records(change_records, keep=list(POSITION), distinct=False)
-    decisions = suppression_decisions(narrow, radius).select(*POSITION, "event_ms", "kept")
-    raw = distinct_records(change_records.select(*POSITION, "value"))
-    literal_null = F.col("value").cast("string").rlike("^[ \\t\\n\\r]*null[ \\t\\n\\r]*$")
-    j = raw.join(decisions, POSITION, "left")
-    label = (F.when(F.col("value").isNull(), "tombstone")
-             .when(F.col("kept").isNull(), "malformed")
-             .when(F.col("event_ms").isNull() & literal_null, "null_value")
-             .when(F.col("event_ms").isNull(), "bad_time")
-             .when(F.col("kept"), "kept").otherwise("duplicate"))
-    return j.select(*POSITION, label.alias("decision"))
+    v, ms = F.col("v"), event_ms(F.col("v"))
+    untimed = (F.when(F.col("value").isNull(), "tombstone").when(v.isNull(), "malformed")
+               .when(F.is_variant_null(v), "null_value").when(ms.isNull(), "bad_time"))
+    rows = with_parsed_value(change_records, keep_invalid=True).select(
+        *POSITION, F.coalesce(record_name(), F.lit("")).alias("name"), ms.alias("event_ms"),
+        untimed.alias("label"))
+    decided = suppression_decisions(rows, radius, tiebreak=[*POSITION, "label"])
+    label = F.coalesce("label", F.when(F.col("kept"), "kept").otherwise("duplicate"))
+    return decided.select(*POSITION, label.alias("decision"))
 
 
 def dedup_audit(change_records: DataFrame, radius: int = DEFAULT_RADIUS_MS) -> DataFrame:
@@ -226,6 +233,13 @@ def reprocess_topic_from_start(change_records: DataFrame,
             .select(*POSITION, "key", "value", "out_topic", "out_partition"))
 
 
+def write_reprocessed_topic(change_records: DataFrame, out: str,
+                            radius: int = DEFAULT_RADIUS_MS) -> DataFrame:
+    """Reprocess the topic from its start into ``out``, replacing that folder as a whole."""
+    reprocess_topic_from_start(change_records, radius).write.mode("overwrite").parquet(out)
+    return change_records.sparkSession.read.parquet(out)
+
+
 def dedup_state_export(change_records: DataFrame, radius: int = DEFAULT_RADIUS_MS,
                        horizon_ms: int = 600_000) -> DataFrame:
     """Live anchors per name after a batch run, in the saved-state layout.
@@ -344,7 +358,8 @@ def arrival_order_decisions(records: DataFrame, radius: int = DEFAULT_RADIUS_MS,
 def dedup_arrival_order(change_records: DataFrame, radius: int = DEFAULT_RADIUS_MS) -> DataFrame:
     """Kept records when the out-of-order log is replayed in arrival order."""
     records = decode_records(change_records)
-    decisions = arrival_order_decisions(records, radius)
+    narrow = decode_records(change_records, keep=[*POSITION, "timestamp"], distinct=False)
+    decisions = arrival_order_decisions(narrow, radius)
     return with_decisions(records, decisions).where("kept").select(*KEPT_COLUMNS)
 
 
@@ -353,8 +368,6 @@ def resume_from_group_offsets(change_records: DataFrame, group_offsets: DataFram
                               radius: int = DEFAULT_RADIUS_MS) -> DataFrame:
     """Suppress and route the records after a group's committed positions, starting
     from the saved anchors."""
-    from rowtide.sources.topics import from_group_positions
-
     pending = from_group_positions(change_records, group_offsets, group_id)
     kept = suppression_flags(pending, radius,
                              saved_anchors=saved_anchor_rows(anchors_table)).where("kept")
@@ -363,18 +376,47 @@ def resume_from_group_offsets(change_records: DataFrame, group_offsets: DataFram
 
 def run_resume_from_group_offsets(change_records: DataFrame, group_offsets_path: str,
                                   anchors_table: DataFrame, group_id: str, out: str,
-                                  radius: int = DEFAULT_RADIUS_MS) -> DataFrame:
-    """Write the routed output, then commit the next positions (never before)."""
-    from rowtide.sources.topics import from_group_positions, next_group_positions
-
+                                  radius: int = DEFAULT_RADIUS_MS,
+                                  horizon_ms: int = 600_000) -> DataFrame:
+    """Suppress and route what arrived since a group's last commit, then commit.
+
+    Each run writes its kept records and the anchors that are still live to folders
+    of its own, ``out/records/run=...`` and ``out/anchors/run=...``.  A run is named
+    by the positions it starts from, so a retry replaces what a failed run left.
+    The commit comes last and names the run in its metadata; the next run takes
+    its anchors from there.  The first run takes them from ``anchors_table``.
+
+    Records that arrive during the run wait for the next one.  Returns the kept
+    records of this run.
+    """
     spark = change_records.sparkSession
+    checkpoint_root(spark)
     offsets = spark.read.parquet(group_offsets_path)
+    start = F.to_json(F.sort_array(F.collect_list(F.struct("topic", "partition", "committed_offset"))))
+    run = "run=" + latest_group_positions(offsets, group_id).agg(F.sha2(start, 256)).first()[0][:16]
+    last = (offsets.where((F.col("group_id") == group_id) & F.col("metadata").startswith("run="))
+            .agg(F.max_by("metadata", "committed_at")).first()[0])
+    anchors = saved_anchor_rows(spark.read.parquet(f"{out}/anchors/{last}") if last else anchors_table)
+
     pending = from_group_positions(change_records, offsets, group_id)
-    result = resume_from_group_offsets(change_records, offsets, anchors_table, group_id, radius)
-    result.write.mode("overwrite").parquet(out)
-    commits = next_group_positions(pending, group_id)
+    # One row per topic partition, fixed now: the topic may grow while the run goes on.
+    commits = next_group_positions(pending, group_id, note=run).checkpoint()
+    ends = commits.select("topic", "partition", F.col("committed_offset").alias("_end"))
+    pending = (pending.join(F.broadcast(ends), ["topic", "partition"])
+               .where(F.col("offset") < F.col("_end")).drop("_end"))
+    flags = suppression_flags(pending, radius, saved_anchors=anchors).where("kept")
+    (flags.select(*POSITION, "name", route_by_initial(F.col("name")).alias("out_partition"), "event_ms")
+     .write.mode("overwrite").parquet(f"{out}/records/{run}"))
+
+    kept = spark.read.parquet(f"{out}/records/{run}")
+    live = (kept.where(F.col("event_ms").isNotNull())
+            .select("name", F.col("event_ms").alias("anchor")).unionByName(anchors))
+    watermark = live.agg(F.max("anchor") - horizon_ms).scalar()
+    (live.where(F.col("anchor") + radius >= watermark).groupBy(F.col("name").alias("username"))
+     .agg(F.sort_array(F.collect_set("anchor")).alias("anchors"))
+     .write.mode("overwrite").parquet(f"{out}/anchors/{run}"))
     commits.write.mode("append").parquet(group_offsets_path)
-    return spark.read.parquet(out)
+    return kept
 
 
 SEGMENT_MS = 600_000
@@ -443,7 +485,7 @@ def dedup_segment_retention(change_records: DataFrame,
                               radius: int = DEFAULT_RADIUS_MS) -> DataFrame:
     """Kept records under per-partition state with segment-based expiry."""
     records = decode_records(change_records)
-    narrow = decode_records(change_records, keep=list(POSITION), distinct=False)
+    narrow = decode_records(change_records, keep=list(POSITION))
     decisions = segment_retention_decisions(narrow, radius)
     return with_decisions(records, decisions).where("kept").select(*KEPT_COLUMNS)
 

@@ -18,17 +18,27 @@ from pyspark.sql import types as T
 from rowtide.functions import json as J
 from rowtide.functions.times import utc_hour
 from rowtide.operators.ordered import with_max_before, with_previous
-from rowtide.operators.records import POSITION, computed_once, distinct_records, event_ms, key_id
-from rowtide.plans.record_views import parsed_records
+from rowtide.operators.records import (
+    POSITION,
+    computed_once,
+    distinct_records,
+    event_ms,
+    key_id,
+    record_name,
+    with_parsed_value,
+)
+from rowtide.plans.record_views import record_view
 
 LATE_HORIZON_MS = 600_000
 
 
 def topic_partition_stats(change_records: DataFrame) -> DataFrame:
     """Records, tombstones, null keys, distinct keys, offset and time range per partition."""
-    return distinct_records(change_records).groupBy("topic", "partition").agg(
+    records = distinct_records(change_records.select(
+        *POSITION, "key", "timestamp", F.col("value").isNull().alias("tombstone")))
+    return records.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("value").isNull()).alias("tombstones"),
+        F.count_if("tombstone").alias("tombstones"),
         F.count_if(F.col("key").isNull()).alias("null_keys"),
         F.count_distinct("key").alias("distinct_keys"),
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
@@ -52,7 +62,7 @@ def compact_topic_latest(change_records: DataFrame) -> DataFrame:
 
 def key_partition_spread(change_records: DataFrame) -> DataFrame:
     """Keys seen in more than one partition of a topic."""
-    return (distinct_records(change_records).where(F.col("key").isNotNull())
+    return (distinct_records(change_records.select(*POSITION, "key")).where(F.col("key").isNotNull())
             .groupBy("topic", "key")
             .agg(F.sort_array(F.collect_set("partition")).alias("partitions"),
                  F.count(F.lit(1)).alias("records"))
@@ -90,10 +100,8 @@ def offset_gap_report(change_records: DataFrame) -> DataFrame:
 def late_arrivals_report(change_records: DataFrame,
                          horizon_ms: int = LATE_HORIZON_MS) -> DataFrame:
     """Timed records more than ``horizon_ms`` behind earlier records of their partition."""
-    v = F.col("v")
-    timed = (parsed_records(change_records, POSITION).where(J.is_json_object(v))
-             .select(*POSITION, J.field_text(v, "USERNAME").alias("name"),
-                     event_ms(v).alias("event_ms"))
+    timed = (record_view(change_records, record_name().alias("name"),
+                         event_ms(F.col("v")).alias("event_ms"), objects=True)
              .where(F.col("event_ms").isNotNull()))
     high = with_max_before(timed, ["topic", "partition"], ["offset"], "event_ms", out="high",
                            carry=["name"])
@@ -103,31 +111,32 @@ def late_arrivals_report(change_records: DataFrame,
 
 def value_schema_drift(change_records: DataFrame) -> DataFrame:
     """Top-level fields of object values by JSON type, with counts and first and last time."""
-    objects = parsed_records(change_records, ["timestamp"]).where(J.is_json_object(F.col("v")))
-    fields = objects.select(
-        "timestamp",
-        F.explode(F.try_variant_get(F.col("v"), "$", "map<string,variant>")).alias("field", "fv"))
-    return (fields.groupBy("field", J.variant_kind(F.col("fv")).alias("json_type"))
+    members = F.map_entries(F.try_variant_get(F.col("v"), "$", "map<string,variant>"))
+    kinds = F.transform(members, lambda m: F.struct(
+        m["key"].alias("field"), J.variant_kind(m["value"]).alias("json_type")))
+    fields = record_view(change_records, F.col("timestamp"), kinds.alias("kinds"),
+                         objects=True).select("timestamp", F.inline("kinds"))
+    return (fields.groupBy("field", "json_type")
             .agg(F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_seen"),
                  F.max("timestamp").alias("last_seen")))
 
 
 def password_exposure_scan(change_records: DataFrame, field: str = "PASSWORD") -> DataFrame:
     """Records per topic partition that still carry a non-empty credential field."""
-    base = distinct_records(change_records)
-    v = J.strict_json(F.col("value"))
+    v = F.col("v")
     f = J.json_field(v, field)
     text = F.when(J.variant_kind(f) == "string", F.try_variant_get(f, "$", "string"))
     exposed = F.coalesce(J.is_json_object(v) & (F.length(text) > 0), F.lit(False))
-    return (base.withColumn("_exposed", exposed).groupBy("topic", "partition")
+    records = distinct_records(with_parsed_value(change_records, keep_invalid=True)
+                               .select(*POSITION, "key", exposed.alias("_exposed")))
+    return (records.groupBy("topic", "partition")
             .agg(F.count_if("_exposed").alias("exposed"),
                  F.count_distinct(F.when(F.col("_exposed"), F.col("key"))).alias("exposed_keys")))
 
 
 def named_records(change_records: DataFrame) -> DataFrame:
     """Decodable records with their name and producer time."""
-    return parsed_records(change_records, ["timestamp"]).select(
-        *POSITION, "timestamp", J.field_text(F.col("v"), "USERNAME").alias("name"))
+    return record_view(change_records, F.col("timestamp"), record_name().alias("name"))
 
 
 def name_counts(change_records: DataFrame) -> DataFrame:
@@ -181,9 +190,8 @@ def approx_distinct_names_hourly(change_records: DataFrame, rsd: float = 0.01) -
 def approx_event_lag_quantiles(change_records: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of producer time minus event time per partition
     (rank error about ``1 / accuracy`` of the partition's records)."""
-    timed = (parsed_records(change_records, ["timestamp"])
-             .select("topic", "partition",
-                     (F.unix_millis("timestamp") - event_ms(F.col("v"))).alias("lag_ms"))
+    lag = F.unix_millis("timestamp") - event_ms(F.col("v"))
+    timed = (record_view(change_records, lag.alias("lag_ms"))
              .where(F.col("lag_ms").isNotNull()))
     q = F.percentile_approx("lag_ms", [0.5, 0.9, 0.99], accuracy)
     return (timed.groupBy("topic", "partition")

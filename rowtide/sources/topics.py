@@ -61,7 +61,9 @@ def read_topic_stream(spark: SparkSession, source: str | DataFrame,
 
 def read_topic_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read a topic folder written by ``write_topic_folder`` (batch)."""
-    return spark.read.parquet(path)
+    types = {f.name: f for f in spark.read.parquet(path).schema} | {
+        f.name: f for f in ENVELOPE_SCHEMA if f.name in ("topic", "partition")}
+    return spark.read.schema(T.StructType(list(types.values()))).parquet(path)
 
 
 def write_topic_folder(records: DataFrame, path: str, topic: str | None = None) -> None:
@@ -129,12 +131,12 @@ def from_group_positions(change_records: DataFrame, group_offsets: DataFrame,
             .where(F.col("_pos").isNull() | (F.col("offset") >= F.col("_pos"))).drop("_pos"))
 
 
-def next_group_positions(processed: DataFrame, group_id: str) -> DataFrame:
-    """Commit rows for the positions after the processed records."""
+def next_group_positions(processed: DataFrame, group_id: str, note: str | None = None) -> DataFrame:
+    """Commit rows for the positions after the processed records, with ``note`` as metadata."""
     return processed.groupBy("topic", "partition").agg(
         (F.max("offset") + 1).alias("committed_offset")).select(
         F.lit(group_id).alias("group_id"), "topic", "partition", "committed_offset",
-        F.current_timestamp().alias("committed_at"), F.lit(None).cast("string").alias("metadata"))
+        F.current_timestamp().alias("committed_at"), F.lit(note).cast("string").alias("metadata"))
 
 
 # Expected-result SQL (DuckDB dialect) for the topic readers above.

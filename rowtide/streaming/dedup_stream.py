@@ -39,7 +39,7 @@ from rowtide.functions import json as J
 from rowtide.functions.routing import route_by_initial
 from rowtide.operators.bursts import HOT_KEY_ROWS
 from rowtide.operators.ordered import with_max_before
-from rowtide.operators.records import POSITION, event_ms, with_parsed_value
+from rowtide.operators.records import POSITION, event_ms, record_name, with_parsed_value
 from rowtide.session import ship_package
 from rowtide.sources.topics import read_topic_stream
 
@@ -220,7 +220,7 @@ class SuppressionSink:
             *POSITION, F.col("value").alias("raw"), J.bad_json_reason(F.col("value")).alias("reason"))
         self._write(bad.withColumn("batch", F.lit(batch_id)), f"{self.out}/quarantine", ["batch"])
         recs = tagged.where(F.col("_v").isNotNull()).select(
-            "key", "value", *ARRIVAL, J.field_text(F.col("_v"), "USERNAME").alias("name"),
+            "key", "value", *ARRIVAL, record_name(parsed="_v").alias("name"),
             event_ms(F.col("_v")).alias("event_ms"))
         timed = recs.where(F.col("event_ms").isNotNull())
         mb = with_max_before(timed.select(*ARRIVAL, "event_ms"), [], ARRIVAL, "event_ms",

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rowtide.functions import json as J
-from rowtide.operators.records import POSITION, event_ms, with_parsed_value
+from rowtide.operators.records import POSITION, event_ms, record_name, with_parsed_value
 from rowtide.session import ship_package
 from rowtide.sources.topics import read_topic_stream
 
@@ -90,7 +90,7 @@ def start_keyed_suppression_stream(spark: SparkSession, source: str | DataFrame,
     ship_package(spark)
     records = read_topic_stream(spark, source, max_files_per_trigger).dropDuplicates(POSITION)
     decoded = with_parsed_value(records.where(F.col("value").isNotNull()))
-    recs = decoded.select(*ARRIVAL, "value", J.field_text(F.col("v"), "USERNAME").alias("name"),
+    recs = decoded.select(*ARRIVAL, "value", record_name().alias("name"),
                           event_ms(F.col("v")).alias("event_ms"))
     timed = keyed_suppression(recs.where(F.col("event_ms").isNotNull()), radius, horizon)
     untimed = recs.where(F.col("event_ms").isNull()).select(*[f.name for f in _OUT.fields])

@@ -58,3 +58,27 @@ def test_decision_reports_do_not_join_the_records_back(spark, data_dir):
     scanned = {line.split("], ")[1].split(" at ")[0] for line in sweep.splitlines()
                if line.startswith("Arguments:") and "ExistingRDD" in line}
     assert len(scanned) == 1, scanned
+
+
+def test_views_without_values_do_not_shuffle_them(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    for job in (J.json_field_text, J.extract_event_time, J.route_by_initial, J.route_by_hash,
+                J.topic_to_flat_table, J.topic_partition_stats, J.late_arrivals_report,
+                J.value_schema_drift, J.hot_key_report, J.approx_event_lag_quantiles):
+        text = plan(job(spark, folder))
+        for part in text.split("\n\n"):
+            if ") Exchange" in part:
+                assert "value#" not in part, (job.__name__, part)
+
+
+def test_decision_reports_sort_rows_without_values(spark, data_dir, monkeypatch):
+    # The input of the chunked scan: its plan must not shuffle key or value bytes.
+    from rowtide.operators import suppress
+
+    seen = []
+    monkeypatch.setattr(suppress, "sorted_chunks", lambda df, *rest: seen.append(df) or 1 / 0)
+    folder = os.path.join(data_dir, "sf0.001")
+    for job in (J.dedup_batch, J.dedup_audit, J.dedup_rate_by_user, J.suppression_by_hour):
+        with contextlib.suppress(ZeroDivisionError):
+            job(spark, folder)
+        assert "Exchange" not in plan(seen.pop()), job.__name__

@@ -3,6 +3,7 @@
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from change_rows import change_row, frame, user_change
@@ -74,6 +75,72 @@ def test_resume_commits_after_output(spark, tmp_folder):
     assert latest.committed_offset == 52
 
 
+def test_two_resumes_equal_one_run(spark, tmp_folder):
+    # Made-up changes of one name every 100 s; the second half arrives after the first run.
+    rows = [user_change(i, "ann", i * 100_000, partition=i % 2) for i in range(40)]
+    anchors = spark.createDataFrame([], "username string, anchors array<bigint>")
+    none = ("group_id string, topic string, partition int, committed_offset bigint, "
+            "committed_at timestamp, metadata string")
+
+    def resume(name, records):
+        offsets = f"{tmp_folder}/{name}/offsets"
+        spark.createDataFrame([], none).write.mode("append").parquet(offsets)
+        out = S.run_resume_from_group_offsets(frame(spark, records), offsets, anchors, "g",
+                                              f"{tmp_folder}/{name}")
+        return {r.offset for r in out.collect()}
+
+    once = resume("once", rows)
+    first, second = resume("twice", rows[:18]), resume("twice", rows)
+    assert once == set(range(0, 40, 4))
+    assert first | second == once and not first & second
+    assert resume("twice", rows) == set()
+    assert {r.offset for r in spark.read.parquet(f"{tmp_folder}/twice/records").collect()} == once
+
+
+def test_row_changed_during_a_poll_is_read_by_the_next(spark, tmp_folder, data_dir):
+    from datetime import datetime
+
+    from rowtide.plans import source_jobs
+
+    users = spark.read.parquet(f"{data_dir}/sf0.001/users.parquet").where("MODIFIED IS NOT NULL").limit(3)
+    table, offsets = f"{tmp_folder}/users", f"{tmp_folder}/offsets"
+
+    def put(day):
+        users.withColumn("MODIFIED", F.lit(datetime(2025, 1, day)).cast("timestamp_ntz")) \
+            .write.mode("append").parquet(table)
+
+    put(1)
+    spark.createDataFrame([], "connector string, offset_key string, offset_value string, "
+                              "saved_at timestamp").write.parquet(offsets)
+
+    class Changing:
+        """A source whose rows change right after they were read."""
+
+        def where(self, condition):
+            read = spark.read.parquet(table).where(condition)
+
+            class Read:
+                def checkpoint(self):
+                    rows = read.checkpoint()
+                    put(2)
+                    return rows
+            return Read()
+
+    until = datetime(2025, 2, 1)
+    poll = lambda source: source_jobs.run_ingest_poll(spark, source, offsets, f"{tmp_folder}/topic", until)
+    assert poll(Changing()).time == datetime(2025, 1, 1)
+    assert poll(spark.read.parquet(table)).time == datetime(2025, 1, 2)
+    assert source_jobs.ingested_records(spark, f"{tmp_folder}/topic").count() == 6
+
+
+def test_unreadable_cursor_is_an_error(spark):
+    saves = spark.sql("SELECT 'c' AS connector, '{}' AS offset_key, '{broken' AS offset_value, "
+                      "current_timestamp() AS saved_at")
+    with pytest.raises(ValueError):
+        jdbc.saved_cursor(saves, "c")
+    assert jdbc.saved_cursor(saves, "other").time is None
+
+
 def test_bulk_polls_append(spark, tmp_folder):
     users = spark.createDataFrame([(1, None), (2, None)], "ID bigint, MODIFIED timestamp_ntz")
     jdbc.append_bulk_polls(users, f"{tmp_folder}/bulk", polls=2)
