@@ -17,6 +17,7 @@ from rowtide.plans import record_views as V
 from rowtide.plans import source_jobs as S
 from rowtide.plans import suppression as D
 from rowtide.plans import topic_reports as P
+from rowtide.plans import topic_upkeep as U
 from rowtide.session import scratch_folder
 from rowtide.sources import topics as TP
 from rowtide.sources.tables import read_table, table_files
@@ -253,6 +254,28 @@ def reconcile_topic_with_source(spark, folder):
     return P.reconcile_topic_with_source(_changes(spark, folder), _users(spark, folder))
 
 
+def erase_deleted_users(spark, folder):
+    """The topic rewritten without any record of users deleted from the source."""
+    out = scratch_folder(spark, "erased")
+    TP.write_topic_folder(U.erase_deleted_users(
+        _changes(spark, folder), read_table(spark, folder, "user_versions")), out)
+    return spark.read.schema(TP.ENVELOPE_SCHEMA).parquet(out).select(
+        *POSITION, "key", "value", "timestamp")
+
+
+def stale_after_suppression(spark, folder):
+    """Record keys whose newest change was suppressed as a duplicate."""
+    return U.stale_after_suppression(_changes(spark, folder))
+
+
+def repair_topic_from_source(spark, folder):
+    """Records that bring the topic in line with the source table, written as a topic folder."""
+    out = scratch_folder(spark, "repairs")
+    repairs = U.repair_topic_from_source(_changes(spark, folder), _users(spark, folder))
+    TP.write_topic_folder(repairs, out)
+    return spark.read.schema(repairs.schema).parquet(out).select("ID", "reason", "key", "value")
+
+
 # ----- source table -----
 
 def query_scan_users(spark, folder):

@@ -133,7 +133,8 @@ def rename_id_field(users: DataFrame) -> DataFrame:
     return rec.select("value.*")
 
 
-def _chain_json(users: DataFrame, steps) -> DataFrame:
+def chain_json(users: DataFrame, steps) -> DataFrame:
+    """Source rows shaped by ``steps`` as records with JSON key and value."""
     fitted = R.numeric_best_fit(users)
     rec = transform_chain_steps(fitted, steps)
     return R.encode_json(rec).select(F.col("key").alias("key"), "value", "partition", "topic")
@@ -141,13 +142,13 @@ def _chain_json(users: DataFrame, steps) -> DataFrame:
 
 def transform_chain_active(users: DataFrame) -> DataFrame:
     """The configured eight-step chain, then JSON key and value."""
-    out = _chain_json(users, R.active_chain())
+    out = chain_json(users, R.active_chain())
     return out.select(F.col("key").cast("bigint").alias("ID"), "key", "value", "partition")
 
 
 def transform_chain_scrubbed(users: DataFrame) -> DataFrame:
     """The chain with the credential drop and the ID rename enabled."""
-    out = _chain_json(users, R.scrubbed_chain())
+    out = chain_json(users, R.scrubbed_chain())
     return out.select(F.col("key").cast("bigint").alias("ID"), "key", "value", "partition")
 
 
@@ -186,7 +187,7 @@ def run_ingest_poll(spark: SparkSession, users: DataFrame, offsets_path: str, to
     checkpoint_root(spark)
     cursor = jdbc.saved_cursor(spark.read.parquet(offsets_path), connector)
     changed = jdbc.incremental_extract(users, cursor, until).checkpoint()
-    records = _chain_json(changed, R.active_chain()).select(
+    records = chain_json(changed, R.active_chain()).select(
         F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"),
         "topic", "partition")
     poll_id = hashlib.sha1(repr(cursor.as_row()).encode()).hexdigest()[:16]

@@ -130,12 +130,14 @@ def current_source_cursors(source_offsets: DataFrame) -> DataFrame:
 def saved_cursor(source_offsets: DataFrame, connector: str) -> Cursor:
     """The current cursor of one reader (one small row to the driver).
 
-    A reader without a save starts from the beginning.  An unreadable save is an
-    error: starting over would emit the whole table again.
+    A reader without a save, or with the empty save ``{}``, starts from the
+    beginning.  An unreadable save is an error: starting over would emit the whole
+    table again.
     """
-    row = (current_source_cursors(source_offsets.where(F.col("connector") == connector))
-           .first())
-    if row is not None and row["mode"] is None:
+    saves = source_offsets.where(F.col("connector") == connector)
+    row = current_source_cursors(saves).first()
+    if row is not None and row["mode"] is None and saves.agg(
+            F.max_by("offset_value", "saved_at")).first()[0] != "{}":
         raise ValueError(f"the latest saved cursor of {connector} is not readable")
     if row is None or row["cursor_ts"] is None:
         return Cursor(None, None)
