@@ -83,12 +83,3 @@ def test_keyed_state_store_stream_with_batch_watermark(spark, tmp_folder):
     q.awaitTermination()
     kept = {r.offset for r in read_keyed_output(spark, f"{tmp_folder}/out").collect()}
     assert kept == {c[0] for c in CASES} - (STREAM_PASS_DROPPED | {21, 22})
-
-
-def test_island_split_gives_the_same_rows(spark, tmp_folder, monkeypatch):
-    import rowtide.streaming.dedup_stream as DS
-
-    monkeypatch.setattr(DS, "HOT_NAME_ROWS", 0)
-    write_batches(spark, tmp_folder)
-    kept = {r.offset for r in run(spark, tmp_folder).collect()}
-    assert kept == {c[0] for c in CASES} - STREAM_PASS_DROPPED

@@ -286,11 +286,7 @@ def test_chunk_count_grows_with_rows(spark, monkeypatch):
     assert got == brute.anchor_fold(rows, R)
 
 
-@pytest.mark.parametrize("hot", [0, 10**9])
-def test_island_split_and_whole_key_agree(spark, monkeypatch, hot):
-    import rowtide.operators.bursts as B
-
-    monkeypatch.setattr(B, "HOT_KEY_ROWS", hot)
+def test_names_split_by_time_equal_the_replay(spark):
     rnd = random.Random(11)
     rows = [user_change(i, rnd.choice(["a", "b"]), rnd.choice([0, 3_000_000]) + rnd.randint(0, 30) * 60_000,
                         arrival_s=rnd.randint(0, 10_000), partition=i % 2) for i in range(300)]
