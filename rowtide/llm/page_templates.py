@@ -46,6 +46,9 @@ ASIDE_WORDS = set(
     "menu nav navigation navbar breadcrumb breadcrumbs footer cookie cookies consent notice notices "
     "alert popup modal newsletter subscribe signup comment comments respond replies disqus share "
     "sharing social related recommended widget complementary contentinfo search".split())
+#: What a class says about a part inside or beside the element, as in "has-sidebar".
+BESIDE = re.compile(r"(?:^|(?<=[-_]))(?:has|with|no|without)[-_][^-_]+")
+COMMENT = {"comment", "comments", "reply"}
 
 
 def tag_name(tag: str, attributes: str) -> str:
@@ -54,9 +57,18 @@ def tag_name(tag: str, attributes: str) -> str:
 
 
 def is_aside(name: str, in_article: bool) -> bool:
-    first, *roles = name.split()
+    """Whether an element is beside the article.
+
+    Class words do not make the whole page or its article an aside.  An article that is itself a
+    reader's comment is one.
+    """
+    first, *roles = name.lower().split()
+    if first in ("html", "body", "main"):
+        return False
+    if first == "article" and not in_article:
+        return not COMMENT.isdisjoint(roles)
     return first in ASIDE or (first == "header" and not in_article) or any(
-        not ASIDE_WORDS.isdisjoint(re.split(r"[-_]", r.lower())) for r in roles)
+        not ASIDE_WORDS.isdisjoint(re.split(r"[-_]", BESIDE.sub("", r))) for r in roles)
 
 
 def page_text(page: str | None, template: set[str]) -> str:
@@ -64,13 +76,13 @@ def page_text(page: str | None, template: set[str]) -> str:
 
     ``template`` holds the tags that the page's template writes; it may be empty.  Character
     references are decoded and white space within a block becomes one space.  If the page has no
-    element for its article, everything that is not aside counts.
+    element for its article, or no text in it, everything that is not aside counts.
     """
     page = page or ""
-    blocks, block = [], []
+    blocks: list[tuple[bool, str]] = []  # whether in the article, text
+    block: list[str] = []
     open_: list[tuple[str, bool, bool, bool]] = []  # name, by the template, aside, article
     asides = articles = 0
-    anywhere = not re.search(r"<(?:article|main)\b", page, re.I)
 
     def close(down_to: int) -> None:
         nonlocal asides, articles
@@ -82,7 +94,7 @@ def page_text(page: str | None, template: set[str]) -> str:
     for piece in PIECE.finditer(page):
         tag, text = piece[2], piece[4]
         if text is not None:
-            if not asides and (articles or anywhere):
+            if not asides:
                 block.append(text)
             continue
         if not tag:
@@ -90,7 +102,7 @@ def page_text(page: str | None, template: set[str]) -> str:
         name = tag_name(tag, piece[3])
         first = name.split()[0]
         if first.lstrip("/") not in INLINE:
-            blocks.append("".join(block))
+            blocks.append((articles > 0, "".join(block)))
             block = []
         elif first == "br" and block:
             block.append(" ")
@@ -106,13 +118,16 @@ def page_text(page: str | None, template: set[str]) -> str:
                 close(len(open_) - 1)
             if first == "body":
                 close(0)
-            aside, article = is_aside(name, articles > 0), first in ARTICLE
+            # A <main> around the article does not make it an article within one.
+            within = articles > 0 if first != "article" else any(o[0] == "article" for o in open_)
+            aside = is_aside(name, within)
+            article = first in ARTICLE and not aside and not asides
             asides += aside
             articles += article
             open_.append((first, name in template, aside, article))
-    blocks.append("".join(block))
-    blocks = (" ".join(html.unescape(b).split()) for b in blocks)
-    return "\n\n".join(b for b in blocks if b)
+    blocks.append((articles > 0, "".join(block)))
+    texts = [(inside, " ".join(html.unescape(b).split())) for inside, b in blocks]
+    return "\n\n".join(b for inside, b in texts if b and inside) or "\n\n".join(b for _, b in texts if b)
 
 
 def host_templates(pages: DataFrame, least_pages: float = 0.5) -> DataFrame:

@@ -219,6 +219,20 @@ def test_page_text(spark):
     assert found == {**{k: f"Head & one\n\nFirst line {k}\n\nSecond\n\n<b> a < b" for k in range(3)}, 3: "", 4: "Only\n\ntext"}
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'><article class='post with-comments'><p>Text</p></article><div>Other</div></body>",
+    "<body class='search'><main class='related'>Text</main></body>",
+    "<main><article class='post comments-open'>Text</article></main>",
+    "<div class='with-sidebar'><article>Text</article></div>",
+    "<script>var t = '<article>'</script><!-- <main> --><div>Text</div>",
+    "<div>Text</div><section class='comments'><article>Nice!</article></section>",
+    "<div>Text</div><article class='comment'>Nice!</article>",
+    "<article><div class='share'>Share</div></article><div>Text</div>"])
+def test_class_words_and_comments_hide_no_article(page):
+    # Made up pages, each with one main text.
+    assert page_templates.page_text(page, set()) == "Text"
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
