@@ -130,40 +130,51 @@ def page_text(page: str | None, template: set[str]) -> str:
     return "\n\n".join(b for inside, b in texts if b and inside) or "\n\n".join(b for _, b in texts if b)
 
 
-def host_templates(pages: DataFrame, least_pages: float = 0.5) -> DataFrame:
-    """Per host, ``template``: the tags of all classes that are on most pages and nest.
+def host_classes(pages: DataFrame, least_pages: float = 0.5) -> DataFrame:
+    """Classes of tags that are on most pages of a host: ``host``, ``vector`` and ``tags``.
 
-    ``pages`` has ``host`` and ``html``.  Vectors are compared by a hash that tasks build up
-    independently, so no task needs all pages of a host.  A host's template is no longer than a
-    few pages' markup.
+    ``pages`` has ``page_id``, ``host`` and ``html``; equal pages of a host count as one.  Vectors
+    are compared by a hash that tasks build up independently, and tags of few pages are dropped
+    before classes are gathered, so no task needs all pages of a host or all their tags.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: dict[tuple[str, str], list[int]] = {}
-            for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                here = hash_page(page or "")
+            seen: dict[tuple[str, str], list] = {}
+            for host, page_id, page, share in zip(*(c.to_pylist() for c in batch.columns)):
+                here = hash_page(f"{page_id} {page}")
                 tags = Counter(tag_name(p[2], p[3]) for p in PIECE.finditer(page or "") if p[2])
                 for tag, n in tags.items():
-                    entry = seen.setdefault((host, tag), [0, 0])
-                    entry[0] += 1
+                    entry = seen.setdefault((host, tag), [0.0, 0])
+                    entry[0] += share
                     entry[1] ^= hash_count(here, n)
             yield pa.RecordBatch.from_arrays([
                 pa.array([k[0] for k in seen], pa.string()), pa.array([k[1] for k in seen], pa.string()),
-                pa.array([v[0] for v in seen.values()], pa.int64()),
+                pa.array([v[0] for v in seen.values()], pa.float64()),
                 pa.array(np.array([v[1] for v in seen.values()], np.uint64).view(np.int64))],
                 names=["host", "tag", "pages", "vector"])
 
-    tags = (with_workers(pages).select("host", "html")
-            .mapInArrow(count, "host string, tag string, pages long, vector long")
+    pages = with_workers(pages).select("host", F.col("page_id").cast("string"), "html", F.xxhash64("host", "html").alias("copy"))
+    different = saved(pages.groupBy("host", "copy").agg(F.count("*").alias("copies")))
+    hosts = different.groupBy("host").agg(F.count("*").alias("all"))
+    repeated = different.where("copies > 1").select("copy", "copies")
+    tags = (pages.join(if_small(repeated), "copy", "left")
+            .select("host", "page_id", "html", (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+            .mapInArrow(count, "host string, tag string, pages double, vector long")
             .groupBy("host", "tag").agg(F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector")))
-    classes = tags.groupBy("host", "vector").agg(
-        F.max("pages").alias("pages"), F.collect_list("tag").alias("tags"))
+    return (tags.join(if_small(hosts), "host").where(F.col("pages") + 1e-6 >= least_pages * F.col("all"))
+            .groupBy("host", "vector").agg(F.collect_list("tag").alias("tags")))
+
+
+def if_small(rows: DataFrame, most: int = 200_000) -> DataFrame:
+    """``rows``, sent to all tasks of a join if there are few."""
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """Per host, ``template``: the tags of all classes that are on most pages and nest."""
     names = F.transform("tags", lambda t: F.substring_index(t, " ", 1))
     nests = F.forall(names, lambda t: ~t.startswith("/") | F.array_contains(names, F.substring(t, 2, 99)))
-    hosts = classes.groupBy("host").agg(
-        F.max("pages").alias("all"), F.collect_list(F.when(nests, F.struct("pages", "tags"))).alias("classes"))
-    wanted = F.filter("classes", lambda c: c["pages"] >= least_pages * F.col("all"))
-    return hosts.select("host", F.flatten(F.transform(wanted, lambda c: c["tags"])).alias("template"))
+    return host_classes(pages).where(nests).groupBy("host").agg(F.flatten(F.collect_list("tags")).alias("template"))
 
 
 def hash_page(page: str) -> int:

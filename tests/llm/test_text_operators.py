@@ -233,6 +233,15 @@ def test_class_words_and_comments_hide_no_article(page):
     assert page_templates.page_text(page, set()) == "Text"
 
 
+def test_tags_of_few_pages_are_not_gathered(spark):
+    # Made up: every page has headings with ids of its own; the first page is there many times.
+    page = "<body><h1>A</h1><h2 id='{0}'>B</h2></body>"
+    rows = [(k, "h", page.format("abcdefgh"[max(k - 20, 0)])) for k in range(28)]
+    rows = spark.createDataFrame(rows, "page_id long, host string, html string")
+    tags = [t for r in page_templates.host_classes(rows).collect() for t in r.tags]
+    assert sorted(tags) == ["/body", "/h1", "/h2", "body", "h1"]
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
