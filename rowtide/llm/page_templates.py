@@ -1,13 +1,13 @@
 """Main text of web pages, found with the template that pages of a host share.
 
-Markup that a page template writes occurs equally often on every page: the tags of one template
-part have the same occurrence vector, the list of their counts on each page of the host.  Tags
-with equal vectors form a class.  Classes that occur on most pages and close what they open are
-nested into the template.  What lies between template tags are slots, which pages fill.
-
-The template fixes where a slot ends, whatever unclosed or stray tags the page puts into it.
-Slots inside menus, footers, adverts and the like are dropped, and so are such parts inside a
-slot.  The rest is the text.
+What a page template writes occurs equally often on every page: the tags and sentences of one
+template part have the same occurrence vector, the list of their counts on each page of the host.
+Those with equal vectors form a class.  Classes that occur on most pages are the template.  What
+lies between are slots, which pages fill.
+
+Sentences of the template are dropped, wherever they stand.  Its tags fix where a slot ends,
+whatever unclosed or stray tags the page puts into it.  Menus, adverts, readers' comments and the
+like can differ from page to page; they are known by their element or class.  The rest is the text.
 """
 
 from __future__ import annotations
@@ -34,6 +34,9 @@ PIECE = re.compile(
     r"|((?:[^<]|<(?![a-zA-Z/!?]))+)|<", re.S | re.I)
 ROLE = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
+#: Where a sentence or an entry of a list in one line ends.
+SENTENCE_END = re.compile(r"(?<=[.!?:|·•])(?=\s)")
+
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd mark q s samp small "
              "span strong sub sup time tt u var wbr".split())
@@ -56,6 +59,17 @@ def tag_name(tag: str, attributes: str) -> str:
     return tag.lower() + "".join(re.sub(r"[\d\"']", "", " " + v) for v in ROLE.findall(attributes))
 
 
+def sentences(tag: str, text: str) -> Iterator[tuple[str, str, int]]:
+    """Each sentence, its name in a template, and its number of words.
+
+    The name stands for the words and the tag before the text, so a sentence with a number or name
+    that differs from page to page is the page's own.  Without words the name is empty.
+    """
+    for part in SENTENCE_END.split(text):
+        words = part.split()
+        yield part, f"#{hash_page(' '.join([tag, *words])):x}" if words else "", len(words)
+
+
 def is_aside(name: str, in_article: bool) -> bool:
     """Whether an element is beside the article.
 
@@ -74,7 +88,8 @@ def is_aside(name: str, in_article: bool) -> bool:
 def page_text(page: str | None, template: set[str]) -> str:
     """Text blocks of the article, separated by an empty line.
 
-    ``template`` holds the tags that the page's template writes; it may be empty.  Character
+    ``template`` holds the tags and the names of sentences that the page's template writes; it may
+    be empty.  Character
     references are decoded and white space within a block becomes one space.  If the page has no
     element for its article, or no text in it, everything that is not aside counts.
     """
@@ -83,6 +98,8 @@ def page_text(page: str | None, template: set[str]) -> str:
     block: list[str] = []
     open_: list[tuple[str, bool, bool, bool]] = []  # name, by the template, aside, article
     asides = articles = 0
+    name = ""
+    has_sentences = any(t.startswith("#") for t in template)
 
     def close(down_to: int) -> None:
         nonlocal asides, articles
@@ -95,6 +112,8 @@ def page_text(page: str | None, template: set[str]) -> str:
         tag, text = piece[2], piece[4]
         if text is not None:
             if not asides:
+                if has_sentences:
+                    text = "".join(part for part, known, _ in sentences(name, text) if known not in template)
                 block.append(text)
             continue
         if not tag:
@@ -131,38 +150,53 @@ def page_text(page: str | None, template: set[str]) -> str:
 
 
 def host_classes(pages: DataFrame, least_pages: float = 0.5) -> DataFrame:
-    """Classes of tags that are on most pages of a host: ``host``, ``vector`` and ``tags``.
+    """What is on most pages of a host, by class: ``host``, ``all``, ``vector``, ``size``, ``tags``
+    and ``sentences``.
 
-    ``pages`` has ``page_id``, ``host`` and ``html``; equal pages of a host count as one.  Vectors
-    are compared by a hash that tasks build up independently, and tags of few pages are dropped
-    before classes are gathered, so no task needs all pages of a host or all their tags.
+    ``pages`` has ``page_id``, ``host`` and ``html``; equal pages of a host count as one, and
+    ``all`` is their number.  ``size`` counts the tags and words of a class.  Vectors are compared
+    by a hash that tasks build up independently, and what is on few pages is dropped before classes
+    are gathered, so no task needs all pages of a host or all their tags.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: dict[tuple[str, str], list] = {}
             for host, page_id, page, share in zip(*(c.to_pylist() for c in batch.columns)):
-                here = hash_page(f"{page_id} {page}")
-                tags = Counter(tag_name(p[2], p[3]) for p in PIECE.finditer(page or "") if p[2])
-                for tag, n in tags.items():
-                    entry = seen.setdefault((host, tag), [0.0, 0])
+                here, tag, size = hash_page(f"{page_id} {page}"), "", {}
+                names: Counter[str] = Counter()
+                for piece in PIECE.finditer(page or ""):
+                    if piece[2]:
+                        tag = tag_name(piece[2], piece[3])
+                        names[tag] += 1
+                    elif piece[4]:
+                        for _, name, words in sentences(tag, piece[4]):
+                            if name:
+                                names[name] += 1
+                                size[name] = words
+                for name, n in names.items():
+                    entry = seen.setdefault((host, name), [0.0, 0, size.get(name, 1)])
                     entry[0] += share
                     entry[1] ^= hash_count(here, n)
             yield pa.RecordBatch.from_arrays([
                 pa.array([k[0] for k in seen], pa.string()), pa.array([k[1] for k in seen], pa.string()),
-                pa.array([v[0] for v in seen.values()], pa.float64()),
+                pa.array([v[2] for v in seen.values()], pa.int64()), pa.array([v[0] for v in seen.values()], pa.float64()),
                 pa.array(np.array([v[1] for v in seen.values()], np.uint64).view(np.int64))],
-                names=["host", "tag", "pages", "vector"])
+                names=["host", "name", "size", "pages", "vector"])
 
     pages = with_workers(pages).select("host", F.col("page_id").cast("string"), "html", F.xxhash64("host", "html").alias("copy"))
     different = saved(pages.groupBy("host", "copy").agg(F.count("*").alias("copies")))
     hosts = different.groupBy("host").agg(F.count("*").alias("all"))
     repeated = different.where("copies > 1").select("copy", "copies")
-    tags = (pages.join(if_small(repeated), "copy", "left")
-            .select("host", "page_id", "html", (1 / F.coalesce("copies", F.lit(1))).alias("share"))
-            .mapInArrow(count, "host string, tag string, pages double, vector long")
-            .groupBy("host", "tag").agg(F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector")))
-    return (tags.join(if_small(hosts), "host").where(F.col("pages") + 1e-6 >= least_pages * F.col("all"))
-            .groupBy("host", "vector").agg(F.collect_list("tag").alias("tags")))
+    names = (pages.join(if_small(repeated), "copy", "left")
+             .select("host", "page_id", "html", (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+             .mapInArrow(count, "host string, name string, size long, pages double, vector long")
+             .groupBy("host", "name").agg(F.max("size").alias("size"), F.sum("pages").alias("pages"),
+                                          F.bit_xor("vector").alias("vector")))
+    sentence = F.col("name").startswith("#")
+    return (names.join(if_small(hosts), "host").where(F.col("pages") + 1e-6 >= least_pages * F.col("all"))
+            .groupBy("host", "all", "vector").agg(
+                F.sum("size").alias("size"), F.collect_list(F.when(~sentence, F.col("name"))).alias("tags"),
+                F.collect_list(F.when(sentence, F.col("name"))).alias("sentences")))
 
 
 def if_small(rows: DataFrame, most: int = 200_000) -> DataFrame:
@@ -170,11 +204,19 @@ def if_small(rows: DataFrame, most: int = 200_000) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= most else rows
 
 
-def host_templates(pages: DataFrame) -> DataFrame:
-    """Per host, ``template``: the tags of all classes that are on most pages and nest."""
+def host_templates(pages: DataFrame, least_size: int = 3, least_different: int = 10) -> DataFrame:
+    """Per host, ``template``: tags of the classes that nest, and names of the template's sentences.
+
+    One or two words that are on most pages may be chance, so a class with sentences has
+    ``least_size`` tags and words.  On hosts with less than ``least_different`` pages nothing tells
+    the template's sentences from those of the pages, so there are none.
+    """
     names = F.transform("tags", lambda t: F.substring_index(t, " ", 1))
     nests = F.forall(names, lambda t: ~t.startswith("/") | F.array_contains(names, F.substring(t, 2, 99)))
-    return host_classes(pages).where(nests).groupBy("host").agg(F.flatten(F.collect_list("tags")).alias("template"))
+    written = (F.col("size") >= least_size) & (F.col("all") >= least_different)
+    none = F.array().cast("array<string>")
+    parts = F.concat(F.when(nests, F.col("tags")).otherwise(none), F.when(written, F.col("sentences")).otherwise(none))
+    return host_classes(pages).groupBy("host").agg(F.flatten(F.collect_list(parts)).alias("template"))
 
 
 def hash_page(page: str) -> int:

@@ -242,6 +242,18 @@ def test_tags_of_few_pages_are_not_gathered(spark):
     assert sorted(tags) == ["/body", "/h1", "/h2", "body", "h1"]
 
 
+def test_sentences_of_the_template_are_no_text(spark):
+    # Made up pages of a host: a menu, a notice and, on most pages, a promotion, all in plain elements.
+    page = ("<body><div><a>Home</a> <a>About us</a></div><div>We use <b>cookies</b> here. All rights reserved.</div>"
+            "{0}<div><p>We use {1}. It is good.</p></div></body>")
+    rows = [(k, f"http://h.org/{k}", page.format("<div>Buy one, get one free!</div>" * (k % 4 > 0), passage(k, 9)))
+            for k in range(24)]
+    copies = [(100 + k, f"http://h.org/copy/{k}", rows[0][2]) for k in range(60)]
+    rows = spark.createDataFrame(rows + copies, "page_id long, url string, html string")
+    for row in page_templates.main_texts(rows).collect():
+        assert row.text == f"We use {passage(row.page_id if row.page_id < 100 else 0, 9)}."
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
