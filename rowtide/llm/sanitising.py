@@ -69,6 +69,8 @@ def located(text: Column, pattern: str) -> Column:
     return F.aggregate(pairs, start, step, lambda s: s["spans"])
 
 
+#: Tables of at most so many short rows are sent to all tasks of a join.
+FEW = 200_000
 NO_SPANS = "array<struct<kind:string,start:int,end:int,found:string>>"
 
 
@@ -110,29 +112,38 @@ def neighbours(text: Column, spans: Column, reach: int = 64) -> Column:
 
 
 def telling_words(documents: DataFrame, beside: DataFrame, least_told: float = 0.9,
-                  least_values: int = 20, least_share: float = 0.001) -> list[str]:
-    """Words, as ``kind word``, that tell at least ``least_told`` of what a kind holds.
+                  least_values: int = 20) -> DataFrame:
+    """``kind`` and ``word`` of all words that tell at least ``least_told`` of what a kind holds.
 
     ``beside`` has the column ``beside`` of ``neighbours``.  A word counts only if it stands next
-    to ``least_values`` different values of the kind and to ``least_share`` of them, so copies of
-    a text prove nothing and there are at most 2 / ``least_share`` such words for each kind.
-    All words of all documents are counted.
+    to ``least_values`` different values of the kind, so copies of a text prove nothing.  All words
+    of all documents are counted.
     """
     near = saved(beside.select(F.explode("beside").alias("b")).select("b.kind", "b.word", "b.found")
                  .groupBy("kind", "word", "found").agg(F.count("*").alias("n")))
-    values = near.groupBy("kind").agg(F.count_distinct("found").alias("values"), F.sum("n").alias("kind_n"))
-    words = (near.groupBy("kind", "word").agg(F.count("*").alias("seen"), F.sum("n").alias("near_n"))
-             .where(F.col("seen") >= least_values)
-             .join(F.broadcast(values), "kind").where(F.col("seen") >= least_share * F.col("values")))
-    words = saved(words)
+    kinds = near.groupBy("kind").agg(F.sum("n").alias("kind_n"))
+    words = saved(near.groupBy("kind", "word").agg(F.count("*").alias("seen"), F.sum("n").alias("near_n"))
+                  .where(F.col("seen") >= least_values).join(F.broadcast(kinds), "kind"))
     every = documents.select(F.explode(F.split(F.lower("text"), f"{SPACE}+")).alias("word"))
     total = documents.agg(F.sum(F.size(F.split("text", f"{SPACE}+")).cast("long"))).first()[0] or 1
-    counts = every.join(F.broadcast(words.select("word").distinct()), "word").groupBy("word").agg(
-        F.count("*").alias("word_n"))
+    if words.count() <= FEW:  # otherwise all words are counted before they meet
+        every = every.join(F.broadcast(words.select("word").distinct()), "word")
+    counts = every.groupBy("word").agg(F.count("*").alias("word_n"))
     kind_share = F.col("kind_n") / F.lit(total)
     told = F.log2(F.col("near_n") / F.col("word_n") / kind_share) / -F.log2(kind_share)
-    rows = words.join(counts, "word").where(told >= least_told).select(F.concat_ws(" ", "kind", "word"))
-    return sorted(r[0] for r in rows.collect())
+    return saved(words.join(counts, "word").where(told >= least_told).select("kind", "word"))
+
+
+def with_telling(rows: DataFrame, found: DataFrame, telling: DataFrame) -> DataFrame:
+    """``rows`` with ``_telling``: the telling words beside personal data of the same ``doc_id``."""
+    if telling.count() <= FEW:
+        telling = F.broadcast(telling)
+    told = saved(found.select(F.col("doc_id").alias("_id"), F.explode("beside").alias("b"))
+                 .select("_id", "b.kind", "b.word").join(telling, ["kind", "word"])
+                 .groupBy("_id").agg(F.collect_set(F.concat_ws(" ", "kind", "word")).alias("_telling")))
+    if told.count() <= FEW:
+        told = F.broadcast(told)
+    return rows.join(told, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
 
 
 def listed(spans: Column) -> Column:
@@ -140,13 +151,13 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def with_word_spans(spans: Column, beside: Column, telling: list[str]) -> Column:
-    """The spans, and after them those of the telling words beside them (kind ``word``)."""
-    if not telling:
-        return spans
-    words = F.filter(beside, lambda w: F.array_contains(F.lit(telling), F.concat_ws(" ", w["kind"], w["word"])))
-    return F.concat(spans, F.array_sort(F.array_distinct(F.transform(words, lambda w: F.struct(
-        F.lit("word").alias("kind"), w["start"].alias("start"), w["end"].alias("end"), w["word"].alias("found"))))))
+def with_word_spans(spans: Column, beside: Column) -> Column:
+    """The spans, and after them those of the words in ``_telling`` beside them (kind ``word``)."""
+    words = F.filter(beside, lambda w: F.array_contains("_telling", F.concat_ws(" ", w["kind"], w["word"])))
+    added = F.transform(words, lambda w: F.struct(
+        F.lit("word").alias("kind"), w["start"].alias("start"), w["end"].alias("end"), w["word"].alias("found")))
+    return F.when(F.col("_telling").isNull(), spans).otherwise(
+        F.concat(spans, F.array_sort(F.array_distinct(added))))
 
 
 def masked(text: Column, spans: Column) -> Column:
@@ -164,7 +175,7 @@ def masked(text: Column, spans: Column) -> Column:
         in_order, start, step, lambda d: F.concat(d["text"], F.substring(text, d["at"] + 1, F.length(text)))))
 
 
-def found_in(documents: DataFrame) -> tuple[DataFrame, list[str]]:
+def found_in(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Spans and neighbours of every document, and the telling words; null texts count as empty."""
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     spans = texts.select("doc_id", "text", personal_spans(F.col("text")).alias("spans"))
@@ -178,10 +189,10 @@ def sanitised(documents: DataFrame) -> DataFrame:
 
     Null texts stay null.
     """
-    _, telling = found_in(documents)
     names = documents.columns
-    spans = documents.withColumn("_spans", F.when(F.col("text").isNotNull(), personal_spans(F.col("text"))))
-    every = with_word_spans(F.col("_spans"), neighbours(F.col("text"), F.col("_spans")), telling)
+    spans = with_telling(documents, *found_in(documents)).withColumn(
+        "_spans", F.when(F.col("text").isNotNull(), personal_spans(F.col("text"))))
+    every = with_word_spans(F.col("_spans"), neighbours(F.col("text"), F.col("_spans")))
     return spans.withColumn("text", F.when(F.size("_spans") > 0, masked(F.col("text"), every))
                             .otherwise(F.col("text"))).select(*names)
 
@@ -190,6 +201,7 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """List the personal data of every document."""
     found, telling = found_in(read_table(spark, folder, "documents"))
     counts = (count_of(kind, "spans").alias(f"n_{kind}") for kind in KINDS)
-    every = with_word_spans(F.col("spans"), F.coalesce("beside", F.array().cast(found.schema["beside"].dataType)), telling)
-    return found.select("doc_id", *counts, F.sha2(listed(F.col("spans")).cast("binary"), 256).alias("base_sha256"),
-                        listed(every).alias("spans"))
+    every = with_word_spans(F.col("spans"), F.col("beside"))
+    return with_telling(found, found, telling).select(
+        "doc_id", *counts, F.sha2(listed(F.col("spans")).cast("binary"), 256).alias("base_sha256"),
+        listed(every).alias("spans"))

@@ -116,11 +116,21 @@ def test_words_that_tell_are_masked(spark):
     # Made up: "reachable" stands only before addresses, "at" also elsewhere.
     rows = [(k, f"say {passage(k, 50)} reachable m{k}@x.org at {passage(k + 99, 50)} at at at") for k in range(40)]
     rows = spark.createDataFrame(rows, "doc_id long, text string")
-    assert sanitising.found_in(rows)[1] == ["email reachable"]
+    assert [tuple(r) for r in sanitising.found_in(rows)[1].collect()] == [("email", "reachable")]
     text = sanitising.sanitised(rows).first().text
     assert "[WORD] [EMAIL] at" in text and "reachable" not in text
 
 
+def test_rare_words_that_tell_are_masked_in_large_tables(spark, monkeypatch):
+    # Made up: "reachable" stands before 20 of 20,100 different addresses and nowhere else.
+    rows = spark.range(20_100).selectExpr("id AS doc_id", "concat('a b c d ', if(id < 20, 'reachable', concat('n', id)), "
+                                          "' m', id, '@x.org e f g h') AS text")
+    for few in (sanitising.FEW, 0):  # with and without small tables sent to all tasks
+        monkeypatch.setattr(sanitising, "FEW", few)
+        clean = sanitising.sanitised(rows)
+        assert clean.where("text LIKE 'a b c d [WORD] [EMAIL]%'").count() == 20 and clean.count() == 20_100
+
+
 def test_shards_keep_equal_texts_together(spark):
     rows = spark.createDataFrame([(k, f"g{k % 90}", 10 + k % 90) for k in range(900)], "doc_id long, g string, size long")
     out = shards.balanced_shards(rows, ["g"], "size", 4).toPandas()
