@@ -1,7 +1,7 @@
 """Which tokens of two tokenizers cover the same bytes, and how often corpus-wide.
 
-A space between two other characters always parts the tokens of both tokenizers, so the words
-between such spaces are aligned on their own, each different one once.
+A space between two other characters always parts the tokens of both tokenizers.  So each different
+word between such spaces is tokenized once, and the token ends of many texts are compared at once.
 
 A very long document is cut into pieces at any place, which tasks align independently.  A piece's
 fragment has an open start (the text before its first such space), closed groups, and an open end.
@@ -9,7 +9,7 @@ Two neighbouring fragments make one: the end of the first and the start of the s
 groups.  That can be done in any grouping, so fragments meet in a tree of small joins.
 
 Only tokenizers that split at these spaces can be used: byte-level BPE that parts words before
-their space, and SentencePiece models without a space inside a piece.
+their space and numbers tokens in the order of its merges, and SentencePiece models without a space inside a piece.
 """
 
 from __future__ import annotations
@@ -17,9 +17,11 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from array import array
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from functools import cache
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +29,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm.saved import saved, with_workers
+from rowtide.session import scratch_folder
 from rowtide.sources.tables import read_table
 
 SPACE = re.compile(r"(?<=[^\s▁]) (?=[^\s▁])")
-CHARACTERS_REMEMBERED = 4_000_000
+WORDS_REMEMBERED = 1_000_000
+#: How byte-level BPE cuts a text before it merges letters.
+WORD_OF_BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
-RESULT = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 FRAGMENT = ("row long, at long, start string, closing string, sound boolean, n_a long, n_b long, n_groups long, "
-            "n_links long, groups string, pairs array<long>, times array<long>")
+            "n_links long, groups binary, links binary")
 
 
 def byte_level_codes() -> dict[str, int]:
@@ -47,171 +51,190 @@ def byte_level_codes() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(other)}
 
 
-def aligned(a: list[tuple[int, int]], b: list[tuple[int, int]]) -> tuple[str, int, list[int]]:
-    """Groups as text, their number, and a code for each linked pair of ids.
+@dataclass
+class Aligned:
+    """What is known of a text: numbers of tokens, groups and links, the groups as text, the links.
 
-    Tokens are given as (id, bytes).  Tokens without bytes overlap nothing.
+    A link is B's id times the size of A's vocabulary, plus A's id.
     """
-    groups, links, i, j, end_a, end_b, first = [], [], 0, 0, 0, 0, (0, 0)
-    while i < len(a) or j < len(b):
-        at_a = end_a + (a[i][1] if i < len(a) else 0)
-        at_b = end_b + (b[j][1] if j < len(b) else 0)
-        if i < len(a) and j < len(b) and min(at_a, at_b) > max(end_a, end_b):
-            links.append(b[j][0] << 32 | a[i][0])
-        step_a, step_b = at_a <= at_b, at_b <= at_a
-        if step_a:
-            i, end_a = i + 1, at_a
-        if step_b:
-            j, end_b = j + 1, at_b
-        if step_a and step_b:
-            groups.append(",".join(str(t) for t, _ in a[first[0]:i]) + "|" + ",".join(str(t) for t, _ in b[first[1]:j]))
-            first = i, j
-    return ";".join(groups), len(groups), links
-
-
-class Words:
-    """The alignment of each different word seen so far, by number."""
+
+    counts: np.ndarray = field(default_factory=lambda: np.zeros(4, np.int64))
+    groups: bytes = b""
+    links: bytes = b""
+    sound: bool = True
+
+    def __add__(self, other: Aligned) -> Aligned:
+        return Aligned(self.counts + other.counts, b";".join(filter(None, [self.groups, other.groups])),
+                       self.links + other.links, self.sound and other.sound)
+
+
+def id_texts(size: int, mark: str) -> np.ndarray:
+    """Per id its digits and a mark, as eight bytes with zeros after them."""
+    return np.array([f"{i}{mark}" for i in range(size)], "S8").view(np.uint64)
+
+
+class Aligner:
+    """Two tokenizers with the ids of the words seen so far."""
 
     def __init__(self, path_a: str, path_b: str):
         import sentencepiece
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self.a, self.b = Tokenizer.from_file(path_a), sentencepiece.SentencePieceProcessor(model_file=path_b)
-        self.a.encode_special_tokens = True
-        codes = byte_level_codes()
-        self.bytes_a = {i: bytes(codes.get(c, 63) for c in token) for token, i in self.a.get_vocab().items()}
+        tokenizer, codes = Tokenizer.from_file(path_a), byte_level_codes()
+        vocabulary, special = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
+        self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            self.bytes_a[i] = bytes(codes.get(c, 63) for c in token)
+        # The same tokenizer in a form that encodes short texts faster.
+        self.a = tiktoken.Encoding("a", pat_str=WORD_OF_BYTE_LEVEL, special_tokens={}, mergeable_ranks={
+            token: i for i, token in enumerate(self.bytes_a) if token and i not in special})
+        self.b = sentencepiece.SentencePieceProcessor(model_file=path_b)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
-        self.cleared = 0
-        self.clear()
-
-    def clear(self) -> None:
-        self.cleared += 1
-        self.number: dict[str, int] = {}
-        self.size = 0
-        self.counts = [array("q") for _ in COUNTS]
-        self.sound = array("b")
-        self.groups: list[str] = []
-        self.links: list[np.ndarray] = []
-
-    def places(self, texts: list[str]) -> list[list[int]]:
-        """Per text, the numbers of its words.  They hold until the next call."""
-        if self.size > CHARACTERS_REMEMBERED:
-            self.clear()
-        split = [SPACE.split(t) if t else [] for t in texts]
-        self._learn(list(dict.fromkeys(w for words in split for w in words if w not in self.number)))
-        return [list(map(self.number.__getitem__, words)) for words in split]
+        self.size_a, self.size_b = (np.array([len(x) for x in table]) for table in (self.bytes_a, self.bytes_b))
+        self.text_a = [id_texts(len(self.bytes_a), mark) for mark in ",|"]
+        self.text_b = [id_texts(len(self.bytes_b), mark) for mark in ",;"]
+        self.link = np.dtype("<u4" if len(self.bytes_a) * len(self.bytes_b) < 2**32 else "<u8")
+        self.forget()
+
+    def forget(self) -> None:
+        self.number: defaultdict[str, int] = defaultdict(count().__next__)
+        self.sound = np.zeros(0, bool)
+        self.ids = [np.zeros(0, np.int32)] * 2  # of all words, one after the other
+        self.ends = [np.zeros(1, np.int64)] * 2
 
     def _learn(self, words: list[str]) -> None:
-        for word, a, b in zip(words, self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False),
-                              self.b.encode(words, num_threads=1)):
-            a, whole = a.ids, (" " + word).encode()
-            sound = whole == b"".join(map(self.bytes_a.__getitem__, a)) == b"".join(map(self.bytes_b.__getitem__, b))
-            groups, n, links = aligned([(t, len(self.bytes_a[t])) for t in a],
-                                       [(t, len(self.bytes_b[t])) for t in b]) if sound else ("", 0, [])
-            self.number[word] = len(self.groups)
-            self.size += len(word) + 20
-            self.sound.append(sound)
-            self.groups.append(groups)
-            self.links.append(np.array(links, np.int64))
-            for column, value in zip(self.counts, (len(a), len(b), n, len(links))):
-                column.append(value)
-
-    def pairs(self, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Linked pairs and how often they occur, if word k is used ``uses[k]`` times."""
-        used = np.flatnonzero(uses)
-        if not len(used):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        links = [self.links[k] for k in used]
-        pairs, place = np.unique(np.concatenate(links), return_inverse=True)
-        times = np.zeros(len(pairs), np.int64)
-        np.add.at(times, place, np.repeat(uses[used], [len(x) for x in links]))
-        return pairs, times
+        encoded = [self.a.encode_ordinary(" " + w) for w in words], self.b.encode(words, num_threads=1)
+        sound = np.ones(len(words), bool)
+        for k, (lists, table) in enumerate(zip(encoded, (self.bytes_a, self.bytes_b))):
+            flat = list(chain.from_iterable(lists))
+            if b"".join(map(table.__getitem__, flat)) != (" " + " ".join(words)).encode():
+                sound &= [b"".join(map(table.__getitem__, ids)) == (" " + w).encode() for w, ids in zip(words, lists)]
+            self.ids[k] = np.append(self.ids[k], np.array(flat, np.int32))
+            self.ends[k] = np.append(self.ends[k], self.ends[k][-1] + np.cumsum([len(x) for x in lists]))
+        self.sound = np.append(self.sound, sound)
+
+    def align(self, texts: list[str | None]) -> list[Aligned]:
+        """Align each text on its own; one that its tokens do not give back is not sound."""
+        if len(self.number) > WORDS_REMEMBERED:
+            self.forget()
+        split = [SPACE.split(t) if t else [] for t in texts]
+        sizes = np.array([len(words) for words in split], np.int64)
+        words = np.fromiter(map(self.number.__getitem__, chain.from_iterable(split)), np.int64, sizes.sum())
+        if len(self.number) > len(self.sound):
+            self._learn(list(islice(self.number, len(self.sound), None)))
+        text = np.repeat(np.arange(len(texts)), sizes)
+        wrong = np.bincount(text[~self.sound[words]], minlength=len(texts)) > 0
+        out = [Aligned(sound=not w) for w in wrong]
+        full = np.flatnonzero((sizes > 0) & ~wrong)
+        if len(full):
+            words, sizes = words[~wrong[text]], sizes[full]
+            sides = []
+            for ids, ends in zip(self.ids, self.ends):
+                start, n = ends[words], ends[words + 1] - ends[words]
+                to = np.cumsum(n)
+                sides += [ids[np.arange(to[-1]) + np.repeat(start - to + n, n)],
+                          np.diff(to[np.cumsum(sizes) - 1], prepend=0)]
+            for k, found in zip(full.tolist(), self._aligned(*sides)):
+                out[k] = found
+        return out
+
+    def _aligned(self, a: np.ndarray, n_a: np.ndarray, b: np.ndarray, n_b: np.ndarray) -> Iterator[Aligned]:
+        """Compare the tokens ``a`` and ``b`` of sound texts; text k has ``n_a[k]`` and ``n_b[k]`` of them."""
+        end_a, end_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        is_a, is_b = np.zeros((2, end_a[-1] + 1), bool)
+        is_a[end_a] = is_b[end_b] = True
+        last_a, last_b = is_b[end_a], is_a[end_b]  # whether the token ends a group
+        # Between two neighbouring ends, of whichever tokenizer, lies what one pair of tokens shares.
+        ends = np.flatnonzero(is_a | is_b)
+        at_a, at_b = (np.cumsum(side[ends]) - side[ends] for side in (is_a, is_b))
+        links = (b[at_b].astype(np.int64) * len(self.bytes_a) + a[at_a]).astype(self.link)
+        # In the text, a group's tokens of A come before those of B.
+        upto_a, upto_b = (np.append(0, np.flatnonzero(last) + 1) for last in (last_a, last_b))
+        texts = np.empty(len(a) + len(b), np.uint64)
+        texts[np.arange(len(a)) + upto_b[np.cumsum(last_a) - last_a]] = np.where(last_a, self.text_a[1][a], self.text_a[0][a])
+        texts[np.arange(len(b)) + upto_a[np.cumsum(last_b) - last_b + 1]] = np.where(last_b, self.text_b[1][b], self.text_b[0][b])
+        letters = texts.view(np.uint8)
+        used = letters != 0
+        to_a, to_b = np.cumsum(n_a), np.cumsum(n_b)
+        to_text = np.cumsum(np.add.reduceat(used, np.append(0, 8 * (to_a + to_b)[:-1]), dtype=np.int64)).tolist()
+        to_link = (np.searchsorted(ends, end_a[to_a - 1]) + 1).tolist()
+        n_groups = np.diff(np.cumsum(last_a)[to_a - 1], prepend=0)
+        counts = np.stack([n_a, n_b, n_groups, np.diff(to_link, prepend=0)], axis=1)
+        letters = letters[used].tobytes()
+        for row, first, last, one, two in zip(counts, [0, *to_text], to_text, [0, *to_link], to_link):
+            yield Aligned(row, letters[first:last - 1], links[one:two].tobytes())
 
 
 @cache
-def words_of(path_a: str, path_b: str) -> Words:
-    return Words(path_a, path_b)
+def aligner(path_a: str, path_b: str) -> Aligner:
+    return Aligner(path_a, path_b)
 
 
+@dataclass
 class Fragment:
     """A piece of a document: open text, closed groups, open text.
 
     ``closing`` is None as long as no space has parted the start from the end.
     """
 
-    def __init__(self, words: Words, start: str = "", closing: str | None = None, sound: bool = True,
-                 counts: tuple = (0, 0, 0, 0), groups: str = "", pairs: dict[int, int] | None = None):
-        self.words, self.start, self.closing, self.sound = words, start, closing, sound
-        self.counts, self.groups, self.pairs = np.array(counts, np.int64), groups, pairs or {}
+    tokens: Aligner
+    start: str
+    closing: str | None = None
+    closed: Aligned = field(default_factory=Aligned)
 
     @classmethod
-    def of(cls, words: Words, text: str) -> Fragment:
-        first, *rest = SPACE.split(text, maxsplit=1)
-        if not rest:
-            return cls(words, text)
-        last = None
-        for last in SPACE.finditer(rest[0]):
-            pass
-        if last is None:
-            return cls(words, first, rest[0])
-        return cls(words, first, rest[0][last.end():])._closed(rest[0][:last.start()])
-
-    def _closed(self, text: str) -> Fragment:
-        """Add groups of text whose two ends are known to part tokens."""
-        (places,) = self.words.places([text])
-        uses = np.bincount(places, minlength=len(self.words.groups)) if places else np.zeros(0, np.int64)
-        self.sound &= all(self.words.sound[k] for k in places)
-        self.counts += [sum(column[k] for k in places) for column in self.words.counts]
-        self.groups = ";".join(filter(None, [self.groups, *(self.words.groups[k] for k in places)]))
-        for pair, n in zip(*(x.tolist() for x in self.words.pairs(uses))):
-            self.pairs[pair] = self.pairs.get(pair, 0) + n
-        return self
+    def of(cls, tokens: Aligner, text: str) -> Fragment:
+        spaces = [m.start() for m in SPACE.finditer(text)]
+        if not spaces:
+            return cls(tokens, text)
+        middle = text[spaces[0] + 1:spaces[-1]]
+        return cls(tokens, text[:spaces[0]], text[spaces[-1] + 1:], tokens.align([middle])[0])
 
     def __add__(self, other: Fragment) -> Fragment:
         if self.closing is None:
-            return Fragment(self.words, self.start + other.start, other.closing, other.sound, other.counts,
-                            other.groups, dict(other.pairs))
+            return Fragment(self.tokens, self.start + other.start, other.closing, other.closed)
         if other.closing is None:
-            return Fragment(self.words, self.start, self.closing + other.start, self.sound, self.counts,
-                            self.groups, dict(self.pairs))
-        both = Fragment(self.words, self.start, other.closing, self.sound and other.sound, self.counts, self.groups,
-                        dict(self.pairs))._closed(self.closing + other.start)
-        both.counts += other.counts
-        both.groups = ";".join(filter(None, [both.groups, other.groups]))
-        for pair, n in other.pairs.items():
-            both.pairs[pair] = both.pairs.get(pair, 0) + n
-        return both
-
-    def whole(self) -> Fragment:
-        """The fragment of a whole document, without open text.  Unsound text has no tokens."""
-        start, closing = Fragment(self.words)._closed(self.start), Fragment(self.words)._closed(self.closing or "")
-        start.closing = closing.closing = ""
-        middle = Fragment(self.words, "", "", self.sound, self.counts, self.groups, self.pairs)
-        out = start + middle + closing
-        return out if out.sound else Fragment(self.words, closing="", sound=False)
+            return Fragment(self.tokens, self.start, self.closing + other.start, self.closed)
+        (between,) = self.tokens.align([self.closing + other.start])
+        return Fragment(self.tokens, self.start, other.closing, self.closed + between + other.closed)
+
+    def whole(self) -> Aligned:
+        """The alignment of a whole document.  A text that is not sound has no tokens."""
+        first, last = self.tokens.align([self.start, self.closing])
+        found = first + self.closed + last
+        return found if found.sound else Aligned(sound=False)
 
 
 def fragment_rows(rows: list[tuple[int, int, Fragment]]) -> pa.RecordBatch:
-    columns = [[r[0] for r in rows], [r[1] for r in rows]]
-    for name in ("start", "closing", "sound"):
-        columns.append([getattr(r[2], name) for r in rows])
-    columns += [[int(r[2].counts[k]) for r in rows] for k in range(4)]
-    columns += [[r[2].groups for r in rows], [list(r[2].pairs) for r in rows], [list(r[2].pairs.values()) for r in rows]]
-    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.bool_(), *[pa.int64()] * 4, pa.string(),
-             *[pa.list_(pa.int64())] * 2]
+    columns = [[r[0] for r in rows], [r[1] for r in rows], [r[2].start for r in rows], [r[2].closing for r in rows],
+               [r[2].closed.sound for r in rows], *([int(r[2].closed.counts[k]) for r in rows] for k in range(4)),
+               [r[2].closed.groups for r in rows], [r[2].closed.links for r in rows]]
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.bool_(), *[pa.int64()] * 4, pa.binary(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                       names=[part.split()[0] for part in FRAGMENT.split(", ")])
 
 
-def whole_documents(texts: DataFrame, paths: tuple[str, str], piece: int, fan: int = 8) -> DataFrame:
-    """One closed fragment per ``row`` of ``texts``, joined from pieces of ``piece`` characters."""
+def aligned_rows(ids: pa.Array, found: list[Aligned]) -> pa.RecordBatch:
+    counts = np.array([f.counts for f in found], np.int64).reshape(-1, 4)
+    digests = [hashlib.sha256(f.groups).hexdigest() if f.groups else "" for f in found]
+    return pa.RecordBatch.from_arrays(
+        [ids, *(pa.array(c) for c in counts.T.copy()), pa.array(digests, pa.string()),
+         pa.array([f.links for f in found], pa.binary())], names=["id", *COUNTS, "groups_sha256", "links"])
+
+
+def aligned_schema(kind: str) -> str:
+    return f"id {kind}, " + ", ".join(f"{c} long" for c in COUNTS) + ", groups_sha256 string, links binary"
+
+
+def long_documents(texts: DataFrame, paths: tuple[str, str], piece: int, fan: int = 8) -> DataFrame:
+    """Align each ``row`` of ``texts``, joined from fragments of ``piece`` characters."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text in zip(*(c.to_pylist() for c in batch.columns)):
-                text = text or ""
-                starts = range(0, max(len(text), 1), piece)
+                starts = range(0, len(text), piece)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row] * len(starts), pa.int64()), pa.array(range(len(starts)), pa.int64()),
                      pa.array([text[k:k + piece] for k in starts], pa.string())], names=["row", "at", "text"])
@@ -219,24 +242,25 @@ def whole_documents(texts: DataFrame, paths: tuple[str, str], piece: int, fan: i
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, at, text in zip(*(c.to_pylist() for c in batch.columns)):
-                yield fragment_rows([(row, at, Fragment.of(words_of(*paths), text))])
+                yield fragment_rows([(row, at, Fragment.of(aligner(*paths), text))])
+
+    def joined(last: bool):
+        def done(key: tuple[int, int], sum_: Fragment) -> pa.RecordBatch:
+            return aligned_rows(pa.array([key[0]], pa.int64()), [sum_.whole()]) if last else fragment_rows([(*key, sum_)])
 
-    def join(last: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             key, sum_ = None, None
-            done = lambda: fragment_rows([(*key, sum_.whole() if last else sum_)])
             for batch in batches:
-                for row, at, start, closing, sound, *counts, groups, pairs, times in zip(
-                        *(c.to_pylist() for c in batch.columns)):
-                    one = Fragment(words_of(*paths), start, closing, sound, counts, groups, dict(zip(pairs, times)))
+                for row, at, start, closing, sound, *counts, groups, links in zip(*(c.to_pylist() for c in batch.columns)):
+                    one = Fragment(aligner(*paths), start, closing, Aligned(np.array(counts), groups, links, sound))
                     if key == (row, at // fan):
                         sum_ += one
                         continue
                     if key:
-                        yield done()
+                        yield done(key, sum_)
                     key, sum_ = (row, at // fan), one
             if key:
-                yield done()
+                yield done(key, sum_)
         return run
 
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -246,63 +270,36 @@ def whole_documents(texts: DataFrame, paths: tuple[str, str], piece: int, fan: i
     while True:
         last = most < fan
         fragments = (fragments.repartition(parts, "row", F.floor(F.col("at") / fan)).sortWithinPartitions("row", "at")
-                     .mapInArrow(join(last), FRAGMENT))
+                     .mapInArrow(joined(last), aligned_schema("long") if last else FRAGMENT))
         if last:
             return fragments
         most //= fan
 
 
-def link_counts(texts: DataFrame, paths: tuple[str, str]) -> DataFrame:
-    """How often each pair is linked in ``texts``: ``pair`` and ``n``, in parts by task."""
+def link_counts(links: DataFrame, link: np.dtype) -> DataFrame:
+    """How often each link occurs: ``link`` and ``n``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, uses, cleared = words_of(*paths), np.zeros(0, np.int64), None
+        known, times, waiting, size = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
 
-        def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in words.pairs(uses)], names=["pair", "n"])
+        def merge() -> tuple[np.ndarray, np.ndarray]:
+            new, n = np.unique(np.frombuffer(b"".join(waiting), link), return_counts=True)
+            both, place = np.unique(np.concatenate([known, new.astype(np.int64)]), return_inverse=True)
+            return both, np.bincount(place, np.concatenate([times, n]), len(both)).astype(np.int64)
 
-        for texts in parts_of(batches):
-            if len(uses) and words.size > CHARACTERS_REMEMBERED:  # the next call forgets the words
-                yield out()
-            places = words.places([t or "" for t in texts])
-            if words.cleared != cleared:
-                uses, cleared = np.zeros(0, np.int64), words.cleared
-            sound = np.array(words.sound, bool)
-            right = [p for p in places if p and sound[p].all()]
-            now = np.bincount(np.concatenate(right), minlength=len(sound)) if right else np.zeros(len(sound), np.int64)
-            now[:len(uses)] += uses
-            uses = now
-        yield out()
-
-    return texts.select("text").mapInArrow(run, "pair long, n long")
-
-
-def parts_of(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[list]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.column(batch.num_columns - 1).slice(at, rows).to_pylist()
-
-
-class LinkTable:
-    """Corpus-wide counts of pairs, and whether a pair is the most frequent one of its second id."""
-
-    def __init__(self, pairs: np.ndarray, times: np.ndarray):
-        order = np.argsort(pairs)
-        self.pairs, self.times = pairs[order], times[order]
-        start = np.flatnonzero(np.diff(self.pairs >> 32, prepend=-1))
-        most = np.maximum.reduceat(self.times, start) if len(start) else self.times
-        self.is_best = self.times == np.repeat(most, np.diff(start, append=len(self.pairs)))
+        for batch in batches:
+            for one in batch.column(0).to_pylist():
+                waiting.append(one)
+                size += len(one)
+                if size > 32_000_000:
+                    (known, times), waiting, size = merge(), [], 0
+        known, times = merge()
+        yield pa.RecordBatch.from_arrays([pa.array(known), pa.array(times)], names=["link", "n"])
 
-    def of_words(self, links: list[np.ndarray]) -> np.ndarray:
-        """Per word, how many of its links are the best of their id, and the sum of their counts."""
-        at = np.searchsorted(self.pairs, np.concatenate([np.zeros(0, np.int64), *links]))
-        at = np.minimum(at, max(len(self.pairs) - 1, 0))  # words of unsound texts may be unknown
-        ends = np.cumsum([len(x) for x in links])
-        sums = lambda values: np.diff(np.concatenate([[0], np.cumsum(values[at])])[ends], prepend=0)
-        return np.stack([sums(self.is_best.astype(np.int64)), sums(self.times)]) if len(self.pairs) else np.zeros((2, len(links)), np.int64)
+    return links.mapInArrow(run, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
 
 
 def token_links(documents: DataFrame, path_a: str, path_b: str, piece: int = 65_536,
-                most_pairs: int = 4_000_000) -> DataFrame:
+                most_links: int = 4_000_000) -> DataFrame:
     """Align the tokens of a byte-level BPE tokenizer (A) and a SentencePiece model (B) in each text.
 
     Both encode a space and the text, without special tokens.  Where both end a token, a group ends.
@@ -313,62 +310,57 @@ def token_links(documents: DataFrame, path_a: str, path_b: str, piece: int = 65_
     texts that a tokenizer's tokens do not give back byte by byte; their digest is empty.  Repeated
     rows each get a result.
 
-    Texts of more than ``piece`` characters are aligned in pieces.  Counts of up to ``most_pairs``
-    different pairs (16 bytes each) are sent to all tasks; with more, each text's links are joined.
+    Texts of more than ``piece`` characters are aligned in pieces.  The table of counts is sent to the
+    tasks in slices of ``most_links`` different links, 17 bytes each.
     """
-    spark, paths = documents.sparkSession, (path_a, path_b)
-    texts = with_workers(documents).select("doc_id", "text")
+    spark, paths, texts = documents.sparkSession, (path_a, path_b), with_workers(documents).select("doc_id", "text")
+    tokens, kind = aligner(*paths), texts.schema["doc_id"].dataType.simpleString()
     is_long = F.coalesce(F.length("text"), F.lit(0)) > piece
-    short, long = texts.where(~is_long), saved(texts.where(is_long).withColumn("row", F.monotonically_increasing_id()))
-    done = saved(whole_documents(long.select("row", "text"), paths, piece).join(long.select("row", "doc_id"), "row"))
-    one = lambda fragments: fragments.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select(
-        "row", F.col("link.pairs").alias("pair"), "link.times")
-    counts = saved(link_counts(short, paths).unionByName(one(done).select("pair", F.col("times").alias("n")))
-                   .groupBy("pair").agg(F.sum("n").alias("n")))
-    if counts.count() > most_pairs:
-        rest = saved(short.withColumn("row", -1 - F.monotonically_increasing_id()))
-        done = saved(done.unionByName(whole_documents(rest.select("row", "text"), paths, piece)
-                                      .join(rest.select("row", "doc_id"), "row")))
-        short, table = short.where("false"), LinkTable(*np.zeros((2, 0), np.int64))
-    else:
-        known = counts.toArrow()
-        table = LinkTable(known["pair"].to_numpy(), known["n"].to_numpy())
-    shared = spark.sparkContext.broadcast(table)
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, cleared, values = words_of(*paths), None, np.zeros((2, 0), np.int64)
+    long = saved(texts.where(is_long).withColumn("row", F.monotonically_increasing_id()))
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                places = words.places([t or "" for t in part.column(1).to_pylist()])
-                if words.cleared != cleared:
-                    values, cleared = np.zeros((2, 0), np.int64), words.cleared
-                if values.shape[1] < len(words.links):
-                    values = np.concatenate([values, shared.value.of_words(words.links[values.shape[1]:])], axis=1)
-                numbers = np.concatenate([np.array(words.counts), values])
-                sound = np.array(words.sound, bool)
-                rows, digests = np.zeros((part.num_rows, 6), np.int64), []
-                for k, found in enumerate(places):
-                    good = bool(found) and sound[found].all()
-                    if good:
-                        rows[k] = numbers[:, found].sum(axis=1)
-                    text = ";".join(map(words.groups.__getitem__, found)) if good else ""
-                    digests.append(hashlib.sha256(text.encode()).hexdigest() if good else "")
+            for at in range(0, batch.num_rows, 250):
+                part = batch.slice(at, 250)
+                yield aligned_rows(part.column(0), aligner(*paths).align(part.column(1).to_pylist()))
+
+    tokens_link, folder = tokens.link, scratch_folder(spark, "links")
+    (texts.where(~is_long).mapInArrow(align, aligned_schema(kind)).withColumnRenamed("id", "doc_id")
+     .unionByName(long_documents(long.select("row", "text"), paths, piece).withColumnRenamed("id", "row")
+                  .join(long.select("row", "doc_id"), "row").drop("row"))
+     .write.option("compression", "zstd").parquet(folder))
+    rows = spark.read.parquet(folder)
+    second = F.floor(F.col("link") / len(tokens.bytes_a))
+    counts = saved(link_counts(rows.select("links"), tokens.link))
+    slices = -(-counts.count() // most_links)
+    slice_of = F.pmod(F.xxhash64(second), F.lit(slices or 1))
+
+    def weigh(table):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known, times, is_best = table.value
+            for batch in batches:
+                sums = np.zeros((batch.num_rows, 2), np.int64)
+                for k, links in enumerate(batch.column("links").to_pylist()):
+                    links = np.frombuffer(links, tokens_link)
+                    at = np.minimum(np.searchsorted(known, links), len(known) - 1)
+                    here = known[at] == links
+                    sums[k] = (is_best[at] & here).sum(), times[at[here]].sum()
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *(pa.array(c) for c in rows.T.copy()), pa.array(digests, pa.string())],
-                    names=["doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256"])
-
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    second = F.shiftright("pair", 32)
-    top = counts.groupBy(second.alias("second")).agg(F.max("n").alias("top"))
-    sums = (one(done).join(counts, "pair").join(top, second == F.col("second")).groupBy("row").agg(
-        F.sum(F.when(F.col("n") == F.col("top"), F.col("times")).otherwise(0)).alias("n_best"),
-        F.sum(F.col("n") * F.col("times")).alias("count_sum")))
-    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
-    joined = done.join(sums, "row", "left").select(
-        "doc_id", *COUNTS, F.coalesce("n_best", F.lit(0)).alias("n_best"),
-        F.coalesce("count_sum", F.lit(0)).alias("count_sum"), digest.alias("groups_sha256"))
-    return short.mapInArrow(measure, f"doc_id {kind}, {RESULT}").unionByName(joined)
+                    [*batch.columns[:-2], *(pa.array(np.asarray(batch.column(k)) + s) for k, s in ((-2, sums[:, 0]), (-1, sums[:, 1])))],
+                    names=batch.schema.names)
+        return run
+
+    rows = rows.withColumns({"n_best": F.lit(0).cast("long"), "count_sum": F.lit(0).cast("long")})
+    for k in range(slices):
+        part = counts.where(slice_of == k).toArrow()
+        order = np.argsort(part["link"].to_numpy())
+        known, times = part["link"].to_numpy()[order], part["n"].to_numpy()[order]
+        start = np.flatnonzero(np.diff(known // len(tokens.bytes_a), prepend=-1))
+        most = np.repeat(np.maximum.reduceat(times, start), np.diff(start, append=len(known))) if len(known) else times
+        if len(known):
+            shared = spark.sparkContext.broadcast((known.astype(tokens_link), times, times == most))
+            rows = rows.mapInArrow(weigh(shared), rows.schema)
+    return rows.select("doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256")
 
 
 def document_token_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,9 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from tokenizers import Tokenizer
 
-from rowtide.llm.token_alignment import Fragment, aligned, byte_level_codes, token_links, words_of
+from rowtide.llm.token_alignment import Fragment, aligner, byte_level_codes, token_links
 
 PATHS = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 
@@ -21,10 +22,11 @@ def texts(n: int) -> list:
 
 
 def plain(texts: list) -> list[tuple]:
-    words = words_of(*PATHS)
+    words, tokenizer = aligner(*PATHS), Tokenizer.from_file(PATHS[0])
+    tokenizer.encode_special_tokens = True
     tokens = []
     for text in texts:
-        a = words.a.encode(" " + text, add_special_tokens=False).ids if text else []
+        a = tokenizer.encode(" " + text, add_special_tokens=False).ids if text else []
         b = words.b.encode(text) if text else []
         owners = [[k for k, i in enumerate(ids) for _ in table[i]] for ids, table in ((a, words.bytes_a), (b, words.bytes_b))]
         joined = [b"".join(table[i] for i in ids) for ids, table in ((a, words.bytes_a), (b, words.bytes_b))]
@@ -47,7 +49,7 @@ def plain(texts: list) -> list[tuple]:
     return out
 
 
-@pytest.mark.parametrize("limits", [{}, {"piece": 7}, {"piece": 20, "most_pairs": 10}])
+@pytest.mark.parametrize("limits", [{}, {"piece": 7}, {"piece": 20, "most_links": 100}])
 def test_links_equal_whole_texts(spark, limits):
     made = texts(800)
     rows = spark.createDataFrame([(k, t, 1) for k, t in enumerate(made)], "doc_id long, text string, row int")
@@ -64,16 +66,10 @@ def test_repeated_rows_and_no_rows(spark):
 
 
 def test_fragments_join_in_any_grouping():
-    words, rng = words_of(*PATHS), random.Random(1)
-    state = lambda f: (f.start, f.closing, f.sound, f.counts.tolist(), f.groups, f.pairs)
+    tokens, rng = aligner(*PATHS), random.Random(1)
+    state = lambda f: (f.sound, f.counts.tolist(), f.groups, f.links)
     for text in filter(None, texts(300)):
         a, b = sorted(rng.choices(range(len(text) + 1), k=2))
-        x, y, z = (Fragment.of(words, t) for t in (text[:a], text[a:b], text[b:]))
-        assert state(((x + y) + z).whole()) == state((x + (y + z)).whole()) == state(Fragment.of(words, text).whole())
-
-
-def test_groups_end_where_both_end():
-    groups, n, links = aligned([(1, 2), (2, 1), (3, 2)], [(7, 1), (8, 2), (9, 2)])
-    assert (groups, n) == ("1,2|7,8;3|9", 2)
-    assert [(x & 0xFFFFFFFF, x >> 32) for x in links] == [(1, 7), (1, 8), (2, 8), (3, 9)]
+        x, y, z = (Fragment.of(tokens, t) for t in (text[:a], text[a:b], text[b:]))
+        assert state(((x + y) + z).whole()) == state((x + (y + z)).whole()) == state(Fragment.of(tokens, text).whole())
     assert len(byte_level_codes()) == 256
