@@ -129,9 +129,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, chance: float =
     nor do those whose length is not the most frequent one.
 
     A true neighbour is found with a probability of about ``chance``.  ``sample`` queries tell how
-    near neighbours usually are.  Buckets hold ``bucket_rows`` rows on average; those with more than
-    ``block_rows`` are cut into blocks that the same queries visit, so copies of one vector in any
-    number do not meet in one task.  A table that fits a bucket is searched whole.
+    near neighbours usually are.  Buckets hold ``bucket_rows`` rows on average and lie in blocks.  A
+    block with more than ``block_rows`` rows is cut into parts that the same queries visit, so copies
+    of one vector in any number do not meet in one task.  A table that fits a bucket is searched whole.
     """
     spark = vectors.sparkSession
     some = F.exists("embedding", lambda x: x != 0)
@@ -158,24 +158,31 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, chance: float =
     # Lengths are floating-point numbers, so there are some two thousand bands at most.
     used = sorted(r.band for r in placed.select("band").distinct().collect())
 
+    blocks = max(1, rows * tables // block_rows)
+
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for query, vector in zip(batch.column(0).to_pylist(), matrix(batch.column(1))):
+            who, where, lists = [], [], []
+            for k, vector in enumerate(matrix(batch.column(1))):
                 found = np.concatenate([hashes.visits(vector, band, level, chance) for band in used])
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), query)), pa.array(found)],
-                                                 names=["vec_id", "bucket"])
-
-    indexed = placed.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
-    blocks = max(1, rows * tables // block_rows)
-    sizes = saved(indexed.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("parts")))
-    block = F.when(F.col("parts") > 1, F.xxhash64("bucket", "part")).otherwise(F.pmod("bucket", F.lit(blocks)))
-    indexed = (indexed.join(sizes.where("parts > 1"), "bucket", "left")
-               .withColumn("part", F.pmod(F.xxhash64("vec_id"), F.coalesce("parts", F.lit(1))))
-               .select(block.alias("block"), "vec_id", "embedding", F.array("bucket").alias("buckets")))
-    asked = (queries.mapInArrow(visit, "vec_id long, bucket long").join(sizes, "bucket")
-             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .groupBy("vec_id", block.alias("block")).agg(F.collect_set("bucket").alias("buckets"))
-             .join(queries.dropDuplicates(["vec_id"]), "vec_id").select("block", "vec_id", "embedding", "buckets"))
+                found = found[np.argsort(found % blocks, kind="stable")]
+                names, start = np.unique(found % blocks, return_index=True)
+                who += [k] * len(names)
+                where += names.tolist()
+                lists += np.split(found, start[1:])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(where, pa.int64()), *(c.take(pa.array(who, pa.int64())) for c in batch.columns),
+                 pa.array(lists, pa.list_(pa.int64()))], names=["block", "vec_id", "embedding", "buckets"])
+
+    indexed = placed.select("vec_id", "embedding", F.explode("buckets").alias("bucket")).select(
+        F.pmod("bucket", F.lit(blocks)).alias("block"), "vec_id", "embedding", F.array("bucket").alias("buckets"))
+    sizes = saved(indexed.groupBy("block").agg(F.ceil(F.count("*") / block_rows).alias("parts")))
+    place_in = (F.col("block") + blocks * F.col("part")).alias("block")
+    columns = [place_in, "vec_id", "embedding", "buckets"]
+    indexed = indexed.join(sizes, "block").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts")).select(columns)
+    asked = (queries.dropDuplicates(["vec_id"])
+             .mapInArrow(visit, f"block long, vec_id long, embedding {kind}, buckets array<long>").join(sizes, "block")
+             .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(columns))
     return ranked(answers(indexed, asked, lambda table: searcher(table, k), schema), k)
 
 
@@ -195,6 +202,8 @@ def searcher(rows: pa.Table, k: int):
         lists = queries.column("buckets")
         owner = np.repeat(np.arange(len(own)), np.diff(lists.offsets.to_numpy()))
         visited = lists.flatten().to_numpy()
+        there = np.isin(visited, names)  # other buckets have no rows here
+        owner, visited = owner[there], visited[there]
         found = []
         for first in range(0, len(own), 256):
             last = min(first + 256, len(own))
@@ -205,9 +214,8 @@ def searcher(rows: pa.Table, k: int):
             places = np.searchsorted(names, wanted)
             edges = np.flatnonzero(np.diff(places, prepend=-1, append=-1))
             for a, b in zip(edges, edges[1:]):
-                if places[a] < len(names) and names[places[a]] == wanted[a]:
-                    rows_of = slice(start[places[a]], end[places[a]])
-                    scores[who[a:b, None], column[rows_of]] = asked[first + who[a:b]] @ ordered[rows_of].T
+                rows_of = slice(start[places[a]], end[places[a]])
+                scores[who[a:b, None], column[rows_of]] = asked[first + who[a:b]] @ ordered[rows_of].T
             scores[own[first:last, None] == ids[None]] = -np.inf
             least = -np.partition(-scores, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
             for query, line, bound in zip(range(first, last), scores, least):
