@@ -62,10 +62,16 @@ class WordEncoder:
 
     @staticmethod
     def _cut(word: bytes) -> tuple[bytes, ...]:
-        """The word in lower case, and the marks that end it if a letter or digit is before them."""
+        """The word in lower case, and the marks that end it if a letter or digit is before them.
+
+        A special token is only one as it is written, so a word that may hold one stays unchanged.
+        Some letters end in an accent in lower case, which belongs to the marks after it.
+        """
+        if b"<|" in word:
+            return (word,)
         word = word.lower()
         core = word.rstrip(MARKS)
-        if core and len(core) < len(word) and core.decode()[-1].isalnum():
+        if core and len(core) < len(word) and core.decode().lower()[-1].isalnum():
             return core, word[len(core):]
         return (word,)
 

@@ -25,12 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm.labelled import chosen
-from rowtide.llm.saved import with_workers
+from rowtide.llm.saved import saved, with_workers
 from rowtide.sources.tables import read_table
 
 BITS = 20
 STEP = 32
 WORDS_REMEMBERED = 500_000
+#: Whole words of up to 10,000 characters together, or a part of a longer word.
+PART = r"(?s)[^ \t-\r](?:.{0,9999}(?![^ \t-\r])|.{0,9999})"
 WORD = re.compile(r"[^ \t-\r]+")
 EDGES = ".,;:!?\"'()[]{}*#%&$|<>-_"
 
@@ -185,9 +187,14 @@ def fit_tagger(texts: list[str], toxic: np.ndarray, steps: int = 40, most_runs:
     return tagger
 
 
-def set_cut(tagger: Tagger, texts: list[str], toxic: np.ndarray, threshold: float) -> None:
-    """Make ``threshold`` the score at which the labelled texts part best."""
-    most = np.array([o.max() if len(o) else -40.0 for o in tagger.log_odds([WORD.findall(t or "") for t in texts])])
+def set_cut(tagger: Tagger, parts: list[str], owner: np.ndarray, toxic: np.ndarray, threshold: float) -> None:
+    """Make ``threshold`` the score at which the labelled texts part best.
+
+    Text ``owner[k]`` holds part k; ``toxic`` has the label of each text.
+    """
+    most = np.full(len(toxic), -40.0)
+    for k, odds in zip(owner, tagger.log_odds([WORD.findall(p) for p in parts])):
+        most[k] = max(most[k], odds.max(initial=-40.0))
     cut = 0.0
     if toxic.any() and not toxic.all():
         values = np.unique(most)
@@ -200,21 +207,24 @@ def set_cut(tagger: Tagger, texts: list[str], toxic: np.ndarray, threshold: floa
 
 
 def toxicity(documents: DataFrame, labelled: DataFrame, threshold: float = 0.7,
-             most_labelled: int = 1_500, longest_learnt: int = 10_000) -> DataFrame:
+             most_labelled: int = 1_500, most_parts: int = 6_000) -> DataFrame:
     """Per document: ``score``, ``predicted`` and ``spans``, the toxic words' places in the text.
 
     ``labelled`` has ``doc_id`` and a 0/1 ``toxic``; null labels are left out.  It learns
     from about ``most_labelled`` toxic and twice as many other documents, chosen by a hash of the
-    id, except those of more than ``longest_learnt`` characters.  Every document is scored over its whole text;
+    id.  Long texts are cut into parts of up to 10,000 characters; if there are more than
+    ``most_parts``, about as many are chosen by a hash, from texts of any length.  Every document is scored over its whole text;
     null and empty texts score 0.  Spans count characters, and the end is exclusive.
     """
     known = labelled.where("toxic is not null").select("doc_id", "toxic")
     clean, rude = (chosen(known.where(F.col("toxic") == label), most_labelled * (2 - label)) for label in (0, 1))
-    sample = (documents.select("doc_id", "text").where(F.length("text") <= longest_learnt)
-              .join(F.broadcast(clean.unionByName(rude)), "doc_id").orderBy("doc_id").collect())
-    texts, toxic = [r.text for r in sample], np.array([r.toxic == 1 for r in sample], bool)
-    tagger = fit_tagger(texts, toxic)
-    set_cut(tagger, texts, toxic, threshold)
+    parts = saved(documents.select("doc_id", "text").join(F.broadcast(clean.unionByName(rude)), "doc_id").select(
+        "doc_id", "toxic", F.posexplode(F.regexp_extract_all("text", F.lit(PART), F.lit(0))).alias("at", "part")))
+    sample = chosen(parts, most_parts, "doc_id", "at").orderBy("doc_id", "at", "part").collect()
+    texts, of_part = [r.part for r in sample], np.array([r.toxic == 1 for r in sample], bool)
+    _, first, owner = np.unique([r.doc_id for r in sample], return_index=True, return_inverse=True)
+    tagger = fit_tagger(texts, of_part)
+    set_cut(tagger, texts, owner, of_part[first], threshold)
     tagger.known.clear()
     traits.cache_clear()
     slots.cache_clear()
@@ -248,4 +258,4 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     return toxicity(read_table(spark, folder, "documents"),
                     read_table(spark, folder, "labels").where(~held_out)).select(
-        "doc_id", held_out.alias("held_out"), "score", "predicted")
+        "doc_id", held_out.alias("held_out"), "score", "predicted", "spans")
