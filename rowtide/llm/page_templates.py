@@ -5,7 +5,7 @@ template part have the same occurrence vector, the list of their counts on each
 Those with equal vectors form a class.  Classes that occur on most pages are the template.  What
 lies between are slots, which pages fill.
 
-Sentences of the template are dropped, wherever they stand.  Its tags fix where a slot ends,
+Sentences of the template are dropped where they stand outside an article.  Its tags fix where a slot ends,
 whatever unclosed or stray tags the page puts into it.  Menus, adverts, readers' comments and the
 like can differ from page to page; they are known by their element or class.  The rest is the text.
 """
@@ -27,12 +27,15 @@ from rowtide.sources.tables import read_table
 
 BROADCAST_BYTES = 8_000_000
 
+#: A tag's attributes.  Quotes count only after "=".
+ATTRIBUTES = r"(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*"
 #: Comments; elements whose content is not markup; tags, also one cut off at the end; text.
 PIECE = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?[a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/>]){ATTRIBUTES}(?<=/)>"
+    rf"|<(script|style|noscript|template|textarea|svg|iframe)(?=[\s/>]){ATTRIBUTES}(?:>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)|\Z)"
+    rf"|<(/?[a-zA-Z][^\s/>]*)({ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*(?:>|\Z)"
     r"|((?:[^<]|<(?![a-zA-Z/!?]))+)|<", re.S | re.I)
-ROLE = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+ROLE = re.compile(r"(?:(?<=[\s\"'/])|^)(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 #: Where a sentence or an entry of a list in one line ends.
 SENTENCE_END = re.compile(r"(?<=[.!?:|·•])(?=\s)")
@@ -42,7 +45,9 @@ INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd m
              "span strong sub sup time tt u var wbr".split())
 ARTICLE = {"article", "main"}
 #: Elements that are never a part of the article.
-ASIDE = set("head nav footer aside form button select dialog menu".split())
+ASIDE = set("head title nav footer aside form button select dialog menu".split())
+#: Tags that may stand in a head; any other one, and text, ends it.
+HEAD = set("head title meta link base".split())
 #: Words in class, id or role that mark such parts.
 ASIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion sidebar "
@@ -56,7 +61,7 @@ COMMENT = {"comment", "comments", "reply"}
 
 def tag_name(tag: str, attributes: str) -> str:
     """The tag with its class, id and role, without digits: what a template repeats."""
-    return tag.lower() + "".join(re.sub(r"[\d\"']", "", " " + v) for v in ROLE.findall(attributes))
+    return tag.lower() + "".join(re.sub(r"[\d\"']", "", " " + v) for _, v in ROLE.findall(attributes))
 
 
 def sentences(tag: str, text: str) -> Iterator[tuple[str, str, int]]:
@@ -70,27 +75,32 @@ def sentences(tag: str, text: str) -> Iterator[tuple[str, str, int]]:
         yield part, f"#{hash_page(' '.join([tag, *words])):x}" if words else "", len(words)
 
 
-def is_aside(name: str, in_article: bool) -> bool:
+def is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether an element is beside the article.
 
     Class words do not make the whole page or its article an aside.  An article that is itself a
-    reader's comment is one.
+    reader's comment is one.  Within an article, only a class that is such a word as a whole counts:
+    ids there are made from headings, like "related-work".
     """
-    first, *roles = name.lower().split()
-    if first in ("html", "body", "main"):
+    if tag in ("html", "body", "main"):
         return False
-    if first == "article" and not in_article:
-        return not COMMENT.isdisjoint(roles)
-    return first in ASIDE or (first == "header" and not in_article) or any(
-        not ASIDE_WORDS.isdisjoint(re.split(r"[-_]", BESIDE.sub("", r))) for r in roles)
+    if tag in ASIDE or (tag == "header" and not in_article):
+        return True
+    roles = [(kind.lower(), r) for kind, value in ROLE.findall(attributes) for r in value.strip("\"'").lower().split()]
+    if tag == "article" and not in_article:
+        return any(r in COMMENT for _, r in roles)
+    if in_article:
+        return any(kind == "class" and r in ASIDE_WORDS for kind, r in roles)
+    return any(not ASIDE_WORDS.isdisjoint(re.split(r"[-_]", BESIDE.sub("", r))) for _, r in roles)
 
 
 def page_text(page: str | None, template: set[str]) -> str:
     """Text blocks of the article, separated by an empty line.
 
     ``template`` holds the tags and the names of sentences that the page's template writes; it may
-    be empty.  Character
-    references are decoded and white space within a block becomes one space.  If the page has no
+    be empty.  Its sentences are dropped outside <article> only: what an article says is its own, even
+    if most pages say it.  Character references are decoded and white space within a block becomes one
+    space.  If the page has no
     element for its article, or no text in it, everything that is not aside counts.
     """
     page = page or ""
@@ -111,8 +121,10 @@ def page_text(page: str | None, template: set[str]) -> str:
     for piece in PIECE.finditer(page):
         tag, text = piece[2], piece[4]
         if text is not None:
+            if open_ and open_[-1][0] == "head" and text.strip():
+                close(len(open_) - 1)
             if not asides:
-                if has_sentences:
+                if has_sentences and not any(o[0] == "article" for o in open_):
                     text = "".join(part for part, known, _ in sentences(name, text) if known not in template)
                 block.append(text)
             continue
@@ -135,11 +147,11 @@ def page_text(page: str | None, template: set[str]) -> str:
         elif first not in VOID and not piece[3].endswith("/"):
             if first == "p" and open_ and open_[-1][0] == "p":
                 close(len(open_) - 1)
-            if first == "body":
+            if first == "body" or open_ and open_[-1][0] == "head" and first not in HEAD:
                 close(0)
             # A <main> around the article does not make it an article within one.
             within = articles > 0 if first != "article" else any(o[0] == "article" for o in open_)
-            aside = is_aside(name, within)
+            aside = is_aside(first, piece[3], within)
             article = first in ARTICLE and not aside and not asides
             asides += aside
             articles += article

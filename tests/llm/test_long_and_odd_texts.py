@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from rowtide.llm.packing import WordEncoder
+from rowtide.llm.page_templates import main_texts, page_text
 from rowtide.llm.toxic_spans import toxicity
 
 
@@ -39,3 +40,34 @@ def test_ids_equal_those_of_the_tokenizer():
     found = [ids.tolist() for ids in WordEncoder(path).encode(texts)]
     wrong = [(t, a, b) for t, a, b in zip(texts, found, want) if a != b]
     assert not wrong, (len(wrong), wrong[:5])
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<body><svg-icon></svg-icon><article><p>One</p></article>", "One"),
+    ("<body><template-part><article>One</article></template-part>", "One"),
+    ("<body><svg width=1 /><article>One</article>", "One"),
+    ("<body><svg><text>no</text></svg><article>One</article>", "One"),
+    ("<article><p title=it's>One</p><p>don't</p><p>Three</p></article>", "One\n\ndon't\n\nThree"),
+    ("<article><p title='a > b'>One</p></article>", "One"),
+    ("<html><head><title>no</title><meta charset=utf-8><p>One<p>Two", "One\n\nTwo"),
+    ("<title>no</title><article>One</article>", "One"),
+    ("<title>no</title>One", "One"),
+    ("<head><title>no</title></head>One", "One"),
+    ("<article><h2 id='related-work'>One</h2><section id=search-algorithms>Two</section></article>", "One\n\nTwo"),
+    ("<article><div data-role='menu'>One</div><div class='comments'>no</div></article>", "One"),
+    ("<div class='site-menu'>no</div><p>One</p>", "One"),
+    ("<script>if (a < b) '</p>'</script><p>One</p><script src=x", "One"),
+])
+def test_pages_are_read_as_browsers_do(page, text):
+    assert page_text(page, set()) == text
+
+
+@pytest.mark.parametrize("pages", [9, 12])
+def test_articles_keep_what_most_of_them_say(spark, pages):
+    # Made up: recipes with the same heading and last sentence, beside a notice on every page.
+    rows = [(k, f"http://food.example/{k}", f"<body><div>All our pages use a very strict notice.</div><article><h1>Dish {k}</h1>"
+             f"<h2>How to make it</h2><p>Cook item{k} well. Serve hot with rice.</p></article></body>") for k in range(pages)]
+    found = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {
+        k: f"Dish {k}\n\nHow to make it\n\nCook item{k} well. Serve hot with rice." for k in range(pages)}
+    assert main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
