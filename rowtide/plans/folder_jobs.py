@@ -10,6 +10,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.operators.records import POSITION
 from rowtide.plans import history as H
@@ -479,3 +480,16 @@ def dedup_stream_state_store(spark, folder):
     start_keyed_suppression_stream(spark, table_files(folder, "change_records"), out,
                                    ckpt).awaitTermination()
     return read_keyed_output(spark, out)
+
+
+def throttle_events_by_type(spark, folder):
+    """Events as a stream, at most one of each type in five minutes."""
+    from rowtide.functions.times import clock_ms
+    from rowtide.streaming.throttle import Throttle, run_throttle
+
+    schema = read_table(spark, folder, "events").schema
+    throttle = Throttle(scratch_folder(spark, "throttle-out"), scratch_folder(spark, "throttle-state"),
+                        "event_type", clock_ms(F.col("ts")), ["event_id"])
+    run_throttle(spark.readStream.schema(schema).parquet(table_files(folder, "events")), throttle,
+                 scratch_folder(spark, "throttle-source"))
+    return throttle.kept_rows(spark).select("event_id", "event_type", clock_ms(F.col("ts")).alias("event_ms"))
