@@ -123,4 +123,4 @@ def quarantine(df: DataFrame) -> DataFrame:
 def key_id(key: Column) -> Column:
     """A record key read as UTF-8 decimal integer text; null when unreadable."""
     text = key.cast("string")
-    return F.when(F.is_valid_utf8(text) & text.rlike("^-?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(F.is_valid_utf8(text) & text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))

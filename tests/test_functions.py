@@ -120,3 +120,10 @@ def test_container_fields_keep_key_order(spark):
     v = J.strict_json(F.col("value"))
     out = df.select(J.field_text_or_null(v, "USERNAME", F.col("value").cast("string")).alias("t")).first()
     assert out.t == '{"z":1,"a":[2,{"y":3,"b":4}]}'
+
+
+def test_key_is_the_whole_text(spark):
+    from rowtide.operators.records import key_id
+
+    keys = spark.createDataFrame([(1, bytearray(b"12")), (2, bytearray(b"12\n")), (3, bytearray(b"-7")), (4, None)], "n int, key binary")
+    assert {r.n: r.id for r in keys.select("n", key_id(keys.key).alias("id")).collect()} == {1: 12, 2: None, 3: -7, 4: None}
