@@ -472,6 +472,11 @@ def dedup_segment_retention(spark, folder):
     return D.dedup_segment_retention(_changes(spark, folder))
 
 
+def dedup_store_segments(spark, folder):
+    """Records kept by a store per topic partition that only kept records move on."""
+    return D.dedup_store_segments(_changes(spark, folder))
+
+
 def dedup_stream_state_store(spark, folder):
     """The stream job with state in Spark's state store and a per-batch watermark."""
     from rowtide.streaming.keyed_suppression import read_keyed_output, start_keyed_suppression_stream

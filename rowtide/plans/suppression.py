@@ -27,6 +27,7 @@ from rowtide.operators.records import (
     with_parsed_value,
 )
 from rowtide.operators.ordered import sorted_chunks
+from rowtide.operators.segment_store import segment_store_decisions
 from rowtide.operators.suppress import (DEFAULT_RADIUS_MS, anchor_decisions, block_near,
                                        chunk_decisions)
 from rowtide.session import checkpoint_root
@@ -490,6 +491,20 @@ def dedup_segment_retention(change_records: DataFrame,
     return with_decisions(records, decisions).where("kept").select(*KEPT_COLUMNS)
 
 
+def dedup_store_segments(change_records: DataFrame,
+                         radius: int = DEFAULT_RADIUS_MS) -> DataFrame:
+    """Records that a store of two live ten-minute segments per topic partition keeps.
+
+    Only kept records move the store's segments on.  Untimed records are always kept.
+    """
+    checkpoint_root(change_records.sparkSession)
+    columns = [*POSITION, "name", "event_ms"]
+    records = decode_records(change_records, keep=list(POSITION), distinct=False).checkpoint()
+    untimed = records.where(F.col("event_ms").isNull()).dropDuplicates(POSITION)
+    return (segment_store_decisions(records, radius).where("kept").select(*columns)
+            .unionByName(untimed.select(*columns)))
+
+
 def write_anchor_state(change_records: DataFrame, path: str, radius: int = DEFAULT_RADIUS_MS,
                        horizon_ms: int = 600_000) -> None:
     """Write the live anchors after a batch run in the saved-state layout

@@ -200,3 +200,22 @@ def dedup_segment_retention(rows, radius=300_000, retention=600_000, segment=600
             if ms // segment >= min_live:
                 live.append(ms)
     return kept
+
+
+def dedup_store_segments(rows, radius=300_000, segment=600_000):
+    """Per (topic, partition) in offset order; only kept records move the store on."""
+    recs = records(rows)
+    kept, top, stored = set(), {}, {}
+    for pos in sorted(recs):
+        _, name, ms = recs[pos]
+        if ms is not None:
+            newest = top.get(pos[:2], ms // segment)
+            live = [t for t in stored.get((pos[:2], name), []) if t // segment >= newest - 1]
+            if any(abs(ms - t) <= radius for t in live):
+                continue
+            if ms // segment >= newest - 1:
+                live.append(ms)
+                top[pos[:2]] = max(newest, ms // segment)
+            stored[pos[:2], name] = live
+        kept.add(pos)
+    return kept
