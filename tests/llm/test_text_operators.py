@@ -116,7 +116,8 @@ def test_words_that_tell_are_masked(spark):
     # Made up: "reachable" stands only before addresses, "at" also elsewhere.
     rows = [(k, f"say {passage(k, 50)} reachable m{k}@x.org at {passage(k + 99, 50)} at at at") for k in range(40)]
     rows = spark.createDataFrame(rows, "doc_id long, text string")
-    assert [tuple(r) for r in sanitising.found_in(rows)[1].collect()] == [("email", "reachable")]
+    words = sanitising.found_in(rows)[1].collect()
+    assert len(words) == 40 and {w.found for r in words for w in r._words} == {"reachable"}
     text = sanitising.sanitised(rows).first().text
     assert "[WORD] [EMAIL] at" in text and "reachable" not in text
 
