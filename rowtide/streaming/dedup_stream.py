@@ -24,13 +24,15 @@ the shared checkpoint folder next to Spark's source checkpoint:
   replaces its own files: every kept record is written exactly once.
 
 Expired anchors (``a + radius < W`` at the end of a batch) are removed from
-state, so state holds only anchors that can still match.
+state, so state holds only anchors that can still match.  Copies of a record are
+told by the offsets seen so far, which are kept as spans (``offset_spans``).  A
+batch reads what the last one left, so its cost doesn't grow with the topic.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -41,12 +43,11 @@ from rowtide.operators.ordered import with_max_before
 from rowtide.operators.records import POSITION, event_ms, record_name, with_parsed_value
 from rowtide.session import ship_package
 from rowtide.sources.topics import read_topic_stream
+from rowtide.streaming.offset_spans import SPANS, as_spans, merged, seen_before, with_positions
 
 ARRIVAL = ["timestamp", "topic", "partition", "offset"]
 DEFAULT_RADIUS_MS = 300_000
 DEFAULT_HORIZON_MS = 600_000
-# Offsets of one block of remembered positions.
-POSITION_BLOCK = 10_000_000
 
 _FOLD_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -60,7 +61,7 @@ _FOLD_SCHEMA = T.StructType([
 
 
 # Stated, since no name may have anchors yet.
-_ANCHORS = "name string, anchors array<bigint>, batch bigint"
+_ANCHORS = "name string, anchors array<bigint>"
 
 
 def fold_by_name(rows: DataFrame, state: DataFrame | None, radius: int, late: str) -> DataFrame:
@@ -150,36 +151,31 @@ class SuppressionSink:
 
     # -- state --
     def _load(self, spark: SparkSession, batch_id: int):
-        try:
-            high = spark.read.parquet(f"{self.state_dir}/high").where(F.col("batch") < batch_id)
-            last = high.agg(F.max("batch")).first()[0]
-        except AnalysisException:
-            return None, None
-        if last is None:
-            return None, None
-        high_val = high.where(F.col("batch") == last).first()["high"]
-        anchors = (spark.read.schema(_ANCHORS).parquet(f"{self.state_dir}/anchors")
-                   .where(F.col("batch") == last).select("name", "anchors"))
-        return high_val, anchors
-
-    def _first_arrivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's records, once each, without those that an earlier batch had.
-
-        The positions of all records so far are kept in blocks of offsets, and
-        only the blocks that the batch touches are read.
-        """
-        spark, path = batch.sparkSession, f"{self.state_dir}/positions"
-        records = batch.dropDuplicates(POSITION)
-        positions = records.select(*POSITION, F.floor(F.col("offset") / POSITION_BLOCK).alias("block"))
-        try:
-            earlier = spark.read.parquet(path).where(F.col("batch") < batch_id)
-        except AnalysisException:
-            earlier = None
-        self._write(positions.withColumn("batch", F.lit(batch_id)), path, ["block", "batch"])
-        if earlier is None:
+        """What the last batch with records left: the largest event time, anchors and seen offsets."""
+        for last in range(batch_id - 1, -1, -1):
+            def left(name: str, schema: str) -> DataFrame:
+                return spark.read.schema(schema).parquet(f"{self.state_dir}/{name}/batch={last}")
+
+            try:
+                high = left("high", "high bigint").first()["high"]
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                continue  # nothing arrived in that batch
+            return high, left("anchors", _ANCHORS), left("offsets", SPANS)
+        return None, None, None
+
+    def _save(self, df: DataFrame, name: str, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.state_dir}/{name}/batch={batch_id}")
+
+    def _first_arrivals(self, batch: DataFrame, batch_id: int, seen: DataFrame | None) -> DataFrame:
+        """The batch's records, once each, without those that an earlier batch had."""
+        records, positions = batch.dropDuplicates(POSITION), batch.select(*POSITION).distinct()
+        if seen is None:
+            self._save(merged(as_spans(positions)), "offsets", batch_id)
             return records
-        touched = positions.select("block").distinct()
-        return records.join(earlier.join(touched, "block", "left_semi"), POSITION, "left_anti")
+        self._save(with_positions(seen, positions), "offsets", batch_id)
+        return records.join(seen_before(positions, seen), POSITION, "left_anti")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         from pyspark import StorageLevel
@@ -190,9 +186,8 @@ class SuppressionSink:
             return
         spark = batch.sparkSession
         ship_package(spark)
-        high_prev, state = self._load(spark, batch_id)
-        radius, horizon = self.radius, self.horizon
-        base = self._first_arrivals(batch, batch_id).where(F.col("value").isNotNull())
+        high_prev, state, seen = self._load(spark, batch_id)
+        base = self._first_arrivals(batch, batch_id, seen).where(F.col("value").isNotNull())
         # The decoded batch feeds several writes; keep it for the batch's life.
         tagged = with_parsed_value(base, out="_v", keep_invalid=True).persist(
             StorageLevel.MEMORY_AND_DISK)
@@ -234,6 +229,8 @@ class SuppressionSink:
             parts = ["out_topic", "out_partition", "batch"]
         else:
             parts = ["batch"]
+        written, live = Observation(), Observation()
+        kept = kept.observe(written, F.count(F.lit(1)).alias("kept"))
         self._write(kept.withColumn("batch", F.lit(batch_id)), f"{self.out}/records", parts)
         batch_high = timed.agg(F.max("event_ms")).first()[0]
         highs = [h for h in (high_prev, batch_high) if h is not None]
@@ -247,27 +244,17 @@ class SuppressionSink:
             w_end = high_end - horizon
             new_state = new_state.withColumn(
                 "anchors", F.filter("anchors", lambda a: a + radius >= F.lit(w_end)))
-        new_state = new_state.where(F.size("anchors") > 0)
-        self._write(new_state.withColumn("batch", F.lit(batch_id)),
-                    f"{self.state_dir}/anchors", ["batch"])
-        hv = spark.createDataFrame([(batch_id, high_end)], "batch bigint, high bigint")
-        self._write(hv, f"{self.state_dir}/high", ["batch"])
-        self._record_metrics(spark, batch_id, tagged, started)
-
-    def _record_metrics(self, spark: SparkSession, batch_id: int, tagged: DataFrame,
-                        started: float) -> None:
-        """One row per batch: records in, records kept, live state, seconds taken."""
-        import time
-
-        kept = spark.read.parquet(f"{self.out}/records").where(F.col("batch") == batch_id).count()
-        state = (spark.read.schema(_ANCHORS).parquet(f"{self.state_dir}/anchors").where(F.col("batch") == batch_id)
-                 .agg(F.count(F.lit(1)).alias("names"), F.sum(F.size("anchors")).alias("anchors"))
-                 .first())
-        row = (batch_id, tagged.count(), kept, state["names"], state["anchors"] or 0,
+        new_state = new_state.where(F.size("anchors") > 0).observe(
+            live, F.count(F.lit(1)).alias("names"), F.sum(F.size("anchors")).alias("anchors"))
+        self._save(new_state, "anchors", batch_id)
+        # One row per batch: records in, records kept, live state, seconds taken.
+        row = (batch_id, tagged.count(), written.get["kept"], live.get["names"], live.get["anchors"] or 0,
                round(time.time() - started, 3))
         schema = ("batch bigint, records bigint, kept bigint, state_names bigint, "
                   "state_anchors bigint, seconds double")
         self._write(spark.createDataFrame([row], schema), f"{self.state_dir}/metrics", ["batch"])
+        # Last, as it tells that the batch's state is whole.
+        self._save(spark.createDataFrame([(high_end,)], "high bigint"), "high", batch_id)
 
     @staticmethod
     def _write(df: DataFrame, path: str, parts: list[str]) -> None:
