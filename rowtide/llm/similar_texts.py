@@ -28,6 +28,8 @@ from rowtide.llm.word_arrays import Hasher, mixed, text_blocks, window_hashes
 from rowtide.sources.tables import read_table
 
 CHUNK = 4096
+#: Bytes of text whose shingles one task counts, about eight million of them.
+PART_BYTES = 50_000_000
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -181,8 +183,10 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     nothing.  ``doc_id`` is a long.
     """
     spark = documents.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    found = saved(_spread(documents, words, parts).groupBy("part").applyInArrow(_find_shared, FOUND))
+    size = documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
+    dealt = _spread(documents, words, parts).repartition(parts, "part")
+    found = saved(dealt.groupBy("part").applyInArrow(_find_shared, FOUND))
     listed = found.where("tokens is null").select("doc_id", "name", "n")
     sets = listed.where("n > 0").groupBy("name", "n").agg(F.min("doc_id").alias("u"))
 

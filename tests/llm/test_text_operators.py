@@ -49,7 +49,9 @@ def test_counts(documents):
             len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(covered))
 
 
-def test_similar_groups(documents):
+@pytest.mark.parametrize("part_bytes", [similar_texts.PART_BYTES, 500])
+def test_similar_groups(documents, monkeypatch, part_bytes):
+    monkeypatch.setattr(similar_texts, "PART_BYTES", part_bytes)
     sets = {}
     for k, text in enumerate(TEXTS):
         words = WORD.findall((text or "").lower())
