@@ -185,7 +185,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     spark = documents.sparkSession
     size = documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
-    dealt = _spread(documents, words, parts).repartition(parts, "part")
+    dealt = _spread(documents, words, parts).repartitionById(parts, "part")
     found = saved(dealt.groupBy("part").applyInArrow(_find_shared, FOUND))
     listed = found.where("tokens is null").select("doc_id", "name", "n")
     sets = listed.where("n > 0").groupBy("name", "n").agg(F.min("doc_id").alias("u"))
