@@ -31,16 +31,26 @@ batch reads what the last one left, so its cost doesn't grow with the topic.
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from rowtide.functions import json as J
 from rowtide.functions.routing import route_by_initial
-from rowtide.operators.ordered import with_max_before
-from rowtide.operators.records import POSITION, event_ms, record_name, with_parsed_value
+from rowtide.operators.ordered import run_starts, with_max_before
+from rowtide.operators.records import (
+    ENVELOPE,
+    POSITION,
+    distinct_records,
+    event_ms,
+    record_name,
+    with_parsed_value,
+)
 from rowtide.session import ship_package
 from rowtide.sources.topics import read_topic_stream
 from rowtide.streaming.offset_spans import SPANS, as_spans, merged, seen_before, with_positions
@@ -50,91 +60,104 @@ DEFAULT_RADIUS_MS = 300_000
 DEFAULT_HORIZON_MS = 600_000
 
 _FOLD_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),
-    T.StructField("kept", T.BooleanType()),
     T.StructField("name", T.StringType()),
     T.StructField("anchors", T.ArrayType(T.LongType())),
 ])
-
-
 # Stated, since no name may have anchors yet.
 _ANCHORS = "name string, anchors array<bigint>"
+# The watermark before any timed record has arrived.
+_NO_MARK = -(2 ** 62)
+
+
+def name_islands(times: DataFrame, radius: int) -> DataFrame:
+    """Runs of touching time slots of each name: ``name``, ``slot`` and the run's first slot, ``island``.
+
+    A slot is ``radius`` long, so times within the radius lie in one slot or in two that touch, and
+    different islands never interact.  Records of one slot count once, so a hot name stays small.
+    """
+    order = Window.partitionBy("name").orderBy("slot")
+    slots = times.select("name", time_slot(radius).alias("slot")).distinct()
+    opens = F.coalesce(F.col("slot") - F.lag("slot").over(order) > 1, F.lit(True))
+    return slots.withColumn("opens", F.when(opens, F.col("slot"))).select(
+        "name", "slot", F.last("opens", ignorenulls=True).over(order).alias("island"))
+
+
+def time_slot(radius: int) -> Column:
+    return F.expr(f"floor(event_ms / {max(radius, 1)}D)").cast("bigint")
+
+
+def decide(anchors: list[int], t: int, mark: int, radius: int, late: str) -> bool:
+    """Whether a record at ``t`` is kept, given its name's sorted live anchors, which are brought up to date."""
+    if late == "drop" and t < mark:
+        return False
+    expired = bisect_left(anchors, mark - radius)
+    if expired:
+        del anchors[:expired]
+    near = bisect_left(anchors, t - radius)
+    if near < len(anchors) and anchors[near] <= t + radius:
+        return False
+    if t >= mark:
+        insort(anchors, t)
+    return True
 
 
 def fold_by_name(rows: DataFrame, state: DataFrame | None, radius: int, late: str) -> DataFrame:
-    """Decide the batch's timed records per name in arrival order, starting from
-    the stored anchors; emit decisions (kind ``d``) and anchors (kind ``s``).
+    """Decide the batch's timed records per name in arrival order, starting from the stored anchors.
 
-    Records and anchors can only meet within the radius, so each name's time
-    islands (over the batch's records and its stored anchors together) are
-    decided independently, and a hot name is spread over its islands.  The
-    anchors of a name's islands are merged again by the caller.
+    Gives the positions of dropped records, and rows with a ``name`` and its ``anchors``.  Each name's
+    time islands (over the batch's records and its stored anchors together) are decided
+    independently, and a hot name is spread over its islands.  The caller merges their anchors.
 
-    ``rows``: name, event_ms, w (nullable), timestamp, topic, partition, offset.
+    ``rows``: name, event_ms, w, timestamp, topic, partition, offset.
     ``state``: name, anchors.
     """
-    from rowtide.operators.bursts import burst_starts
-
-    recs = rows.select("name", F.lit(1).alias("rk"), *ARRIVAL, "event_ms", "w")
-    parts = recs
+    parts = rows.select("name", F.lit(1).alias("rk"), *ARRIVAL, "event_ms", "w")
     if state is not None:
-        st = (state.join(rows.select("name").distinct(), "name", "left_semi")
-              .select("name", F.explode("anchors").alias("event_ms"))
-              .select("name", F.lit(0).alias("rk"),
-                      F.lit(None).cast("timestamp").alias("timestamp"),
-                      F.lit(None).cast("string").alias("topic"),
-                      F.lit(None).cast("int").alias("partition"),
-                      F.lit(None).cast("bigint").alias("offset"), "event_ms",
-                      F.lit(None).cast("bigint").alias("w")))
-        parts = recs.unionByName(st)
-    islands = burst_starts(parts, ["name"], "event_ms", ["rk", *ARRIVAL, "w"], radius)
-    ordered = (islands.repartition("name", "start_ms")
-               .sortWithinPartitions("name", "start_ms", "rk", *ARRIVAL))
+        parts = parts.unionByName(
+            state.join(rows.select("name").distinct(), "name", "left_semi")
+            .select("name", F.explode("anchors").alias("event_ms"))
+            .select("name", F.lit(0).alias("rk"), F.lit(0).cast("timestamp").alias("timestamp"),
+                    F.lit("").alias("topic"), F.lit(0).alias("partition"),
+                    F.lit(0).cast("bigint").alias("offset"), "event_ms",
+                    F.lit(_NO_MARK).cast("bigint").alias("w")))
+    ordered = (parts.withColumn("slot", time_slot(radius)).join(name_islands(parts, radius), ["name", "slot"])
+               .select("name", "island", "rk", *ARRIVAL, "event_ms", "w").repartition("name", "island")
+               .sortWithinPartitions("name", "island", "rk", *ARRIVAL))
 
     def run(batches):
-        group, name, anchors, out = None, None, [], []
-
-        def flush():
-            if group is not None:
-                out.append(("s", None, None, None, None, name, sorted(anchors)))
-
+        group, anchors = None, []
         for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                if (r.name, r.start_ms) != group:
-                    flush()
-                    group, name, anchors = (r.name, r.start_ms), r.name, []
-                if r.rk == 0:
-                    anchors.append(int(r.event_ms))
-                    continue
-                t = int(r.event_ms)
-                w = None if pd.isna(r.w) else int(r.w)
-                is_late = w is not None and t < w
-                if late == "drop":
-                    if is_late:
-                        out.append(("d", r.topic, r.partition, r.offset, False, None, None))
-                        continue
-                elif w is not None:
-                    anchors = [a for a in anchors if a + radius >= w]
-                hit = any(abs(t - a) <= radius for a in anchors)
-                out.append(("d", r.topic, r.partition, r.offset, not hit, None, None))
-                if not hit and not (late == "pass" and is_late):
-                    anchors.append(t)
-            if len(out) > 10_000:
-                yield _frame(out)
-                out = []
-        flush()
-        if out:
-            yield _frame(out)
+            if not len(pdf):
+                continue
+            done, dropped = [], np.zeros(len(pdf), dtype=bool)
+            starts = np.flatnonzero(run_starts(pdf, ["name", "island"])).tolist()
+            names, islands = pdf["name"], pdf["island"]
+            times, marks, stored = pdf["event_ms"].tolist(), pdf["w"].tolist(), (pdf["rk"] == 0).tolist()
+            for start, end in zip(starts, [*starts[1:], len(pdf)]):
+                here = (names.iat[start], islands.iat[start])
+                if here != group:
+                    if group is not None:
+                        done.append((group[0], anchors))
+                    group, anchors = here, []
+                for i in range(start, end):
+                    if stored[i]:
+                        insort(anchors, times[i])
+                    elif not decide(anchors, times[i], marks[i], radius, late):
+                        dropped[i] = True
+            yield pdf.loc[dropped, POSITION].assign(name=None, anchors=None)
+            yield _anchor_rows(done)
+        if group is not None:
+            yield _anchor_rows([(group[0], anchors)])
 
     return ordered.mapInPandas(run, _FOLD_SCHEMA)
 
 
-def _frame(rows: list) -> pd.DataFrame:
-    cols = ["kind", "topic", "partition", "offset", "kept", "name", "anchors"]
-    return pd.DataFrame(rows, columns=cols)
+def _anchor_rows(done: list[tuple[str, list[int]]]) -> pd.DataFrame:
+    rows = pd.DataFrame(done, columns=["name", "anchors"])
+    return rows.assign(topic=None, partition=None, offset=None)[_FOLD_SCHEMA.names]
 
 
 class SuppressionSink:
@@ -170,7 +193,7 @@ class SuppressionSink:
 
     def _first_arrivals(self, batch: DataFrame, batch_id: int, seen: DataFrame | None) -> DataFrame:
         """The batch's records, once each, without those that an earlier batch had."""
-        records, positions = batch.dropDuplicates(POSITION), batch.select(*POSITION).distinct()
+        records, positions = distinct_records(batch.select(*ENVELOPE)), batch.select(*POSITION).distinct()
         if seen is None:
             self._save(merged(as_spans(positions)), "offsets", batch_id)
             return records
@@ -188,9 +211,12 @@ class SuppressionSink:
         ship_package(spark)
         high_prev, state, seen = self._load(spark, batch_id)
         base = self._first_arrivals(batch, batch_id, seen).where(F.col("value").isNotNull())
-        # The decoded batch feeds several writes; keep it for the batch's life.
-        tagged = with_parsed_value(base, out="_v", keep_invalid=True).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        # The decoded batch feeds several writes; keep it for the batch's life, with
+        # the columns made from the parsed value instead of the value's tree.
+        tagged = with_parsed_value(base, out="_v", keep_invalid=True).select(
+            "key", "value", *ARRIVAL, F.col("_v").isNotNull().alias("valid"),
+            record_name(parsed="_v").alias("name"), event_ms(F.col("_v")).alias("event_ms"),
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._process(spark, batch_id, tagged, high_prev, state)
         finally:
@@ -202,27 +228,19 @@ class SuppressionSink:
 
         started = time.time()
         radius, horizon = self.radius, self.horizon
-        bad = tagged.where(F.col("_v").isNull()).select(
+        bad = tagged.where(~F.col("valid")).select(
             *POSITION, F.col("value").alias("raw"), J.bad_json_reason(F.col("value")).alias("reason"))
         self._write(bad.withColumn("batch", F.lit(batch_id)), f"{self.out}/quarantine", ["batch"])
-        recs = tagged.where(F.col("_v").isNotNull()).select(
-            "key", "value", *ARRIVAL, record_name(parsed="_v").alias("name"),
-            event_ms(F.col("_v")).alias("event_ms"))
+        recs = tagged.where("valid").drop("valid")
         timed = recs.where(F.col("event_ms").isNotNull())
-        mb = with_max_before(timed.select(*ARRIVAL, "event_ms"), [], ARRIVAL, "event_ms",
-                             out="mb")
-        hp = F.lit(high_prev).cast("bigint")
-        w = (F.greatest(hp, F.col("mb")) - horizon) if high_prev is not None \
-            else (F.col("mb") - horizon)
-        rows = timed.select("name", "event_ms", *ARRIVAL).join(
-            mb.select(*POSITION, w.alias("w")), POSITION)
-        folded = fold_by_name(rows, state, radius, self.late)
+        highest = F.greatest(F.lit(high_prev).cast("bigint"), F.col("mb"))
+        rows = with_max_before(timed.select(*ARRIVAL, "event_ms", "name"), [], ARRIVAL, "event_ms",
+                               out="mb", carry=["name"]).withColumn(
+            "w", F.coalesce(highest - horizon, F.lit(_NO_MARK)).cast("bigint"))
         stage = f"{self.state_dir}/stage/batch={batch_id}"
-        folded.write.mode("overwrite").parquet(stage)
-        folded = spark.read.parquet(stage)
-        decisions = folded.where(F.col("kind") == "d").select(*POSITION, "kept")
-        kept = (recs.join(decisions, POSITION, "left")
-                .where(F.col("event_ms").isNull() | F.col("kept")).drop("kept"))
+        fold_by_name(rows, state, radius, self.late).write.mode("overwrite").parquet(stage)
+        folded = spark.read.schema(_FOLD_SCHEMA).parquet(stage)
+        kept = recs.join(folded.where("offset is not null").select(*POSITION), POSITION, "left_anti")
         if self.route:
             kept = kept.withColumn("out_topic", F.lit("testout")).withColumn(
                 "out_partition", route_by_initial(F.col("name")))
@@ -235,7 +253,7 @@ class SuppressionSink:
         batch_high = timed.agg(F.max("event_ms")).first()[0]
         highs = [h for h in (high_prev, batch_high) if h is not None]
         high_end = max(highs) if highs else None
-        new_state = (folded.where(F.col("kind") == "s").groupBy("name")
+        new_state = (folded.where("offset is null").groupBy("name")
                      .agg(F.sort_array(F.flatten(F.collect_list("anchors"))).alias("anchors")))
         if state is not None:
             new_state = new_state.unionByName(

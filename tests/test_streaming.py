@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from change_rows import frame, user_change
-from rowtide.streaming.dedup_stream import read_stream_output, start_suppression_stream
+from rowtide.streaming.dedup_stream import decide, read_stream_output, start_suppression_stream
 from rowtide.streaming.topic_copy import read_copied, start_topic_copy
 from test_suppression import CASES, STREAM_LATE_DROP_DROPPED, STREAM_PASS_DROPPED
 
@@ -35,6 +35,16 @@ def test_stream_late_drop(spark, tmp_folder):
     assert kept == {c[0] for c in CASES} - STREAM_LATE_DROP_DROPPED
 
 
+def test_anchors_expire_within_a_batch():
+    for late in ("pass", "drop"):
+        anchors, minute = [], 60_000
+        for n in range(1000):
+            t = 6 * n * minute
+            assert decide(anchors, t, t - 16 * minute, 5 * minute, late)
+            assert not decide(anchors, t + minute, t - 10 * minute, 5 * minute, late)
+            assert len(anchors) <= 4
+
+
 def test_restart_resumes_state_and_position(spark, tmp_folder):
     write_batches(spark, tmp_folder, upto=1)
     first = {r.offset for r in run(spark, tmp_folder).collect()}
