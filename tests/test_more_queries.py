@@ -267,3 +267,12 @@ def test_missed_late_commits(spark, odd):
 def test_segment_retention(spark, odd, rows):
     got = {(r.topic, r.partition, r.offset) for r in J.dedup_segment_retention(spark, odd).collect()}
     assert got == brute.dedup_segment_retention(rows)
+
+
+def test_tasks_that_drop_copies_grow_in_number_with_the_rows(spark, monkeypatch):
+    from rowtide.operators import records
+
+    rows = spark.range(300).selectExpr("'t' AS topic", "0 AS partition", "id % 100 AS offset")
+    monkeypatch.setattr(records, "ROWS_PER_PART", 5)
+    found = records.distinct_records(rows)
+    assert found.rdd.getNumPartitions() == 60 and found.count() == 100
