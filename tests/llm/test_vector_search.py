@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.llm.hard_negatives import hard_negatives
-from rowtide.llm.near_vectors import nearest
+from rowtide.llm.near_vectors import Tables, nearest
 
 SCHEMA = "vec_id long, embedding array<double>, label int, block string, score int"
 
@@ -48,6 +48,16 @@ def test_nearest_finds_the_best_rows(vectors):
     assert right >= 0.9 * len(found)
 
 
+def test_queries_visit_only_buckets_with_vectors():
+    vectors = np.random.default_rng(1).normal(size=(500, 32))
+    vectors /= np.sqrt((vectors**2).sum(axis=1))[:, None]
+    hashes = Tables(32, 2, 9)
+    taken = [np.unique(hashes.paths(vectors)[:, :, k]) for k in range(10)]
+    for query in vectors[:5]:
+        found = hashes.visits(query, 0, 0.4, 0.97, taken)
+        assert 0 < len(found) == len(set(found.tolist())) and set(found.tolist()) <= set(taken[-1].tolist())
+
+
 def test_nearest_ties_repeated_rows_and_few_candidates(spark):
     rows = table(spark, [(i, [1.0, 0.0], 0) for i in (5, 3, 3, 9, 0)] + [(7, [0.0, 0.0], 0)])
     found = nearest(rows, rows.where("vec_id = 0"), 20).orderBy("rank").collect()
