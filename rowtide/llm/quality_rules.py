@@ -2,7 +2,7 @@
 
 A tree of the forest splits a small sample at random values of random features until rows stand
 alone.  Unusual rows stand alone after few splits, so a short mean path marks an anomaly.  The
-path length below which a document is rejected comes from labelled rows.
+path length below which a document is rejected comes from all labelled rows.
 """
 
 from __future__ import annotations
@@ -87,34 +87,45 @@ def fit_forest(rows: np.ndarray, trees: int = 200, sample: int = 256, depth: int
     return Forest(feature, value, path)
 
 
-def least_path(paths: np.ndarray, good: np.ndarray, most_lost: float) -> float:
-    """The cut that rejects most bad rows while it loses at most ``most_lost`` of the good."""
-    if not good.any() or good.all():
+def least_path(paths: np.ndarray, good: np.ndarray, bad: np.ndarray, most_lost: float) -> float:
+    """The cut that rejects most bad rows while it loses at most ``most_lost`` of the good.
+
+    ``good`` and ``bad`` count the rows with each of the ascending ``paths``.
+    """
+    if not good.sum() or not bad.sum():
         return -1.0
-    candidates = np.unique(paths)
-    candidates = np.concatenate([[-1.0], (candidates[1:] + candidates[:-1]) / 2])
-    lost = np.searchsorted(np.sort(paths[good]), candidates) / good.sum()
-    caught = np.searchsorted(np.sort(paths[~good]), candidates) / (~good).sum()
+    candidates = np.concatenate([[-1.0], (paths[1:] + paths[:-1]) / 2])
+    lost = (np.cumsum(good) - good) / good.sum()
+    caught = (np.cumsum(bad) - bad) / bad.sum()
     return float(candidates[np.argmax(np.where(lost <= most_lost, caught - lost, -1))])
 
 
-def rule_verdicts(documents: DataFrame, labels: DataFrame, most_labelled: int = 20_000,
+def rule_verdicts(documents: DataFrame, labels: DataFrame, trees: int = 200, tree_rows: int = 256,
                   most_lost: float = 0.005) -> DataFrame:
     """Per document: text counts, ``base_failed``, ``path`` and ``kept``.
 
     The base rules reject texts under 20 words and texts of which over 30 % lies in repeated
-    eight-word windows.  The forest is grown and its cut chosen on about ``most_labelled``
-    labelled rows at most (chosen by a hash of the id); ``most_lost`` is the share of good rows that the
-    cut may reject.  Null and empty texts have no words and fail.  Without labels of both kinds
-    the forest rejects nothing.
+    eight-word windows.  Each of the forest's ``trees`` sees ``tree_rows`` rows, drawn from all
+    labelled ones; the cut is chosen on every labelled row, and ``most_lost`` is the share of good
+    rows that it may reject.  Null and empty texts have no words and fail.  Without labels of both
+    kinds the forest rejects nothing.
     """
     counts = saved(text_counts(documents))
-    known = chosen(labels.where("quality is not null").select("doc_id", "quality"), most_labelled)
-    sample = (counts.where("n_words >= 20").join(F.broadcast(known), "doc_id")
-              .toPandas().sort_values("doc_id"))
-    features = rule_statistics({c: sample[c].to_numpy() for c in COUNTS})
-    forest = fit_forest(features)
-    cut = least_path(forest.paths(features), sample["quality"].to_numpy().astype(int) == 1, most_lost)
+    known = saved(counts.where("n_words >= 20").join(
+        labels.where("quality is not null").select("doc_id", "quality"), "doc_id"))
+    drawn = chosen(known, trees * tree_rows).toPandas().sort_values("doc_id")
+    forest = fit_forest(rule_statistics({c: drawn[c].to_numpy() for c in COUNTS}), trees, tree_rows)
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            paths = forest.paths(rule_statistics({c: rows[c].to_numpy() for c in COUNTS}))
+            # Steps of a thousandth of a split keep the table of paths small.
+            yield pd.DataFrame({"path": np.round(paths, 3), "good": rows["quality"].astype(int) == 1})
+
+    paths = (known.mapInPandas(measure, "path double, good boolean").groupBy("path")
+             .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+             .toPandas().sort_values("path"))
+    cut = least_path(paths["path"].to_numpy(), paths["good"].to_numpy(), paths["bad"].to_numpy(), most_lost)
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:

@@ -275,3 +275,10 @@ def test_empty_tables(spark, documents):
                 quality_rules.rule_verdicts(none, labels), quality_ranking.quality_scores(text_counts(none), labels),
                 toxic_spans.toxicity(none, labels), pseudo_likelihood.likelihoods(none)):
         assert out.count() == 0
+
+
+def test_the_quality_cut_weighs_every_counted_row():
+    paths, good, bad = np.array([1.0, 2.0, 3.0]), np.array([0, 6, 994]), np.array([50, 40, 0])
+    assert quality_rules.least_path(paths, good, bad, 0.005) == 1.5
+    assert quality_rules.least_path(paths, good, bad, 0.01) == 2.5
+    assert quality_rules.least_path(paths, good, 0 * bad, 0.01) == -1
