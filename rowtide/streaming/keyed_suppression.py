@@ -4,8 +4,8 @@
 store (RocksDB on clusters that configure it), checkpointed with the query.
 Spark's watermark advances between micro-batches, and records behind it are
 removed before they reach the function, which is the ``late="drop"`` policy
-with a per-batch watermark.  An event-time timeout removes a name's state once
-the watermark passes its last anchor plus the radius.
+with a per-batch watermark.  Names share groups of state.  An event-time timeout
+removes a group's state once the watermark passes its last anchor plus the radius.
 
 Use ``dedup_stream.start_suppression_stream`` when the watermark must move
 with every record; use this operator when state must live in the state store
@@ -14,8 +14,11 @@ and a per-batch watermark is acceptable.
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +37,26 @@ _OUT = T.StructType([
     T.StructField("offset", T.LongType()), T.StructField("name", T.StringType()),
     T.StructField("event_ms", T.LongType()), T.StructField("value", T.BinaryType()),
 ])
-_STATE = T.StructType([T.StructField("anchors", T.ArrayType(T.LongType()))])
+# The anchors of a group's names, side by side.
+_STATE = T.StructType([T.StructField("names", T.ArrayType(T.StringType())),
+                       T.StructField("anchors", T.ArrayType(T.LongType()))])
+# Names share this many groups, since a call for each name costs far more than its records.
+# Stored state depends on the number, so a running stream must keep it.
+NAME_GROUPS = 1024
+
+
+def kept_times(times: list[int], anchors: list[int], radius: int) -> list[bool]:
+    """Which times are kept in turn; ``anchors`` is sorted and takes them in.
+
+    Anchors don't expire within a batch, so a hot name has many: the nearest is searched by bisection.
+    """
+    kept = []
+    for t in times:
+        near = bisect_left(anchors, t - radius)
+        kept.append(near == len(anchors) or anchors[near] > t + radius)
+        if kept[-1]:
+            insort(anchors, t)
+    return kept
 
 
 def _fold_group(radius: int):
@@ -42,20 +64,21 @@ def _fold_group(radius: int):
         if state.hasTimedOut:
             state.remove()
             return
-        anchors = list(state.get[0]) if state.exists else []
-        watermark = state.getCurrentWatermarkMs()
-        anchors = [a for a in anchors if a + radius >= watermark]
         frames = [b for b in batches if len(b)]
         if not frames:
             return
+        watermark, live = state.getCurrentWatermarkMs(), defaultdict(list)
+        for name, anchor in zip(*state.get) if state.exists else ():
+            if anchor + radius >= watermark:
+                live[name].append(anchor)
         pdf = pd.concat(frames, ignore_index=True).sort_values(ARRIVAL, kind="stable")
-        kept = []
-        for t in pdf["event_ms"].tolist():
-            hit = any(abs(t - a) <= radius for a in anchors)
-            kept.append(not hit)
-            if not hit:
-                anchors.append(t)
-        state.update((sorted(anchors),))
+        kept = np.zeros(len(pdf), dtype=bool)
+        times = pdf["event_ms"].to_numpy()
+        for name, rows in pdf.groupby("name", sort=False).indices.items():
+            kept[rows] = kept_times(times[rows].tolist(), live[name], radius)
+        names = [name for name, anchors in live.items() for _ in anchors]
+        anchors = [anchor for anchors in live.values() for anchor in anchors]
+        state.update((names, anchors))
         state.setTimeoutTimestamp(max(max(anchors) + radius + 1, watermark + 1))
         yield pdf[kept][[f.name for f in _OUT.fields]]
 
@@ -69,8 +92,9 @@ def keyed_suppression(records: DataFrame, radius: int = 300_000,
     ``records`` is a stream with position, ``timestamp``, ``name``, ``event_ms``
     (non-null) and ``value``.
     """
-    timed = records.withColumn("event_ts", F.timestamp_millis("event_ms"))
-    return (timed.withWatermark("event_ts", horizon).groupBy("name")
+    timed = records.withColumn("event_ts", F.timestamp_millis("event_ms")).withColumn(
+        "name_group", F.pmod(F.xxhash64("name"), F.lit(NAME_GROUPS)))
+    return (timed.withWatermark("event_ts", horizon).groupBy("name_group")
             .applyInPandasWithState(_fold_group(radius), _OUT, _STATE, "append",
                                     GroupStateTimeout.EventTimeTimeout))
 

@@ -93,3 +93,18 @@ def test_keyed_state_store_stream_with_batch_watermark(spark, tmp_folder):
     q.awaitTermination()
     kept = {r.offset for r in read_keyed_output(spark, f"{tmp_folder}/out").collect()}
     assert kept == {c[0] for c in CASES} - (STREAM_PASS_DROPPED | {21, 22})
+
+
+def test_a_hot_name_with_many_anchors_is_searched_not_scanned():
+    from rowtide.streaming.keyed_suppression import kept_times
+
+    class Counted(int):
+        compared = 0
+
+        def __lt__(self, other):
+            Counted.compared += 1
+            return int(self) < int(other)
+
+    anchors = [Counted(400 * n) for n in range(10_000)]
+    assert kept_times([400 * 9_999 + 300, 400 * 9_999 + 301, 400 * 9_999 + 300], anchors, 300) == [False, True, False]
+    assert len(anchors) == 10_001 and Counted.compared < 100
