@@ -25,7 +25,7 @@ from rowtide.llm.numbering import numbered
 from rowtide.llm.saved import saved, with_workers
 from rowtide.sources.tables import read_table
 
-WORDS_REMEMBERED = 500_000
+WORDS_REMEMBERED = 100_000
 MARKS = b".,;:!?%$#&*|"
 
 

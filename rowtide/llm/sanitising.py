@@ -97,7 +97,8 @@ def located(text: Column, pattern: str) -> Column:
 #: Tables of at most so many short rows are sent to all tasks of a join.
 FEW = 200_000
 NO_TERMS = "array<struct<word:string,start:int,end:int,beside:boolean>>"
-NO_SPANS = f"array<struct<kind:string,start:int,end:int,found:string,sentence:bigint,terms:{NO_TERMS}>>"
+NO_SPANS = "array<struct<kind:string,start:int,end:int,found:string>>"
+NO_DESCRIBED_SPANS = f"array<struct<kind:string,start:int,end:int,found:string,sentence:bigint,terms:{NO_TERMS}>>"
 SENTENCE_END = rf"[.!?]+{SPACE}|\n"
 
 
@@ -114,7 +115,16 @@ def terms_of(part: Column, start: Column, nearest: int) -> Column:
     return given(located(part, r"[^ \t\n\x0B\f\r]++"), words)
 
 
+def matches_of(kind: str, text: Column) -> Column:
+    return F.filter(located(text, PATTERNS[kind]), lambda s: is_real(kind, s["found"]))
+
+
 def spans_of(kind: str, text: Column) -> Column:
+    return F.transform(matches_of(kind, text), lambda s: F.struct(
+        F.lit(kind).alias("kind"), *(s[c].alias(c) for c in ("start", "end", "found"))))
+
+
+def described_spans_of(kind: str, text: Column) -> Column:
     def described(s: Column) -> Column:
         around = F.struct(F.element_at(F.split(s["before"], SENTENCE_END, -1), -1).alias("head"),
                           F.split(s["after"], SENTENCE_END, 2)[0].alias("tail"))
@@ -124,26 +134,31 @@ def spans_of(kind: str, text: Column) -> Column:
             F.concat(terms_of(a["head"], s["start"] - F.length(a["head"]), -1),
                      terms_of(a["tail"], s["end"], 1)).alias("terms")))
 
-    return F.transform(F.filter(located(text, PATTERNS[kind]), lambda s: is_real(kind, s["found"])), described)
+    return F.transform(matches_of(kind, text), described)
 
 
-def described_spans(text: Column) -> Column:
-    """Personal data in a text, by kind, then by start: kind, start, end and the text found, a hash
-    of its sentence, and the sentence's words (``terms``) as far as the next data of the kind."""
+def of_all_kinds(text: Column, of: Callable[[str, Column], Column], nothing: str) -> Column:
+    """What ``of`` gives for each kind that a text may hold, in one array of the type ``nothing``."""
     digits_here = text.rlike(r"[0-9][0-9 .-]")
     worth_a_look = {"email": text.contains("@"), "ip": digits_here, "card": digits_here,
                     "phone": text.contains("+")}
-    return F.concat(*(F.when(worth_a_look[kind], spans_of(kind, text)).otherwise(F.array().cast(NO_SPANS))
+    return F.concat(*(F.when(worth_a_look[kind], of(kind, text)).otherwise(F.array().cast(nothing))
                       for kind in KINDS))
 
 
+def described_spans(text: Column) -> Column:
+    """Personal data in a text, by kind, then by start: kind, start, end and the text found, a hash
+    of its sentence, and the sentence's words (``terms``) as far as the next data of the kind."""
+    return of_all_kinds(text, described_spans_of, NO_DESCRIBED_SPANS)
+
+
 def without_terms(spans: Column) -> Column:
     return F.transform(spans, lambda s: F.struct(*(s[c].alias(c) for c in ("kind", "start", "end", "found"))))
 
 
 def personal_spans(text: Column) -> Column:
     """Personal data in a text: kind, start, end and the text found, by kind, then by start."""
-    return without_terms(described_spans(text))
+    return of_all_kinds(text, spans_of, NO_SPANS)
 
 
 def count_of(kind: str, spans: str) -> Column:
@@ -203,8 +218,7 @@ def with_word_spans(rows: DataFrame, words: DataFrame) -> DataFrame:
         words = F.broadcast(words)
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_same"))
     return (rows.join(words.withColumnRenamed("_text", "_same"), same, "left").drop("_id", "_same")
-            .withColumn("_words", F.coalesce("_words", F.array().cast(
-                "array<struct<kind:string,start:int,end:int,found:string>>"))))
+            .withColumn("_words", F.coalesce("_words", F.array().cast(NO_SPANS))))
 
 
 def listed(spans: Column) -> Column:

@@ -42,6 +42,13 @@ def test_ids_equal_those_of_the_tokenizer():
     assert not wrong, (len(wrong), wrong[:5])
 
 
+def test_encoder_forgets_words_before_they_fill_the_memory():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for start in range(0, 180_000, 60_000):
+        encoder.encode([" ".join(f"w{k}" for k in range(start, start + 60_000))])
+    assert len(encoder.words) <= 120_000 and len(encoder.parts) <= 120_000
+
+
 @pytest.mark.parametrize("page, text", [
     ("<body><svg-icon></svg-icon><article><p>One</p></article>", "One"),
     ("<body><template-part><article>One</article></template-part>", "One"),
