@@ -277,3 +277,18 @@ def test_tasks_that_drop_copies_grow_in_number_with_the_rows(spark, monkeypatch)
     found = records.distinct_records(rows)
     assert found.count() == 100
     assert ", 60)" in found._jdf.queryExecution().toString()
+
+
+def test_partitions_of_many_records_are_not_merged(spark, monkeypatch):
+    from rowtide.operators import records
+
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(records, "ROWS_PER_PART", 5)
+    spark.conf.set("spark.sql.shuffle.partitions", "80")
+    try:
+        rows = spark.range(300).selectExpr("string(id % 2) AS topic", "int(id % 4) AS partition", "id % 100 AS offset")
+        found = records.distinct_records(rows).selectExpr("offset", "spark_partition_id() AS part").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert sorted(r.offset for r in found) == list(range(100))
+    assert len({r.part for r in found}) > 30
