@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -18,77 +19,81 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm.numbering import numbered
 from rowtide.llm.saved import saved, with_workers
+from rowtide.llm.token_alignment import byte_level_codes
 from rowtide.sources.tables import read_table
 
-WORDS_REMEMBERED = 100_000
-MARKS = b".,;:!?%$#&*|"
+# Texts are encoded together up to about so many bytes.
+BYTES_AT_ONCE = 4_000_000
 
 
 class WordEncoder:
-    """Ids of texts, encoding each different word once.
+    """Ids of texts, encoding each different word of the texts at hand once.
 
-    For tokenizers that lower-case, drop white space, never join letters with other marks, and
-    end a run of letters with a token that says so (``</w>``).  Words are remembered with and
-    without the marks after them, up to ``WORDS_REMEMBERED`` of each.
+    For byte-level tokenizers that lower-case, drop white space, cut texts as ``PART`` does, mark the
+    end of each part (``</w>``) and number tokens in the order of their merges.  ``words`` and
+    ``parts``, the tokens of each word, are those of the last texts only, so memory doesn't grow.
     """
 
+    PART = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+
     def __init__(self, path: str):
+        import regex
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        vocabulary = self.tokenizer.get_vocab()
-        self.is_end = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.is_end[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[bytes, bytes] = {}
+        special, codes = self.tokenizer.get_added_tokens_decoder(), byte_level_codes()
+        # The same merges in a form that encodes new words faster.  A space marks the end of a part.
+        ranks = {bytes(codes[c] for c in token.removesuffix("</w>")) + b" " * token.endswith("</w>"): i
+                 for token, i in self.tokenizer.get_vocab().items() if i not in special}
+        self.merges = tiktoken.Encoding("words", pat_str=r"\n|[^ \n]+ ", special_tokens={}, mergeable_ranks=ranks)
+        self.line_end = ranks[b"\n"]
+        self.part = regex.compile(self.PART)
+        self.words: list[str] = []
+        self.parts = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [(t or "").encode().split() for t in texts]
-        if len(self.words) > WORDS_REMEMBERED:
-            self.words.clear()
-        if len(self.parts) > WORDS_REMEMBERED:
-            self.parts.clear()
-        words, parts = self.words, self.parts
-        cut = {w: self._cut(w) for w in set().union(*split).difference(words)}
-        self._learn({p for pieces in cut.values() for p in pieces if p not in parts})
-        for word, pieces in cut.items():
-            words[word] = parts[pieces[0]] if len(pieces) == 1 else parts[pieces[0]] + parts[pieces[1]]
-        return [np.frombuffer(b"".join(map(words.__getitem__, text)), "<u4") for text in split]
-
-    @staticmethod
-    def _cut(word: bytes) -> tuple[bytes, ...]:
-        """The word in lower case, and the marks that end it if a letter or digit is before them.
-
-        A special token is only one as it is written, so a word that may hold one stays unchanged.
-        Some letters end in an accent in lower case, which belongs to the marks after it.
+        split = pc.ascii_split_whitespace(pa.array([t or "" for t in texts], pa.large_string()))
+        found = split.flatten().dictionary_encode()
+        self._learn(found.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids = self.parts.take(found.indices)
+        edges = ids.offsets.to_numpy()[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        ids = ids.values.to_numpy()
+        return [ids[a:b] for a, b in zip(edges, edges[1:])]
+
+    def _learn(self, words: list[str]) -> None:
+        """Take these words in place of the last ones.
+
+        Special tokens, and characters that Unicode versions may see differently, are left to the tokenizer.
         """
-        if b"<|" in word:
-            return (word,)
-        word = word.lower()
-        core = word.rstrip(MARKS)
-        if core and len(core) < len(word) and core.decode().lower()[-1].isalnum():
-            return core, word[len(core):]
-        return (word,)
-
-    def _learn(self, new: set[bytes]) -> None:
-        plain = [w for w in new if w.decode().isalpha()]
-        other = list(new.difference(plain))
-        for k in range(0, len(plain), 500):
-            some = plain[k:k + 500]
-            ids = np.array(self.tokenizer.encode(b" ".join(some).decode(), add_special_tokens=False).ids, "<u4")
-            edges = [0, *(4 * np.flatnonzero(self.is_end[ids]) + 4).tolist()]
-            if len(edges) == len(some) + 1:
-                ids = ids.tobytes()
-                self.parts.update((w, ids[a:b]) for w, a, b in zip(some, edges, edges[1:]))
-            else:  # a letter that turns into several characters in lower case
-                other += some
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
-        self.parts.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(other, encoded))
+        odd = [k for k, w in enumerate(words) if "<|" in w or not w.isprintable()]
+        plain = words.copy()
+        for k in odd:
+            plain[k] = ""
+        # The tokenizer lower-cases each letter by itself, so a sigma at the end is like any other.
+        lower = unicodedata.normalize("NFC", "\n".join(plain)).replace("Σ", "σ").lower().split("\n")
+        mixed = [k for k, w in enumerate(lower) if not w.isalpha()]
+        apart = self.part.sub(r"\g<0> ", "\n".join([lower[k] for k in mixed])).split("\n")
+        lower = [w + " " for w in lower]
+        for k, w in zip(mixed, apart):
+            lower[k] = w
+        ids = np.array(self.merges.encode_ordinary("\n".join([*lower, ""])), np.uint32)
+        ends = np.flatnonzero(ids == self.line_end)
+        sizes = np.diff(ends, prepend=-1) - 1
+        ids = np.delete(ids, ends)
+        if odd:
+            encoded = self.tokenizer.encode_batch_fast([words[k] for k in odd], add_special_tokens=False)
+            at = np.cumsum(sizes)[odd]
+            sizes[odd] = [len(e.ids) for e in encoded]
+            ids = np.insert(ids, np.repeat(at, sizes[odd]), np.concatenate([e.ids for e in encoded]))
+        self.words = words
+        self.parts = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), pa.array(ids, pa.uint32()))
 
 
 @cache
@@ -138,8 +143,10 @@ def cut_documents(documents: DataFrame, tokenizer_path: str, size: int, end_id:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            before = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy().astype(np.int64))
+            starts = np.unique(before // BYTES_AT_ONCE, return_index=True)[1].tolist()
+            for at, end in zip(starts, [*starts[1:], batch.num_rows]):
+                part = batch.slice(at, end - at)
                 ids = encoder(tokenizer_path).encode(part.column(1).to_pylist())
                 for doc, tokens in zip(part.column(0).to_pylist(), ids):
                     data = np.append(tokens, np.array(end_id, "<u4"))

@@ -42,6 +42,15 @@ def test_ids_equal_those_of_the_tokenizer():
     assert not wrong, (len(wrong), wrong[:5])
 
 
+def test_new_words_are_encoded_without_the_slower_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [f"Thon{k}, the élan{k} don't w{k}x!" for k in range(2000)]  # made up
+    want = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    encoder = WordEncoder(path)
+    encoder.tokenizer = None
+    assert [ids.tolist() for ids in encoder.encode(texts)] == want
+
+
 def test_encoder_forgets_words_before_they_fill_the_memory():
     encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     for start in range(0, 180_000, 60_000):
