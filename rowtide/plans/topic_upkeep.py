@@ -14,6 +14,7 @@ from rowtide.operators.records import (
     distinct_records,
     key_id,
     with_parsed_value,
+    without_positions,
 )
 from rowtide.operators.suppress import DEFAULT_RADIUS_MS
 from rowtide.plans.source_jobs import CONNECT_TOPIC, chain_json
@@ -39,7 +40,7 @@ def erase_deleted_users(change_records: DataFrame, user_versions: DataFrame) ->
     gone = (with_parsed_value(change_records, keep_invalid=True)
             .select(*POSITION, F.explode(ids).alias("ID"))
             .join(deleted_ids(user_versions), "ID", "left_semi").select(*POSITION).distinct())
-    return (distinct_records(change_records.select(*ENVELOPE)).join(gone, POSITION, "left_anti")
+    return (without_positions(distinct_records(change_records.select(*ENVELOPE)), gone)
             .select(*POSITION, "key", "value", "timestamp"))
 
 

@@ -23,6 +23,17 @@ def test_records_of_deleted_users_go(spark):
     assert U.erase_deleted_users(left, versions).count() == 4
 
 
+def test_tasks_that_erase_do_not_grow_with_the_topic(spark, monkeypatch):
+    from rowtide.operators import records
+
+    monkeypatch.setattr(records, "ROWS_PER_PART", 5)
+    versions = spark.createDataFrame([(1, "D", datetime(2025, 1, 1))], "ID bigint, op string, committed_at timestamp")
+    topic = frame(spark, [change_row(k, '{"ID":%d}' % (k % 3), key=str(k % 3)) for k in range(300)])
+    left = U.erase_deleted_users(topic, versions).select("offset", F.spark_partition_id().alias("part")).collect()
+    assert sorted(r.offset for r in left) == [k for k in range(300) if k % 3 != 1]
+    assert len({r.part for r in left}) > 30
+
+
 def test_keys_behind_their_newest_change(spark):
     rows = [user_change(0, "ann", 0, key="a"), user_change(1, "ann", 100_000, key="a"),
             user_change(2, "ann", 200_000, key="b"), user_change(3, "ann", 250_000, key="a"),
