@@ -104,7 +104,8 @@ def decide(anchors: list[int], t: int, mark: int, radius: int, late: str) -> boo
     return True
 
 
-def fold_by_name(rows: DataFrame, state: DataFrame | None, radius: int, late: str) -> DataFrame:
+def fold_by_name(rows: DataFrame, state: DataFrame | None, radius: int, late: str,
+                 times: DataFrame | None = None) -> DataFrame:
     """Decide the batch's timed records per name in arrival order, starting from the stored anchors.
 
     Gives the positions of dropped records, and rows with a ``name`` and its ``anchors``.  Each name's
@@ -113,17 +114,21 @@ def fold_by_name(rows: DataFrame, state: DataFrame | None, radius: int, late: st
 
     ``rows``: name, event_ms, w, timestamp, topic, partition, offset.
     ``state``: name, anchors.
+    ``times``: name and event_ms of the same records, if they are stored; ``rows`` is then computed once.
     """
+    times = (rows if times is None else times).select("name", "event_ms")
     parts = rows.select("name", F.lit(1).alias("rk"), *ARRIVAL, "event_ms", "w")
     if state is not None:
+        stored_times = (state.join(times.select("name").distinct(), "name", "left_semi")
+                        .select("name", F.explode("anchors").alias("event_ms")))
+        times = times.unionByName(stored_times)
         parts = parts.unionByName(
-            state.join(rows.select("name").distinct(), "name", "left_semi")
-            .select("name", F.explode("anchors").alias("event_ms"))
-            .select("name", F.lit(0).alias("rk"), F.lit(0).cast("timestamp").alias("timestamp"),
-                    F.lit("").alias("topic"), F.lit(0).alias("partition"),
-                    F.lit(0).cast("bigint").alias("offset"), "event_ms",
-                    F.lit(_NO_MARK).cast("bigint").alias("w")))
-    ordered = (parts.withColumn("slot", time_slot(radius)).join(name_islands(parts, radius), ["name", "slot"])
+            stored_times.select(
+                "name", F.lit(0).alias("rk"), F.lit(0).cast("timestamp").alias("timestamp"),
+                F.lit("").alias("topic"), F.lit(0).alias("partition"),
+                F.lit(0).cast("bigint").alias("offset"), "event_ms",
+                F.lit(_NO_MARK).cast("bigint").alias("w")))
+    ordered = (parts.withColumn("slot", time_slot(radius)).join(name_islands(times, radius), ["name", "slot"])
                .select("name", "island", "rk", *ARRIVAL, "event_ms", "w").repartition("name", "island")
                .sortWithinPartitions("name", "island", "rk", *ARRIVAL))
 
@@ -238,7 +243,7 @@ class SuppressionSink:
                                out="mb", carry=["name"]).withColumn(
             "w", F.coalesce(highest - horizon, F.lit(_NO_MARK)).cast("bigint"))
         stage = f"{self.state_dir}/stage/batch={batch_id}"
-        fold_by_name(rows, state, radius, self.late).write.mode("overwrite").parquet(stage)
+        fold_by_name(rows, state, radius, self.late, timed).write.mode("overwrite").parquet(stage)
         folded = spark.read.schema(_FOLD_SCHEMA).parquet(stage)
         kept = recs.join(folded.where("offset is not null").select(*POSITION), POSITION, "left_anti")
         if self.route:

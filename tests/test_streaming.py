@@ -108,3 +108,24 @@ def test_a_hot_name_with_many_anchors_is_searched_not_scanned():
     anchors = [Counted(400 * n) for n in range(10_000)]
     assert kept_times([400 * 9_999 + 300, 400 * 9_999 + 301, 400 * 9_999 + 300], anchors, 300) == [False, True, False]
     assert len(anchors) == 10_001 and Counted.compared < 100
+
+
+def test_watermarks_of_a_batch_are_computed_once(spark):
+    from pyspark.sql import functions as F
+
+    from rowtide.streaming.dedup_stream import fold_by_name
+
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            seen.add(len(rows))
+            yield rows
+
+    times = spark.range(100).select(F.expr("string(id % 5)").alias("name"), (F.col("id") * 100_000).alias("event_ms"),
+                                    F.col("id").alias("offset"))
+    rows = times.selectExpr("name", "timestamp_millis(event_ms) AS timestamp", "'t' AS topic", "0 AS partition", "offset",
+                            "event_ms", "event_ms - 600000 AS w")
+    found = fold_by_name(rows.mapInPandas(counted, rows.schema), None, 300_000, "pass", times)
+    assert {r.name for r in found.where("offset is null").collect()} == set("01234")
+    assert seen.value == 100
